@@ -59,13 +59,13 @@ def entries_without_postcode(entries: DataFrame, postcodes: DataFrame) -> DataFr
 
 def postcode_price_summary(joined: DataFrame) -> DataFrame:
     """Per postcode row: pairs joined to it and the mean of the all-digit prices."""
-    numeric = F.when(F.col("price").rlike(_DIGITS), F.col("price").cast("decimal(38,0)"))
+    numeric = F.when(F.col("price").rlike(_DIGITS), F.col("price").cast("decimal(38,0)").cast("double"))
     return joined.groupBy("p_pk").agg(
         F.first("p_postcode").alias("postcode"),
         F.first("latitude").alias("latitude"),
         F.first("longitude").alias("longitude"),
         F.count(F.lit(1)).alias("entries"),
-        F.avg(numeric).cast("double").alias("avg_price"),
+        F.avg(numeric).alias("avg_price"),
     )
 
 

@@ -50,7 +50,7 @@ def current(spark: SparkSession, table: str) -> DataFrame:
     return win.select("transaction_id", sale.alias("s")).select(
         "transaction_id",
         F.col("s.price").alias("price"),
-        F.try_to_date(F.substr(F.col("s.transfer"), F.lit(1), F.lit(10)), F.lit("yyyy-MM-dd")).alias("transfer_date"),
+        F.try_to_date(F.substr(F.col("s.transfer"), F.lit(1), F.lit(10)), "yyyy-MM-dd").alias("transfer_date"),
         F.col("s.postcode").alias("postcode"),
     )
 
