@@ -34,15 +34,20 @@ def stream_kafka(spark: SparkSession, servers: str, topics: str, starting: str =
     )
 
 
-def stream_archive(spark: SparkSession, folder: str, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+def stream_archive(
+    spark: SparkSession, folder: str, glob: str | None = None, files_per_trigger: int | None = None, recursive: bool = False
+) -> DataFrame:
     """Stream Parquet archive files of topic records as they appear in ``folder``.
 
     Files are picked up in modification-time order; ``files_per_trigger``
-    bounds each micro-batch.
+    bounds each micro-batch.  ``recursive`` picks up files in subfolders (no
+    partition columns are then inferred from folder names).
     """
     r = spark.readStream.schema(RECORD_SCHEMA)
     if glob:
         r = r.option("pathGlobFilter", glob)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
+    if recursive:
+        r = r.option("recursiveFileLookup", "true")
     return r.parquet(folder)
