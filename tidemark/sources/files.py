@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
+# Scheme and authority of a file URI, e.g. "file://" or "s3a://bucket".
+_URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _root_path(spark: SparkSession, folder: str) -> str:
+    """The encoded path part of the qualified folder URI (no scheme or authority)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString().rstrip("/")
+    return fs.makeQualified(hpath).toUri().getRawPath().rstrip("/")
 
 
 def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -22,7 +27,7 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     the file's earlier splits, found from a small per-split summary, so no file
     is ever gathered into one task.
     """
-    root = _qualified(spark, folder)
+    root = _root_path(spark, folder)
     raw = (
         spark.read.option("recursiveFileLookup", str(recursive).lower())
         .text(folder)
@@ -41,7 +46,8 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
         "_file", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
     # File paths are URIs: percent-decode them, keeping a literal "+" as is.
-    rel = F.try_url_decode(F.replace(F.substr(F.col("_file"), F.lit(len(root) + 2)), F.lit("+"), F.lit("%2B")))
+    under_root = F.substr(F.regexp_replace("_file", _URI_PREFIX, ""), F.lit(len(root) + 2))
+    rel = F.try_url_decode(F.replace(under_root, F.lit("+"), F.lit("%2B")))
     return numbered.join(offsets, ["_file", "_start"]).select(
         rel.alias("path"), (F.col("_before") + F.col("_k")).cast("int").alias("line_no"), "value"
     )
