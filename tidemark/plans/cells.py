@@ -61,3 +61,39 @@ def write_cells(spark: SparkSession, cells: DataFrame, table: str) -> DataFrame:
 def sales_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = C.sales_to_cells(read_table(spark, tables_dir, "price_paid"))
     return write_cells(spark, cells, f"{scratch_path(spark, 'sales_to_cells')}/entries")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+def _projection_sql(table: str, cells: dict[str, tuple[str, str]], where: str = "") -> str:
+    picks = ", ".join(
+        f"arg_max(value, ts) FILTER (WHERE cf = '{cf}' AND qualifier = '{q}') AS {col}" for col, (cf, q) in cells.items()
+    )
+    mapped = " OR ".join(f"(cf = '{cf}' AND qualifier = '{q}')" for cf, q in cells.values())
+    extra = f" AND ({where})" if where else ""
+    return f"SELECT rowkey AS pk, {picks} FROM {table} WHERE ({mapped}){extra} GROUP BY rowkey"
+
+
+ENTRIES_SQL = _projection_sql("entry_cells", {"postcode": ("atts", "postcode"), "price": ("values", "price")})
+POSTCODES_SQL = _projection_sql(
+    "postcode_cells", {"postcode": ("address", "county"), "latitude": ("coords", "lat"), "longitude": ("coords", "long")}
+)
+SNAPSHOT_SQL = _projection_sql(
+    "entry_cells", {"postcode": ("atts", "postcode"), "price": ("values", "price")}, f"ts <= {SNAPSHOT_AS_OF_MS}"
+)
+
+JOIN_SQL = f"""
+SELECT e.pk AS e_pk, e.postcode AS e_postcode, e.price, p.pk AS p_pk, p.postcode AS p_postcode, p.latitude, p.longitude
+FROM ({ENTRIES_SQL}) e JOIN ({POSTCODES_SQL}) p ON e.postcode = p.postcode
+"""
+
+ENTRIES_WITHOUT_POSTCODE_SQL = f"""
+SELECT pk, postcode, price FROM ({ENTRIES_SQL}) e
+WHERE postcode IS NULL OR postcode NOT IN (SELECT postcode FROM ({POSTCODES_SQL}) WHERE postcode IS NOT NULL)
+"""
+
+CELL_VERSIONS_SQL = """
+SELECT rowkey, cf, qualifier, ts, value,
+       CAST(row_number() OVER (PARTITION BY rowkey, cf, qualifier ORDER BY ts DESC) AS INTEGER) AS version,
+       CAST(count(*) OVER (PARTITION BY rowkey, cf, qualifier) AS INTEGER) AS versions
+FROM (SELECT DISTINCT ON (rowkey, cf, qualifier, ts) * FROM entry_cells)
+"""

@@ -119,3 +119,77 @@ def csv_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         raise RuntimeError("a second write to an existing folder was not refused")
     return spark.read.option("header", "true").schema(EXPORT_SCHEMA).csv(out)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+CURRENT_SALES_SQL = """
+SELECT transaction_id, id AS last_id, price, date_of_transfer, postcode, property_type, paon, saon, street,
+       town_city, district
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY id DESC) AS rn FROM price_paid)
+WHERE rn = 1 AND record_status <> 'D'
+"""
+
+MEDIAN_BY_DISTRICT_SQL = f"""
+SELECT district, count(*) AS sales, CAST(median(price) AS DOUBLE) AS median_price
+FROM ({CURRENT_SALES_SQL}) WHERE price IS NOT NULL GROUP BY district
+"""
+
+MONTHLY_BY_DISTRICT_SQL = f"""
+SELECT district, CAST(date_trunc('month', timezone('UTC', date_of_transfer)) AS DATE) AS month,
+       count(*) AS sales, avg(price) AS avg_price
+FROM ({CURRENT_SALES_SQL}) GROUP BY 1, 2
+"""
+
+YOY_CHANGE_SQL = f"""
+WITH y AS (
+  SELECT district, CAST(year(timezone('UTC', date_of_transfer)) AS INTEGER) AS year, avg(price) AS avg_price
+  FROM ({CURRENT_SALES_SQL}) WHERE price IS NOT NULL GROUP BY 1, 2)
+SELECT a.district, a.year, a.avg_price, 100 * (a.avg_price / b.avg_price - 1) AS pct_change
+FROM y a LEFT JOIN y b ON a.district = b.district AND b.year = a.year - 1
+"""
+
+ROLLING_3M_SQL = f"""
+WITH m AS (
+  SELECT district, CAST(date_trunc('month', timezone('UTC', date_of_transfer)) AS DATE) AS month,
+         sum(price) AS s, count(*) AS n
+  FROM ({CURRENT_SALES_SQL}) WHERE price IS NOT NULL GROUP BY 1, 2)
+SELECT a.district, a.month, sum(b.n) AS sales_3m, sum(b.s) / sum(b.n) AS avg_3m
+FROM m a JOIN m b ON a.district = b.district AND b.month BETWEEN a.month - INTERVAL 2 MONTH AND a.month
+GROUP BY 1, 2
+"""
+
+TOP_STREETS_SQL = f"""
+SELECT town_city, CAST(rank AS INTEGER) AS rank, street, sales, avg_price FROM (
+  SELECT town_city, street, sales, avg_price,
+         row_number() OVER (PARTITION BY town_city ORDER BY avg_price DESC, street) AS rank
+  FROM (SELECT town_city, upper(trim(street)) AS street, count(*) AS sales, avg(price) AS avg_price
+        FROM ({CURRENT_SALES_SQL}) WHERE price IS NOT NULL AND street IS NOT NULL GROUP BY 1, 2)
+  WHERE sales >= 5)
+WHERE rank <= 5
+"""
+
+PREFIX_SCAN_SQL = """
+SELECT id, transaction_id, price, date_of_transfer, postcode, street, record_status
+FROM price_paid WHERE starts_with(postcode, 'CM2')
+"""
+
+STREET_AVERAGE_SQL = """
+SELECT street, avg(price) AS avg_price FROM price_paid WHERE starts_with(postcode, 'CM2') GROUP BY street
+"""
+
+_NORM_POSTCODE = """(
+  SELECT CASE WHEN regexp_full_match(p, '[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}') THEN p END
+  FROM (SELECT left(s, greatest(length(s) - 3, 0)) || ' ' || right(s, 3) AS p
+        FROM (SELECT replace(upper(regexp_replace(postcode, '^\\s+|\\s+$', '', 'g')), ' ', '') AS s)))"""
+
+STREET_AVERAGE_BY_DISTRICT_SQL = f"""
+SELECT split_part(pc, ' ', 1) AS outward, street, count(*) AS sales, avg(price) AS avg_price
+FROM (SELECT {_NORM_POSTCODE} AS pc, street, price FROM price_paid)
+WHERE pc IS NOT NULL GROUP BY 1, 2
+"""
+
+VALIDATION_SQL = f"""
+SELECT id, pc AS norm_postcode,
+       CASE WHEN price IS NULL THEN 'null_price' WHEN pc IS NULL THEN 'bad_postcode' END AS reason
+FROM (SELECT id, price, {_NORM_POSTCODE} AS pc FROM price_paid)
+"""

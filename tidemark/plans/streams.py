@@ -90,3 +90,19 @@ def price_updates_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_until_done(q)
     U.compact(spark, f"{out}/sales", f"{out}/current")
     return spark.read.parquet(f"{out}/current")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+CUMULATIVE_RATE_SQL = "SELECT count(*) / 10 AS rps FROM topic_records WHERE topic = 'stream1' HAVING count(*) > 0"
+
+INTERVAL_RATE_SQL = """
+SELECT to_timestamp(w * 10) AS window_start, count(*) AS records, count(*) // 10 AS rate
+FROM (SELECT floor(epoch_us("timestamp") / 10000000) AS w FROM topic_records WHERE topic = 'stream1')
+GROUP BY w
+"""
+
+RATE_PER_TOPIC_SQL = """
+SELECT topic, to_timestamp(w * 10) AS window_start, count(*) AS records, count(*) // 10 AS rate
+FROM (SELECT topic, floor(epoch_us("timestamp") / 10000000) AS w FROM topic_records)
+GROUP BY topic, w
+"""

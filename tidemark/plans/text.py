@@ -59,3 +59,61 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_word_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.heavy_hitters(_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+_KEPT = "list_filter(regexp_split_to_array(value, '[ \\r\\n]'), lambda x: length(x) > 1 OR strlen(x) = 4)"
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS "count"
+FROM (SELECT unnest({_KEPT}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+TOKEN_ROWS_SQL = f"""
+SELECT line_id, CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT line_id, {_KEPT} AS t FROM text_lines)
+"""
+
+WORD_COUNTS_PER_FILE_SQL = f"""
+SELECT path, word, count(*) AS "count"
+FROM (SELECT path, unnest({_KEPT}) AS word FROM text_lines)
+GROUP BY path, word
+"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = f"""
+SELECT word, count(DISTINCT path) AS files
+FROM (SELECT path, unnest({_KEPT}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT path, CAST(rank AS INTEGER) AS rank, word, "count" FROM (
+  SELECT path, word, "count", row_number() OVER (PARTITION BY path ORDER BY "count" DESC, word) AS rank
+  FROM ({WORD_COUNTS_PER_FILE_SQL})
+) WHERE rank <= 10
+"""
+
+BIGRAM_COUNTS_SQL = f"""
+SELECT t[i] AS first, t[i + 1] AS second, count(*) AS "count"
+FROM (SELECT t, unnest(range(1, len(t))) AS i FROM (SELECT {_KEPT} AS t FROM text_lines))
+GROUP BY 1, 2
+"""
+
+REPEATED_LINES_SQL = """
+SELECT line, count(*) AS occurrences, count(DISTINCT path) AS files
+FROM (SELECT regexp_replace(value, '\\r$', '') AS line, path FROM text_lines)
+WHERE NOT regexp_full_match(line, '\\s*')
+GROUP BY line
+HAVING count(*) >= 2
+"""
+
+TF_IDF_SQL = f"""
+WITH pf AS ({WORD_COUNTS_PER_FILE_SQL}),
+     tot AS (SELECT path, sum("count") AS total FROM pf GROUP BY path),
+     df AS (SELECT word, count(*) AS files FROM pf GROUP BY word),
+     n AS (SELECT count(DISTINCT path) AS n FROM text_lines)
+SELECT pf.path, pf.word, pf."count" / tot.total AS tf,
+       pf."count" / tot.total * ln(n.n / df.files) AS tfidf
+FROM pf JOIN tot USING (path) JOIN df USING (word), n
+"""

@@ -82,3 +82,20 @@ def topic_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_topic(log_records_for_topic(read_table(spark, tables_dir, "log_lines")), "weblogs", archive=archive)
     back = read_archive(spark, archive, "weblogs")
     return back.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM topic_records GROUP BY 1, 2
+"""
+
+LATE_RECORDS_SQL = """
+SELECT topic, "partition", "offset", "timestamp",
+       (epoch_us(prev) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records))
+WHERE epoch_us(prev) - epoch_us("timestamp") > 600000000
+"""
