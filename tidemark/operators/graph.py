@@ -1,11 +1,11 @@
 """PageRank over a directed edge list, as iterated DataFrame joins.
 
 Each iteration joins ranks to out-edges on the source page and sums
-contributions per target page: two shuffles on page keys, no per-node
-collection.  The mass of pages without out-edges is one aggregate per
-iteration.  Ranks are checkpointed to the shared checkpoint folder every few
-iterations so the plan and lineage stay short and a lost executor does not
-replay all iterations.
+contributions per target page: shuffles on page keys, no per-node collection.
+The mass of pages without out-edges is a scalar subquery of the same plan.
+Ranks are checkpointed to the shared checkpoint folder after every iteration,
+so the plan and lineage stay short and a lost executor does not replay all
+iterations.
 """
 
 from __future__ import annotations
@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from tidemark.session import shared_root
 
 
-def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85, checkpoint_every: int = 1) -> DataFrame:
-    """``page, rank`` for every node on ``edges`` (columns ``src, dst``; distinct, no self-edges)."""
+def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85) -> DataFrame:
+    """``page, rank`` for every node on ``edges`` (columns ``src, dst``; distinct, no self-edges).
+
+    The mass of pages without out-edges enters each iteration as a scalar
+    subquery, so an iteration is one plan; its ranks are written as a reliable
+    checkpoint, which keeps lineage short and survives lost executors.
+    """
     spark = edges.sparkSession
     shared_root(spark)
     edges = edges.select("src", "dst").distinct().checkpoint()
@@ -28,17 +33,15 @@ def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85, chec
     if n == 0:
         return nodes.select("page", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.select("page", "_deg", F.lit(1.0 / n).alias("rank"))
-    for i in range(iterations):
-        dangling = ranks.where(F.col("_deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
+    for _ in range(iterations):
+        dangling = ranks.where(F.col("_deg").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (
             edges.join(ranks.where(F.col("_deg").isNotNull()).select(F.col("page").alias("src"), "rank", "_deg"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") / F.col("_deg")).alias("_in"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
+        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
         ranks = nodes.join(contrib.withColumnRenamed("dst", "page"), "page", "left").select(
-            "page", "_deg", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-        )
-        if (i + 1) % checkpoint_every == 0 or i + 1 == iterations:
-            ranks = ranks.checkpoint()
+            "page", "_deg", (base + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
+        ).checkpoint()
     return ranks.select("page", "rank")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import jsonfields as J
 from tidemark.functions.logtime import parse_access_time, utc_date, utc_hour
+from tidemark.operators.fence import computed_once
 from tidemark.operators.ranking import top_k_per_group
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -62,9 +63,12 @@ def daily_counts(stamped: DataFrame, ts_col: str = "timestamp") -> DataFrame:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Records with ``reason`` (``not_json``, ``bad_time`` or null) and parsed ``ts``."""
+    """Records with ``reason`` (``not_json``, ``bad_time`` or null) and parsed ``ts``.
+
+    Each line is parsed once: filters on ``reason`` stay above the parse.
+    """
     ts = parse_access_time(J.field_text(F.col("_v"), "time"))
-    return (
+    return computed_once(
         records(lines)
         .withColumn("ts", ts)
         .withColumn(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import jsonfields as J
 from tidemark.functions.encoding import is_valid_utf8, utf8_text
 from tidemark.functions.logtime import parse_access_time
+from tidemark.operators.fence import computed_once
 from tidemark.operators.ranking import top_k_per_group
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -139,16 +140,23 @@ def bulk_index_lines(documents: DataFrame, index: str = "metrics") -> DataFrame:
 
 
 def log_events(records: DataFrame, topics: tuple[str, ...] = ("stream1", "weblogs")) -> DataFrame:
-    """Records with ``usable`` (valid UTF-8, one JSON object, strict time) and typed fields."""
+    """Distinct records of ``topics`` with typed access-log fields.
+
+    ``event_time`` is null for an unusable record: a value that is not valid
+    UTF-8, not one JSON object, or whose time fails the strict rule.
+    """
     recs = dedup(records.where(F.col("topic").isin(*topics)))
-    text = F.col("value").cast("string")
-    v = F.when(is_valid_utf8("value"), J.parse_object(text))
-    return recs.select(
-        "topic", "partition", "offset", "value", v.alias("_v")
-    ).select(
-        "topic", "partition", "offset", "value",
-        parse_access_time(J.field_text(F.col("_v"), "time")).alias("event_time"),
-        J.field_text(F.col("_v"), "host").alias("host"),
-        J.field_text(F.col("_v"), "path").alias("path"),
-        J.field_int(F.col("_v"), "status").alias("status"),
+    v = F.when(is_valid_utf8("value"), J.parse_object(F.col("value").cast("string")))
+    parsed = recs.select("topic", "partition", "offset", "value", v.alias("_v"))
+    return computed_once(
+        parsed.select(
+            "topic",
+            "partition",
+            "offset",
+            "value",
+            parse_access_time(J.field_text(F.col("_v"), "time")).alias("event_time"),
+            J.field_text(F.col("_v"), "host").alias("host"),
+            J.field_text(F.col("_v"), "path").alias("path"),
+            J.field_int(F.col("_v"), "status").alias("status"),
+        )
     )
