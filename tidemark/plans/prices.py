@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import model as M
 from tidemark.operators import prices as P
 from tidemark.plans.jobs import street_average_price_job
 from tidemark.session import read_table, scratch_path
@@ -93,6 +94,11 @@ def price_grid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.grid_summary(_current(spark, tables_dir), postcodes)
 
 
+def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on current sales and score the held-out ones."""
+    return M.score_held_out(_current(spark, tables_dir))
+
+
 def jdbc_prefix_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales whose postcode starts with CM2; the filter is pushed into the scan."""
     return prefix_scan(_sales(spark, tables_dir).select(*PREFIX_SCAN_COLUMNS), "postcode", "CM2")

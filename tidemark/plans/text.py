@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import similarity as S
 from tidemark.operators import words as W
 from tidemark.session import read_table, scratch_path
 from tidemark.sinks.files import write_csv
@@ -61,6 +62,10 @@ def approx_word_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame
     return W.heavy_hitters(_lines(spark, tables_dir))
 
 
+def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.near_duplicate_pairs(_lines(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables as views) stating what the queries above return.
 _KEPT = "list_filter(regexp_split_to_array(value, '[ \\r\\n]'), lambda x: length(x) > 1 OR strlen(x) = 4)"
 
