@@ -13,15 +13,21 @@ _DIGITS = r"^[0-9]+\z"
 def cell_versions(cells: DataFrame) -> DataFrame:
     """Every distinct stored version with ``version`` (1 = newest) and ``versions`` per cell.
 
-    Partitioned by the cell coordinates, so each window holds one cell's
-    versions only.
+    One shuffle on the cell coordinates: repeated copies of a version sit next
+    to each other in the window's order and are dropped there, so each window
+    holds one cell's versions only.
     """
-    distinct = cells.dropDuplicates(["rowkey", "cf", "qualifier", "ts"])
-    w = Window.partitionBy("rowkey", "cf", "qualifier")
-    return distinct.select(
+    cell = Window.partitionBy("rowkey", "cf", "qualifier")
+    newest_first = cell.orderBy(F.desc("ts"))
+    ranked = (
+        cells.withColumn("version", F.dense_rank().over(newest_first))
+        .withColumn("_prev", F.lag("ts").over(newest_first))
+        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("ts")))
+    )
+    return ranked.select(
         "rowkey", "cf", "qualifier", "ts", "value",
-        F.row_number().over(w.orderBy(F.desc("ts"))).alias("version"),
-        F.count(F.lit(1)).over(w).cast("int").alias("versions"),
+        F.col("version").cast("int").alias("version"),
+        F.max("version").over(cell).cast("int").alias("versions"),
     )
 
 
