@@ -6,9 +6,9 @@ object has fields; any other record has every field null.  Times follow the
 strict rule of :mod:`tidemark.functions.logtime`.
 
 Per-host analyses (sessions, page transitions) never gather one host into one
-task: they work on (host, hour) chunks and stitch chunk boundaries from small
-per-chunk summaries, because one crawler host can make a large share of all
-requests.
+task: they work on (host, five-minute) chunks and stitch chunk boundaries from
+small per-chunk summaries, because one crawler host can make a large share of
+all requests.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from tidemark.operators.fence import computed_once
 from tidemark.operators.ranking import top_k_per_group
 
 SESSION_GAP_SECONDS = 30 * 60
-_CHUNK_SECONDS = 3600
+# Time chunk of one host scanned by one task in sessions and transitions.
+_CHUNK_SECONDS = 300
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -187,8 +188,8 @@ def sliding_host_hits(ingested: DataFrame, threshold: int = 50, length: str = "5
 
 # ---------------------------------------------------------------------------
 # Sessions: a host's records split where the gap to the previous record is
-# larger than 30 minutes.  Stage 1 works inside (host, hour) chunks; stage 2
-# links the resulting pieces, which are far fewer than records.
+# larger than 30 minutes.  Stage 1 works inside (host, five-minute) chunks;
+# stage 2 links the resulting pieces, at most one per chunk for a busy host.
 
 
 def _chunked(ingested: DataFrame) -> DataFrame:

@@ -83,10 +83,11 @@ def late_records(records: DataFrame, max_delay_seconds: int = 600, block: int =
     A prefix maximum in offset order, computed in parallel: each block of
     offsets is scanned in its own task, and the maximum of all earlier blocks
     comes from a per-block summary (one row per block).  A topic partition is
-    therefore never gathered into one task.  Archive copies sit next to each
-    other in offset order and are dropped in the same scan.
+    therefore never gathered into one task.  Archive copies are removed first
+    by a map-side combined de-duplication, so many copies of one record do not
+    pile up in one block.
     """
-    keyed = records.select("topic", "partition", "offset", "timestamp").withColumn(
+    keyed = dedup(records).select("topic", "partition", "offset", "timestamp").withColumn(
         "_blk", F.floor(F.col("offset") / F.lit(block))
     )
     blk_key = ["topic", "partition", "_blk"]
@@ -94,11 +95,7 @@ def late_records(records: DataFrame, max_delay_seconds: int = 600, block: int =
     prior = Window.partitionBy("topic", "partition").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*blk_key, F.max("_bmax").over(prior).alias("_carry"))
     w = Window.partitionBy(*blk_key).orderBy("offset")
-    scanned = (
-        keyed.withColumn("_prev_off", F.lag("offset").over(w))
-        .withColumn("_local", F.max("timestamp").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("_prev_off").isNull() | (F.col("_prev_off") != F.col("offset")))
-    )
+    scanned = keyed.withColumn("_local", F.max("timestamp").over(w.rowsBetween(Window.unboundedPreceding, -1)))
     joined = scanned.join(carry, blk_key, "left")
     newest = F.greatest(F.col("_local"), F.col("_carry"))
     lateness = (F.unix_micros(newest) - F.unix_micros("timestamp")) / F.lit(1_000_000.0)

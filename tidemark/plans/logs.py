@@ -65,12 +65,15 @@ def log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Typed records partitioned by day; rerunning replaces the days written (dynamic overwrite)."""
+    """Typed records partitioned by day; rerunning replaces the days written (dynamic overwrite).
+
+    Each task writes its own rows into their day folders (no shuffle), so a
+    day holding a large share of the lines is written by many tasks.
+    """
     classified = L.classify(lines)
     L.quarantined(classified).write.mode("overwrite").parquet(quarantine)
     (
         L.typed(classified)
-        .repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
