@@ -9,8 +9,6 @@ partial aggregates, never to one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +60,12 @@ def tf_idf(lines: DataFrame) -> DataFrame:
     """``path, word, tf, tfidf`` with tf = share of the file's kept tokens and
     idf = ln(N / files), N counting every file, also those without kept tokens.
 
-    N is a single aggregate brought to the driver as one number; the per-file
-    totals and per-word file counts are joined back on their keys (AQE splits a
-    skewed word such as a stop word).
+    N is a scalar subquery of the same plan; the per-file totals and per-word
+    file counts are joined back on their keys (AQE splits a skewed word such
+    as a stop word).
     """
     per_file = word_counts_per_file(lines)
-    n_files = lines.agg(F.count_distinct("path")).first()[0]
+    n_files = lines.agg(F.count_distinct("path").cast("double")).scalar()
     totals = per_file.groupBy("path").agg(F.sum("count").alias("_total"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
     tf = F.col("count") / F.col("_total")
@@ -78,7 +76,7 @@ def tf_idf(lines: DataFrame) -> DataFrame:
             "path",
             "word",
             tf.alias("tf"),
-            (tf * F.log(F.lit(float(n_files)) / F.col("_files"))).alias("tfidf"),
+            (tf * F.log(n_files / F.col("_files"))).alias("tfidf"),
         )
     )
 
@@ -126,12 +124,13 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """``word, est_count`` for every token making up at least ``share`` of all kept tokens.
 
     Counts are exact (a map-side combined word count), so the report has no
-    false positives or misses; the total is one aggregate over token-array sizes.
+    false positives or misses.  The total is a scalar subquery summing
+    token-array sizes; ``count >= share * total`` is tested exactly in decimals.
     """
-    total = lines.agg(F.sum(F.size(kept_tokens(F.col("value"))))).first()[0] or 0
-    threshold = math.ceil(total * share - 1e-9) if total else 1
+    total = lines.agg(F.sum(F.size(kept_tokens(F.col("value")))).cast("decimal(38,0)")).scalar()
+    share_dec = F.lit(str(share)).cast("decimal(20,10)")
     return (
         word_counts(lines)
-        .where(F.col("count") >= F.lit(max(threshold, 1)))
+        .where(F.col("count").cast("decimal(38,0)") >= share_dec * total)
         .select("word", F.col("count").cast("double").alias("est_count"))
     )
