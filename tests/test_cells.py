@@ -24,7 +24,7 @@ def test_projection_newest_version_wins(spark):
     assert ("e1", "CM2 0AA", "90000") in snap
 
 
-def test_join_fixture_fx5(spark):
+def test_join_matches_every_entry_to_every_postcode_row(spark):
     j = C.wide_column_join(spark.createDataFrame(ENTRIES, CELLS), spark.createDataFrame(POSTCODES, CELLS))
     got = rows(j, "e_pk", "price", "p_pk", "latitude")
     assert got == [("e1", "100000", "p1", "51.73"), ("e1", "100000", "p2", None), ("e2", None, "p1", "51.73"), ("e2", None, "p2", None)]

@@ -9,7 +9,8 @@ from conftest import rows
 
 UTC = dt.timezone.utc
 
-FX2_TIMES = [
+# Made up for the test: well-formed, mis-shaped and impossible access-log times.
+SAMPLE_TIMES = [
     ("17/May/2015:08:05:32 +0000", dt.datetime(2015, 5, 17, 8, 5, 32)),
     ("17/may/2015:08:05:32 +0000", dt.datetime(2015, 5, 17, 8, 5, 32)),
     ("17/May/2015:23:30:00 -0200", dt.datetime(2015, 5, 18, 1, 30)),
@@ -34,15 +35,16 @@ def obj_lines(times):
 
 
 def test_strict_time_rule_and_daily_counts(spark):
-    df = lines(spark, obj_lines([t for t, _ in FX2_TIMES]))
+    df = lines(spark, obj_lines([t for t, _ in SAMPLE_TIMES]))
     got = {r.log_id: r.timestamp for r in L.log_timestamps(df).collect()}
-    for i, (_, want) in enumerate(FX2_TIMES):
-        assert got[i + 1] == want, FX2_TIMES[i]
+    for i, (_, want) in enumerate(SAMPLE_TIMES):
+        assert got[i + 1] == want, SAMPLE_TIMES[i]
     counts = set(rows(L.daily_counts(L.with_timestamp(df))))
     assert counts == {(2015, 5, 17, 2), (2015, 5, 18, 1), (2015, 12, 31, 1), (None, None, None, 7)}
 
 
 def test_scan_keeps_non_objects_as_corrupt(spark):
+    # Made up for the test: valid, truncated and non-JSON log lines.
     texts = [
         '{"time":"x","status":200,"bytes":"-","host":"a"}',
         '{"status":"404","bytes":12}',

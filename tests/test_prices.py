@@ -15,6 +15,7 @@ SALE = (
 )
 
 
+# Sales below are made up for the test.
 def sale(i, tx, price, day, postcode="CM2 0AA", street="HIGH ST", status="A", district="D1", paon="1", town="T"):
     return (i, tx, price, dt.datetime.fromisoformat(day).replace(tzinfo=UTC), postcode, "D", paon, None, street, town, district, "C1", status)
 
@@ -87,7 +88,7 @@ def test_grid_floor_is_exact_and_smallest_pk_wins(spark):
     assert rows(P.grid_summary(cur2, pcs2)) == [(51.2, -0.4, 1, 10.0)]
 
 
-def test_street_average_job_fixture_fx6(spark, tmp_dir):
+def test_street_average_job_writes_sorted_csv_with_header(spark, tmp_dir):
     data = [(1, "CM2 0AA", "HIGH ST", 100000), (2, "CM2 0AB", "HIGH ST", 200001), (3, "CM20 1AA", "MILL LN", 300000),
             (4, "CM2 9ZZ", None, 50000), (5, "CM2 0AA", "HIGH ST", None), (6, "CM1 1AA", "HIGH ST", 900000),
             (7, "cm2 0aa", "HIGH ST", 1), (8, None, "MILL LN", 7)]

@@ -20,7 +20,7 @@ def write_batch(spark, folder, name, n, start=0, topic="stream1", t0="2025-01-01
     time.sleep(0.02)
 
 
-def test_cumulative_and_batch_rates_fixture_fx4(spark, tmp_dir):
+def test_cumulative_and_batch_rates_over_five_batches_with_restart(spark, tmp_dir):
     src, out = f"{tmp_dir}/in", f"{tmp_dir}/out"
     os.makedirs(src)
     counts = [25, 7, 0, 10]

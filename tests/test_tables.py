@@ -1,4 +1,4 @@
-"""Queries over the sample tables compared with their reference SQL run by DuckDB."""
+"""Queries over the sample tables compared with the SQL beside them, run by DuckDB."""
 
 import collections
 import datetime as dt

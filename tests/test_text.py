@@ -10,10 +10,10 @@ from conftest import rows
 
 # Made up for the test: case, doubled spaces, lone letters, a tab inside a token,
 # an emoji outside the basic plane, a composed é, CRLF and a lone CR.
-FX1 = "to be or not to be\nTo  be, a I \n\nx\ty \U0001F600 é\r\nor\rbe"
+SAMPLE_TEXT = "to be or not to be\nTo  be, a I \n\nx\ty \U0001F600 é\r\nor\rbe"
 
 
-def lines_df(spark, text=FX1):
+def lines_df(spark, text=SAMPLE_TEXT):
     return spark.createDataFrame([(1, "f.txt", text)], "line_id long, path string, value string")
 
 

@@ -15,6 +15,7 @@ def rec(topic, offset, key=b"k", value=b"v", partition=0, t="2025-01-01 00:00:00
 
 
 def test_decode_replaces_invalid_bytes_and_reads_listed_topics(spark):
+    # Made up for the test: the bytes 41 FF are deliberately invalid UTF-8.
     data = [rec("test1", 0, b"1", b"Hello World"), rec("test2", 0, None, b"A\xff"), rec("test2", 0, None, b"A\xff"),
             rec("test2", 1, b"x", None), rec("other", 0)]
     got = rows(TP.batch_read(spark.createDataFrame(data, SCHEMA), " test1 , test2,"))
@@ -58,6 +59,7 @@ def test_metric_documents_fold_latest_value_per_key(spark):
 
 
 def test_log_events_require_utf8_object_and_time(spark):
+    # Made up for the test: one good record, one with a corrupt trailing byte, one plain-text value.
     good = b'{"time":"17/May/2015:08:05:32 +0000","host":"h","path":"/","status":"200"}'
     data = [rec("stream1", 0, value=good), rec("weblogs", 0, value=b'{"time":"17/May/2015:08:05:32 +0000"}\xff'),
             rec("weblogs", 1, value=b"plain"), rec("weblogs", 2, value=None), rec("metrics", 0, value=good)]

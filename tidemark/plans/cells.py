@@ -63,7 +63,7 @@ def sales_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_cells(spark, cells, f"{scratch_path(spark, 'sales_to_cells')}/entries")
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+# SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 def _projection_sql(table: str, cells: dict[str, tuple[str, str]], where: str = "") -> str:
     picks = ", ".join(
         f"arg_max(value, ts) FILTER (WHERE cf = '{cf}' AND qualifier = '{q}') AS {col}" for col, (cf, q) in cells.items()

@@ -153,7 +153,7 @@ def referrer_page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.pagerank(referrer_edges(_ingested(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+# SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 DEDUP_LINES_SQL = """
 SELECT min(log_id) AS log_id, line, count(*) AS copies
 FROM log_lines WHERE NOT regexp_full_match(line, '\\s*') GROUP BY line

@@ -127,7 +127,7 @@ def csv_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.option("header", "true").schema(EXPORT_SCHEMA).csv(out)
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+# SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 CURRENT_SALES_SQL = """
 SELECT transaction_id, id AS last_id, price, date_of_transfer, postcode, property_type, paon, saon, street,
        town_city, district

@@ -92,7 +92,7 @@ def price_updates_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/current")
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+# SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 CUMULATIVE_RATE_SQL = "SELECT count(*) / 10 AS rps FROM topic_records WHERE topic = 'stream1' HAVING count(*) > 0"
 
 INTERVAL_RATE_SQL = """

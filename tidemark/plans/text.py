@@ -66,7 +66,7 @@ def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.near_duplicate_pairs(_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+# SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 _KEPT = "list_filter(regexp_split_to_array(value, '[ \\r\\n]'), lambda x: length(x) > 1 OR strlen(x) = 4)"
 
 WORD_COUNTS_SQL = f"""

@@ -84,7 +84,7 @@ def topic_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+# SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 OFFSET_GAPS_SQL = """
 SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(DISTINCT "offset") AS records,
        max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
