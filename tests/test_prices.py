@@ -86,6 +86,8 @@ def test_grid_floor_is_exact_and_smallest_pk_wins(spark):
     cur2 = P.merge_current(spark.createDataFrame([sale(1, "a", 10, "2020-01-01")], SALE))
     pcs2 = pcs.where(F.col("pk") != "p1")
     assert rows(P.grid_summary(cur2, pcs2)) == [(51.2, -0.4, 1, 10.0)]
+    fine = spark.createDataFrame([("p9", "CM2 0AA", "51.19999999", "-0.00000001")], "pk string, postcode string, latitude string, longitude string")
+    assert rows(P.grid_summary(cur2, fine)) == [(51.1, -0.1, 1, 10.0)]
 
 
 def test_street_average_job_writes_sorted_csv_with_header(spark, tmp_dir):

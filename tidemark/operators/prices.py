@@ -185,8 +185,8 @@ def grid_summary(current: DataFrame, postcodes: DataFrame) -> DataFrame:
     longitude``).  Coordinates are exact decimals, so cell edges are exact.
     When several postcode rows share a postcode, the smallest pk wins.
     """
-    lat = F.col("latitude").try_cast("decimal(12,6)")
-    lon = F.col("longitude").try_cast("decimal(12,6)")
+    lat = F.col("latitude").try_cast("decimal(38,18)")
+    lon = F.col("longitude").try_cast("decimal(38,18)")
     located = (
         postcodes.select("pk", "postcode", lat.alias("lat"), lon.alias("lon"))
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("postcode").isNotNull())
