@@ -2,13 +2,12 @@ import datetime as dt
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from tidemark.sources.topics import RECORD_SCHEMA, stream_archive
 from tidemark.streaming import rates as R
 from tidemark.streaming import topics as ST
 from tidemark.streaming import updates as U
-from tidemark.streaming.runner import UNTIL_DONE, latest_batch, latest_per_key, run_until_done, start_batch_log, start_foreach_batch
+from tidemark.streaming.runner import UNTIL_DONE, latest_per_key, run_until_done, start_batch_log, start_foreach_batch
 
 UTC = dt.timezone.utc
 

@@ -67,7 +67,8 @@ def run_until_done(query: StreamingQuery) -> None:
         raise err
 
 
-def _batches(spark: SparkSession, path: str, schema: str | None) -> DataFrame | None:
+def _batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The batch log under ``path`` with its ``batch_id`` column, or None before any batch."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -78,7 +79,7 @@ def _batches(spark: SparkSession, path: str, schema: str | None) -> DataFrame |
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], empty_schema: str) -> DataFrame:
     """For an update-mode batch log: per key, the row of the newest batch."""
-    df = _batches(spark, path, empty_schema)
+    df = _batches(spark, path)
     if df is None:
         return spark.createDataFrame([], empty_schema)
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
@@ -91,7 +92,7 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], empty_sc
 
 def latest_batch(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
     """For a complete-mode batch log: the rows of the newest batch."""
-    df = _batches(spark, path, empty_schema)
+    df = _batches(spark, path)
     if df is None:
         return spark.createDataFrame([], empty_schema)
     newest = df.agg(F.max("batch_id")).first()[0]
