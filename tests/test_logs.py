@@ -78,6 +78,19 @@ def test_quarantine_and_typed_ingest(spark):
     assert rate == [(dt.date(2015, 5, 17), 2, 1, 0.5)]
 
 
+def test_arrival_lag_by_server_and_day(spark):
+    data = [
+        (1, "web-001/access-2015-05-18.json", 1, obj_lines(["17/May/2015:23:30:00 +0000"])[0]),
+        (2, "web-001/access-2015-05-18.json", 2, obj_lines(["18/May/2015:00:30:00 +0200"])[0]),
+        (3, "web-002/access-2015-05-18.json", 1, obj_lines(["18/May/2015:10:00:00 +0000"])[0]),
+        (4, "web-002/access-2015-05-18.json", 2, obj_lines(["junk"])[0]),
+        (5, "elsewhere.log", 1, obj_lines(["18/May/2015:10:00:00 +0000"])[0]),
+    ]
+    df = spark.createDataFrame(data, "log_id long, source string, line_no long, line string")
+    got = rows(L.arrival_lag(L.classify(df)))
+    assert got == [("web-001", dt.date(2015, 5, 18), 1, 2), ("web-002", dt.date(2015, 5, 18), 0, 1)]
+
+
 def test_sql_view_runs_callers_statement(spark):
     df = lines(spark, ['{"method":"GET"}', '{"method":"get"}', '{"method":"GET"}', "bad", "{}"])
     got = rows(query_view(spark, L.json_log_scan(df), REQUESTS_PER_METHOD_SQL))

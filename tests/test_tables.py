@@ -37,6 +37,7 @@ CASES = {
     "cell_versions": (cells.cell_versions, cells.CELL_VERSIONS_SQL),
     "offset_gaps": (topics.topic_offset_gaps, topics.OFFSET_GAPS_SQL),
     "late_records": (topics.stream_late_records, topics.LATE_RECORDS_SQL),
+    "partition_disorder": (topics.topic_partition_disorder, topics.PARTITION_DISORDER_SQL),
     "cumulative_rate": (streams.stream_cumulative_rate, streams.CUMULATIVE_RATE_SQL),
     "interval_rate": (streams.stream_interval_rate, streams.INTERVAL_RATE_SQL),
     "rate_per_topic": (streams.stream_rate_per_topic, streams.RATE_PER_TOPIC_SQL),

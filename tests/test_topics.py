@@ -45,6 +45,14 @@ def test_late_records_prefix_max_crosses_blocks(spark):
         assert got == [("t", 2, 1500.0), ("t", 3, 601.0), ("t", 6, 660.0), ("t", 7, 660.0), ("u", 1, 3600.0)], block
 
 
+def test_partition_disorder_counts_records_behind(spark):
+    times = ["00:00:00", "00:30:00", "00:05:00", "00:40:00", "00:39:00"]
+    data = [rec("t", i, t=f"2025-01-01 {x}") for i, x in enumerate(times)] + [rec("t", 2, t="2025-01-01 00:05:00")]
+    data.append(rec("u", 0, partition=3))
+    got = rows(TP.partition_disorder(spark.createDataFrame(data, SCHEMA), block=2))
+    assert got == [("t", 0, 5, 2, 1500.0), ("u", 3, 1, 0, 0.0)]
+
+
 def test_metric_documents_fold_latest_value_per_key(spark):
     data = [
         rec("metrics", 1, b"a", b"1", t="2025-01-01 00:00:01"), rec("metrics", 2, b"b", b"x", t="2025-01-01 00:00:02"),

@@ -79,6 +79,26 @@ def classify(lines: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lag(classified: DataFrame) -> DataFrame:
+    """``server, arrival_day, lag_days, records``: how far event days trail arrival days.
+
+    The arrival day and server come from the shipped file name
+    ``web-NNN/access-YYYY-MM-DD.json``; ``lag_days`` is the arrival day minus the
+    record's UTC day (negative when a record is dated after its arrival).
+    Lines of files not named that way are left out.
+    """
+    server = F.regexp_extract("source", r"(web-[0-9]+)/access-[0-9]{4}-[0-9]{2}-[0-9]{2}\.json$", 1)
+    arrival = F.try_to_date(F.regexp_extract("source", r"access-([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$", 1), "yyyy-MM-dd")
+    valid = classified.where(F.col("reason").isNull()).select(
+        server.alias("server"), arrival.alias("arrival_day"), utc_date("ts").alias("_day")
+    )
+    return (
+        valid.where((F.col("server") != "") & F.col("arrival_day").isNotNull())
+        .groupBy("server", "arrival_day", F.datediff("arrival_day", "_day").alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
 def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("log_id", "source", "line_no", "reason", "line")
 

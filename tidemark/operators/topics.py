@@ -77,15 +77,17 @@ def top_keys(records: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def late_records(records: DataFrame, max_delay_seconds: int = 600, block: int = OFFSET_BLOCK) -> DataFrame:
-    """Records more than ``max_delay_seconds`` behind the newest earlier record of their partition.
-
-    A prefix maximum in offset order, computed in parallel: each block of
-    offsets is scanned in its own task, and the maximum of all earlier blocks
-    comes from a per-block summary (one row per block).  A topic partition is
-    therefore never gathered into one task.  Archive copies are removed first
-    by a map-side combined de-duplication, so many copies of one record do not
-    pile up in one block.
+def behind_newest(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Distinct records with ``lateness_seconds``: how far each is behind the newest earlier record.
+
+    Earlier means a smaller offset in the same (topic, partition); the first
+    record of a partition has null lateness, a record newer than all before it
+    a negative one.  A prefix maximum in offset order, computed in parallel:
+    each block of offsets is scanned in its own task, and the maximum of all
+    earlier blocks comes from a per-block summary (one row per block).  A topic
+    partition is therefore never gathered into one task.  Archive copies are
+    removed first by a map-side combined de-duplication, so many copies of one
+    record do not pile up in one block.
     """
     keyed = dedup(records).select("topic", "partition", "offset", "timestamp").withColumn(
         "_blk", F.floor(F.col("offset") / F.lit(block))
@@ -96,13 +98,28 @@ def late_records(records: DataFrame, max_delay_seconds: int = 600, block: int =
     carry = summary.select(*blk_key, F.max("_bmax").over(prior).alias("_carry"))
     w = Window.partitionBy(*blk_key).orderBy("offset")
     scanned = keyed.withColumn("_local", F.max("timestamp").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    joined = scanned.join(carry, blk_key, "left")
     newest = F.greatest(F.col("_local"), F.col("_carry"))
     lateness = (F.unix_micros(newest) - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
-    return (
-        joined.withColumn("lateness_seconds", lateness)
-        .where(F.col("lateness_seconds") > F.lit(float(max_delay_seconds)))
-        .select("topic", "partition", "offset", "timestamp", "lateness_seconds")
+    return scanned.join(carry, blk_key, "left").select(
+        "topic", "partition", "offset", "timestamp", lateness.alias("lateness_seconds")
+    )
+
+
+def late_records(records: DataFrame, max_delay_seconds: int = 600, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Records more than ``max_delay_seconds`` behind the newest earlier record of their partition."""
+    return behind_newest(records, block).where(F.col("lateness_seconds") > F.lit(float(max_delay_seconds)))
+
+
+def partition_disorder(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per (topic, partition): records, how many run behind an earlier record, and the largest delay.
+
+    This is the lateness a stream watermark on record time must allow for.
+    """
+    behind = behind_newest(records, block)
+    return behind.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("lateness_seconds") > 0, 1)).alias("out_of_order"),
+        F.coalesce(F.max(F.greatest(F.col("lateness_seconds"), F.lit(0.0))), F.lit(0.0)).alias("max_delay_seconds"),
     )
 
 

@@ -88,6 +88,10 @@ def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.select(*L.INGEST_COLUMNS)
 
 
+def log_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.arrival_lag(L.classify(_lines(spark, tables_dir)))
+
+
 def log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.dedup_lines(_lines(spark, tables_dir))
 

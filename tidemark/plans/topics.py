@@ -44,6 +44,10 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.late_records(_records(spark, tables_dir))
 
 
+def topic_partition_disorder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TP.partition_disorder(_records(spark, tables_dir))
+
+
 def metric_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.metric_documents(_records(spark, tables_dir))
 
@@ -99,3 +103,14 @@ FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY
       FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records))
 WHERE epoch_us(prev) - epoch_us("timestamp") > 600000000
 """
+
+PARTITION_DISORDER_SQL = """
+SELECT topic, "partition", count(*) AS records,
+       count(*) FILTER (WHERE epoch_us(prev) > epoch_us("timestamp")) AS out_of_order,
+       coalesce(max(CASE WHEN prev IS NOT NULL THEN greatest((epoch_us(prev) - epoch_us("timestamp")) / 1e6, 0.0) END), 0.0)
+         AS max_delay_seconds
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records))
+GROUP BY 1, 2
+"""
