@@ -41,3 +41,24 @@ def test_bulk_file_pairs_action_and_document(spark, tmp_dir):
     write_bulk_file(df, f"{tmp_dir}/bulk")
     text = "".join(open(p).read() for p in glob.glob(f"{tmp_dir}/bulk/part-*"))
     assert text == '{"index":{"_index":"metrics"}}\n{"a":"1"}\n'
+
+
+def test_bulk_sender_chunks_and_raises_on_failed_items():
+    from tidemark.sinks.search import send_chunks
+
+    bodies = []
+
+    def ok(body):
+        bodies.append(body.decode())
+        return {"errors": False, "items": []}
+
+    lines = [f'{{"index":{{"_index":"metrics"}}}}\n{{"k":"{i}"}}' for i in range(5)]
+    assert send_chunks(lines, ok, chunk_docs=2) == 5
+    assert [b.count('"_index"') for b in bodies] == [2, 2, 1]
+    assert all(b.endswith("\n") for b in bodies)
+
+    def failing(body):
+        return {"errors": True, "items": [{"index": {"status": 400, "error": {"type": "mapper_parsing_exception"}}}]}
+
+    with pytest.raises(RuntimeError):
+        send_chunks(lines, failing, chunk_docs=10)

@@ -24,28 +24,43 @@ def write_bulk_file(indexed: DataFrame, path: str) -> None:
     bulk_lines(indexed).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
-def _send(url: str, body: bytes, timeout: float) -> None:
-    req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"}, method="POST")
-    with urllib.request.urlopen(req, timeout=timeout) as resp:
-        reply = json.loads(resp.read().decode("utf-8"))
+def check_reply(reply: dict) -> None:
+    """Raise when a bulk reply reports any failed item."""
     if reply.get("errors"):
         failed = [i for i in reply.get("items", []) if next(iter(i.values())).get("error")]
         raise RuntimeError(f"bulk indexing failed for {len(failed)} documents: {failed[:3]}")
 
 
+def post_bulk(url: str, body: bytes, timeout: float) -> dict:
+    req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"}, method="POST")
+    with urllib.request.urlopen(req, timeout=timeout) as resp:
+        return json.loads(resp.read().decode("utf-8"))
+
+
+def send_chunks(lines, send, chunk_docs: int = 500) -> int:
+    """Send bulk lines in bodies of at most ``chunk_docs`` documents; returns documents sent."""
+    buf, sent = [], 0
+    for line in lines:
+        buf.append(line + "\n")
+        if len(buf) >= chunk_docs:
+            check_reply(send("".join(buf).encode("utf-8")))
+            sent += len(buf)
+            buf = []
+    if buf:
+        check_reply(send("".join(buf).encode("utf-8")))
+        sent += len(buf)
+    return sent
+
+
 def index_documents(indexed: DataFrame, endpoint: str, chunk_docs: int = 500, timeout: float = 30.0) -> None:
-    """Send documents to ``<endpoint>/_bulk?refresh=wait_for`` from each partition."""
+    """Send documents to ``<endpoint>/_bulk?refresh=wait_for`` from each partition.
+
+    Each task sends its own documents in bounded bodies; a failed item fails
+    the task, and so the job.
+    """
     url = endpoint.rstrip("/") + "/_bulk?refresh=wait_for"
 
     def send_partition(rows):
-        buf, n = [], 0
-        for r in rows:
-            buf.append(r.value + "\n")
-            n += 1
-            if n >= chunk_docs:
-                _send(url, "".join(buf).encode("utf-8"), timeout)
-                buf, n = [], 0
-        if buf:
-            _send(url, "".join(buf).encode("utf-8"), timeout)
+        send_chunks((r.value for r in rows), lambda body: post_bulk(url, body, timeout), chunk_docs)
 
     bulk_lines(indexed).foreachPartition(send_partition)
