@@ -1,6 +1,6 @@
 import datetime as dt
+import itertools
 import os
-import time
 
 
 from tidemark.sources.topics import RECORD_SCHEMA, stream_archive
@@ -10,13 +10,22 @@ from tidemark.streaming import updates as U
 from tidemark.streaming.runner import UNTIL_DONE, latest_per_key, run_until_done, start_batch_log, start_foreach_batch
 
 UTC = dt.timezone.utc
+_ARRIVAL = itertools.count(1_700_000_000, 10)
+
+
+def arrive(folder):
+    """Give a freshly written batch folder the next modification time, so a file stream picks it up in order."""
+    t = next(_ARRIVAL)
+    for root, _, files in os.walk(folder):
+        for f in files:
+            os.utime(os.path.join(root, f), (t, t))
 
 
 def write_batch(spark, folder, name, n, start=0, topic="stream1", t0="2025-01-01 00:00:00"):
     base = dt.datetime.fromisoformat(t0).replace(tzinfo=UTC)
     data = [(None, bytearray(b"x"), topic, 0, start + i, base + dt.timedelta(seconds=i), 0) for i in range(n)]
     spark.createDataFrame(data, RECORD_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
-    time.sleep(0.02)
+    arrive(f"{folder}/{name}")
 
 
 def test_cumulative_and_batch_rates_over_five_batches_with_restart(spark, tmp_dir):
@@ -75,8 +84,9 @@ def test_price_updates_merge_and_tombstones(spark, tmp_dir):
         return (bytearray(k.encode()), v, "price-updates", part, off, base, 0)
 
     spark.createDataFrame([upd("a", 0, 100), upd("b", 1, 200), upd("a", 2, 150)], RECORD_SCHEMA).write.parquet(f"{src}/b0")
-    time.sleep(0.02)
+    arrive(f"{src}/b0")
     spark.createDataFrame([upd("b", 3, None), upd("a", 2, 150), upd("c", 4, 5)], RECORD_SCHEMA).write.parquet(f"{src}/b1")
+    arrive(f"{src}/b1")
     stream = stream_archive(spark, src, files_per_trigger=1, recursive=True)
     run_until_done(start_foreach_batch(stream, U.merge_batches(f"{out}/t"), f"{out}/cp", "append", UNTIL_DONE))
     got = sorted((r.transaction_id, r.price, str(r.transfer_date)) for r in U.current(spark, f"{out}/t").collect())
