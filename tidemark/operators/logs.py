@@ -20,6 +20,7 @@ from tidemark.functions import jsonfields as J
 from tidemark.functions.logtime import parse_access_time, utc_date, utc_hour
 from tidemark.operators.fence import computed_once
 from tidemark.operators.ranking import top_k_per_group
+from tidemark.session import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 # Time chunk of one host scanned by one task in sessions and transitions.
@@ -246,12 +247,15 @@ def page_transitions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 
     Successors inside a chunk come from ``lead``; across chunks the last record
     of a chunk pairs with the first record of the host's next non-empty chunk,
-    found over per-chunk summaries.
+    found over per-chunk summaries.  The few columns both branches read are
+    materialized once, so the log lines are parsed once.
     """
     gap = F.lit(gap_seconds * 1_000_000)
     order = [F.col("ts"), F.col("log_id")]
     w = Window.partitionBy("host", "_chunk").orderBy(*order)
-    rows = _chunked(ingested).select("host", "_chunk", "ts", "log_id", "path", F.unix_micros("ts").alias("_us"))
+    rows = materialize(
+        _chunked(ingested).select("host", "_chunk", "ts", "log_id", "path", F.unix_micros("ts").alias("_us"))
+    )
     inner = (
         rows.withColumn("_nus", F.lead("_us").over(w))
         .withColumn("_npath", F.lead("path").over(w))

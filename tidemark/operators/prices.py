@@ -7,7 +7,7 @@ Reports over *current* sales start from :func:`merge_current`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.logtime import utc_date, utc_month_start
@@ -82,20 +82,20 @@ def approx_quantiles_by_county(current: DataFrame, accuracy: int = 10000) -> Dat
 
 
 def yoy_change(current: DataFrame) -> DataFrame:
-    """Average price per (district, year) and percent change from the previous calendar year."""
+    """Average price per (district, year) and percent change from the previous calendar year.
+
+    The previous year comes from ``lag`` over the district's yearly rows (a
+    handful per district), used only when it is exactly the year before.
+    """
     yearly = (
         current.where(F.col("price").isNotNull())
         .groupBy("district", F.year(utc_date("date_of_transfer")).alias("year"))
         .agg(F.avg("price").alias("avg_price"))
     )
-    prev = yearly.select(
-        "district", (F.col("year") + 1).alias("year"), F.col("avg_price").alias("_prev")
-    )
-    return yearly.join(prev, ["district", "year"], "left").select(
-        "district",
-        "year",
-        "avg_price",
-        (F.lit(100.0) * (F.col("avg_price") / F.col("_prev") - 1)).alias("pct_change"),
+    w = Window.partitionBy("district").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("avg_price").over(w))
+    return yearly.select(
+        "district", "year", "avg_price", (F.lit(100.0) * (F.col("avg_price") / prev - 1)).alias("pct_change")
     )
 
 
@@ -141,7 +141,8 @@ def rolling_3m(current: DataFrame) -> DataFrame:
     """Trailing three-calendar-month average price for each (district, month) with sales.
 
     Each month's sum and count are spread to itself and the next two months,
-    then summed: a fixed fan-out of three, no per-district window over rows.
+    then summed; a month is reported when it had sales of its own.  A fixed
+    fan-out of three, with no per-district window over rows and no join.
     """
     monthly = (
         current.where(F.col("price").isNotNull())
@@ -150,12 +151,16 @@ def rolling_3m(current: DataFrame) -> DataFrame:
     )
     spread = monthly.select(
         "district",
-        F.explode(F.array(*[F.add_months("month", i) for i in range(3)])).alias("month"),
+        F.inline(
+            F.array(*[F.struct(F.add_months("month", i).alias("month"), F.lit(i == 0).alias("_own")) for i in range(3)])
+        ),
         "_s",
         "_n",
     )
-    rolled = spread.groupBy("district", "month").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("sales_3m"))
-    return rolled.join(monthly.select("district", "month"), ["district", "month"]).select(
+    rolled = spread.groupBy("district", "month").agg(
+        F.sum("_s").alias("_s"), F.sum("_n").alias("sales_3m"), F.max("_own").alias("_own")
+    )
+    return rolled.where(F.col("_own")).select(
         "district",
         "month",
         F.col("sales_3m").cast("bigint").alias("sales_3m"),

@@ -6,7 +6,9 @@
    bucket.  Each file is paired with the smallest path of every bucket it is
    in (a star, not all pairs), so a large cluster of copies yields one pair
    per member rather than a quadratic number.
-3. Candidate pairs keep those whose signatures agree on at least
+3. Signatures are materialized once, as bucketing and both sides of the
+   candidate check read them.  Candidate pairs keep those whose signatures
+   agree on at least
    ``threshold`` of their positions (an unbiased Jaccard estimate).
 """
 
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.words import words
+from tidemark.session import materialize
 
 
 def signatures(lines: DataFrame, bands: int = 16, rows: int = 4) -> DataFrame:
@@ -35,7 +38,7 @@ def near_duplicate_pairs(lines: DataFrame, threshold: float = 0.8, bands: int =
     ``path_a`` is the smallest path of a shared bucket, ``path_b`` the other
     file; ``similarity`` is the estimated Jaccard similarity of their token sets.
     """
-    sig = signatures(lines, bands, rows)
+    sig = materialize(signatures(lines, bands, rows))
     band_keys = F.array(
         *[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)]
     )

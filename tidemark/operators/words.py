@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.jsonfields import is_blank
 from tidemark.functions.text import kept_tokens
 from tidemark.operators.ranking import top_k_per_group
+from tidemark.session import materialize
 
 
 def token_rows(lines: DataFrame, id_col: str = "line_id", text_col: str = "value") -> DataFrame:
@@ -60,11 +61,12 @@ def tf_idf(lines: DataFrame) -> DataFrame:
     """``path, word, tf, tfidf`` with tf = share of the file's kept tokens and
     idf = ln(N / files), N counting every file, also those without kept tokens.
 
-    N is a scalar subquery of the same plan; the per-file totals and per-word
+    The per-file counts feed three branches, so they are computed once and
+    materialized.  N is a scalar subquery; the per-file totals and per-word
     file counts are joined back on their keys (AQE splits a skewed word such
     as a stop word).
     """
-    per_file = word_counts_per_file(lines)
+    per_file = materialize(word_counts_per_file(lines))
     n_files = lines.agg(F.count_distinct("path").cast("double")).scalar()
     totals = per_file.groupBy("path").agg(F.sum("count").alias("_total"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))

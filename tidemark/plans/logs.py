@@ -58,9 +58,12 @@ def export_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable lines with their reason, written to a quarantine folder; valid records written onward."""
     out = scratch_path(spark, "log_quarantine")
-    classified = L.classify(_lines(spark, tables_dir))
-    L.quarantined(classified).write.parquet(f"{out}/quarantine")
-    L.typed(classified).write.partitionBy("day").parquet(f"{out}/records")
+    classified = L.classify(_lines(spark, tables_dir)).persist()
+    try:
+        L.quarantined(classified).write.parquet(f"{out}/quarantine")
+        L.typed(classified).write.partitionBy("day").parquet(f"{out}/records")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -70,15 +73,18 @@ def ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -
     Each task writes its own rows into their day folders (no shuffle), so a
     day holding a large share of the lines is written by many tasks.
     """
-    classified = L.classify(lines)
-    L.quarantined(classified).write.mode("overwrite").parquet(quarantine)
-    (
-        L.typed(classified)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table)
-    )
+    classified = L.classify(lines).persist()
+    try:
+        L.quarantined(classified).write.mode("overwrite").parquet(quarantine)
+        (
+            L.typed(classified)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(table)
+        )
+    finally:
+        classified.unpersist()
     return spark.read.parquet(table)
 
 

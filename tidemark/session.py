@@ -38,6 +38,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tidemark/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For an intermediate used by several branches of one plan: without it each
+    branch would recompute it (adaptive execution does not always reuse the
+    shuffle).  The reliable checkpoint also cuts lineage, so a lost executor
+    does not rerun the upstream work.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
