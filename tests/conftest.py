@@ -31,8 +31,3 @@ def tmp_dir():
 @pytest.fixture(scope="session")
 def tables_root():
     return os.environ["TEST_DATA_DIR"]
-
-
-def rows(df, *cols):
-    cols = cols or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)

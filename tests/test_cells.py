@@ -3,7 +3,7 @@ import json
 from tidemark.operators import cells as C
 from tidemark.sources.cells import ENTRIES_CATALOG, POSTCODES_CATALOG, Catalog, project
 
-from conftest import rows
+from frames import rows
 
 CELLS = "rowkey string, cf string, qualifier string, ts long, value string"
 ENTRIES = [

@@ -5,7 +5,7 @@ from tidemark.operators import graph as G
 from tidemark.operators import logs as L
 from tidemark.plans.logs import REQUESTS_PER_METHOD_SQL, query_view, referrer_edges
 
-from conftest import rows
+from frames import rows
 
 UTC = dt.timezone.utc
 

@@ -6,7 +6,7 @@ from tidemark.functions.postcodes import well_formed_postcode
 from tidemark.operators import prices as P
 from tidemark.plans.jobs import street_average_price_job
 
-from conftest import rows
+from frames import rows
 
 UTC = dt.timezone.utc
 SALE = (

@@ -6,7 +6,7 @@ from tidemark.functions.text import kept_tokens, utf16_length
 from tidemark.operators import words as W
 from tidemark.sources.files import read_lines
 
-from conftest import rows
+from frames import rows
 
 # Made up for the test: case, doubled spaces, lone letters, a tab inside a token,
 # an emoji outside the basic plane, a composed é, CRLF and a lone CR.

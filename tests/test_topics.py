@@ -3,7 +3,7 @@ import json
 
 from tidemark.operators import topics as TP
 
-from conftest import rows
+from frames import rows
 
 UTC = dt.timezone.utc
 SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
