@@ -1,6 +1,6 @@
 """Command-line launcher for the end-to-end jobs.
 
-    spark-submit -m tidemark word-frequency <input-folder> <output-folder>
+    spark-submit --py-files tidemark.zip tidemark/__main__.py word-frequency <input-folder> <output-folder>
     python -m tidemark log-daily-report <input-folder> <output-folder>
     python -m tidemark street-average-price --jdbc-url URL --table T --user U --password P <output-folder>
     python -m tidemark cumulative-rate --servers HOST:9092 --checkpoint DIR

@@ -12,10 +12,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are designed for on a large cluster: adaptive execution
+# sizes shuffle partitions from measured data (start high, coalesce to about
+# 256 MB), splits skewed join partitions, and broadcasts only measured-small
+# sides; large stream state lives in RocksDB rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
 }
 
