@@ -87,7 +87,10 @@ def test_price_updates_merge_and_tombstones(spark, tmp_dir):
     arrive(f"{src}/b0")
     spark.createDataFrame([upd("b", 3, None), upd("a", 2, 150), upd("c", 4, 5)], RECORD_SCHEMA).write.parquet(f"{src}/b1")
     arrive(f"{src}/b1")
+    spark.createDataFrame([upd("b", 1, 200), upd("d", 5, 9)], RECORD_SCHEMA).write.parquet(f"{src}/b2")
+    arrive(f"{src}/b2")
     stream = stream_archive(spark, src, files_per_trigger=1, recursive=True)
-    run_until_done(start_foreach_batch(stream, U.merge_batches(f"{out}/t"), f"{out}/cp", "append", UNTIL_DONE))
+    run_until_done(start_foreach_batch(stream, U.merge_batches(f"{out}/t", fold_every=2), f"{out}/cp", "append", UNTIL_DONE))
+    assert os.path.isdir(f"{out}/t/base/upto=1")
     got = sorted((r.transaction_id, r.price, str(r.transfer_date)) for r in U.current(spark, f"{out}/t").collect())
-    assert got == [("a", 150, "2023-03-31"), ("c", 5, "2023-03-31")]
+    assert got == [("a", 150, "2023-03-31"), ("c", 5, "2023-03-31"), ("d", 9, "2023-03-31")]

@@ -86,7 +86,7 @@ def topic_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_updates_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "price_updates_apply")
     updates = _stream(spark, tables_dir).where(F.col("topic") == "price-updates")
-    q = start_foreach_batch(updates, U.merge_batches(f"{out}/sales"), f"{out}/checkpoint", "append", UNTIL_DONE)
+    q = start_foreach_batch(updates, U.merge_batches(f"{out}/sales", fold_every=50), f"{out}/checkpoint", "append", UNTIL_DONE)
     run_until_done(q)
     U.compact(spark, f"{out}/sales", f"{out}/current")
     return spark.read.parquet(f"{out}/current")

@@ -3,9 +3,14 @@
 Each micro-batch is reduced to its winning record per key (largest
 ``(partition, offset)``) and written to ``<table>/changes/batch_id=<n>``
 (overwrite, so a replayed batch replaces itself).  The current table is the
-winner per key over all change batches with tombstones removed; as the winner
-is chosen by record position, not by arrival, archive repeats and replays
-change nothing.  :func:`compact` writes that table as a snapshot.
+winner per key over the newest base and the change batches after it, with
+tombstones removed; as the winner is chosen by record position, not by
+arrival, archive repeats and replays change nothing.
+
+:func:`fold` writes a new base ``<table>/base/upto=<n>`` holding the winners
+(tombstones included, so a deleted key stays deleted when an older record is
+replayed) over the previous base and batches up to ``n``.  Reads then skip
+the folded batches, so reading the table does not grow with its history.
 """
 
 from __future__ import annotations
@@ -31,21 +36,57 @@ def reduce_batch(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_batches(table: str):
-    """A ``foreachBatch`` function recording each batch's winners under ``table``."""
+def merge_batches(table: str, fold_every: int = 0):
+    """A ``foreachBatch`` function recording each batch's winners under ``table``.
+
+    With ``fold_every`` > 0, every that many batches the history is folded into
+    a new base (see :func:`fold`).
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         reduce_batch(batch).write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
+        if fold_every and (batch_id + 1) % fold_every == 0:
+            fold(batch.sparkSession, table, batch_id)
 
     return merge
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _latest_base(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    if not _exists(spark, f"{table}/base"):
+        return None, -1
+    bases = spark.read.parquet(f"{table}/base")
+    upto = bases.agg(F.max("upto")).first()[0]
+    return bases.where(F.col("upto") == upto).drop("upto"), upto
+
+
+def winners(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """Winning record per key (tombstones included) over the newest base and later batches."""
+    base, folded = _latest_base(spark, table)
+    changes = spark.read.parquet(f"{table}/changes").where(F.col("batch_id") > folded)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    rows = changes.drop("batch_id")
+    if base is not None:
+        rows = base.unionByName(rows)
+    return rows.groupBy("transaction_id").agg(
+        F.max_by(F.struct("partition", "offset", "value"), F.struct("partition", "offset")).alias("_w")
+    ).select("transaction_id", "_w.*")
+
+
+def fold(spark: SparkSession, table: str, upto: int) -> None:
+    """Write the winners over batches up to ``upto`` as base ``upto``; later reads start there."""
+    winners(spark, table, upto).write.mode("overwrite").parquet(f"{table}/base/upto={upto}")
+
+
 def current(spark: SparkSession, table: str) -> DataFrame:
     """Live keys with their sale fields parsed from the CSV value."""
-    changes = spark.read.parquet(f"{table}/changes")
-    win = changes.groupBy("transaction_id").agg(
-        F.max_by("value", F.struct("partition", "offset")).alias("value")
-    ).where(F.col("value").isNotNull())
+    win = winners(spark, table).where(F.col("value").isNotNull())
     sale = F.from_csv(F.col("value"), SALE_CSV_SCHEMA, {"mode": "PERMISSIVE"})
     return win.select("transaction_id", sale.alias("s")).select(
         "transaction_id",
