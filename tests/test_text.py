@@ -78,12 +78,16 @@ def test_read_lines_numbers_lines_across_splits(spark, tmp_dir):
         fh.write("\n".join(big) + "\n")
     with open(os.path.join(tmp_dir, "small.txt"), "w", newline="") as fh:
         fh.write("one\r\ntwo\rthree\n\n   \nlast")
+    for i in range(5):
+        with open(os.path.join(tmp_dir, f"tiny{i}.txt"), "w") as fh:
+            fh.write(f"a{i}\nb{i}\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
         got = read_lines(spark, tmp_dir)
         out = {(r.path, r.line_no): r.value for r in got.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert len(out) == 3000 + 6
+    assert len(out) == 3000 + 6 + 10
+    assert all(out[(f"tiny{i}.txt", 2)] == f"b{i}" for i in range(5))
     assert all(out[("sub/big.txt", i + 1)] == big[i] for i in range(3000))
     assert [out[("small.txt", i)] for i in range(1, 7)] == ["one", "two", "three", "", "   ", "last"]

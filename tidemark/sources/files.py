@@ -22,10 +22,12 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     """Every line of every text file under ``folder``: ``path`` (relative to the
     folder), ``line_no`` (1-based) and ``value``.
 
-    Lines end at LF, CRLF or a lone CR.  Large files are split across tasks; a
-    line's number is its position within its split plus the number of lines in
-    the file's earlier splits, found from a small per-split summary, so no file
-    is ever gathered into one task.
+    Lines end at LF, CRLF or a lone CR.  Large files are split across tasks.
+    A task reads a split's lines in order, so a line's number is its row id
+    minus the split's first row id, plus the lines in the file's earlier
+    splits.  Both come from a per-split summary (one row per split) that is
+    joined back; the lines themselves are neither shuffled nor sorted, and no
+    file is gathered into one task.
     """
     root = _root_path(spark, folder)
     raw = (
@@ -38,16 +40,15 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
             "value",
         )
     )
-    in_split = Window.partitionBy("_file", "_start").orderBy("_seq")
-    numbered = raw.withColumn("_k", F.row_number().over(in_split))
-    splits = numbered.groupBy("_file", "_start").agg(F.max("_k").alias("_n"))
+    splits = raw.groupBy("_file", "_start").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "_file", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        "_file", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    # File paths are URIs: percent-decode them, keeping a literal "+" as is.
     under_root = F.substr(F.regexp_replace("_file", _URI_PREFIX, ""), F.lit(len(root) + 2))
+    # File paths are URIs: percent-decode them, keeping a literal "+" as is.
     rel = F.try_url_decode(F.replace(under_root, F.lit("+"), F.lit("%2B")))
-    return numbered.join(offsets, ["_file", "_start"]).select(
-        rel.alias("path"), (F.col("_before") + F.col("_k")).cast("int").alias("line_no"), "value"
+    line_no = F.col("_before") + F.col("_seq") - F.col("_first") + 1
+    return raw.join(offsets, ["_file", "_start"]).select(
+        rel.alias("path"), line_no.cast("int").alias("line_no"), "value"
     )
