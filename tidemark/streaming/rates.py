@@ -41,10 +41,15 @@ def batch_rate_rows(batch: DataFrame, interval_seconds: int = 10) -> DataFrame:
 
 
 def publish_batch_rate(interval_seconds: int = 10, topic: str = "metrics", servers: str | None = None, archive: str | None = None, **kafka_options: str):
-    """A ``foreachBatch`` function publishing each batch's truncated rate to ``topic``."""
+    """A ``foreachBatch`` function publishing each batch's truncated rate to ``topic``.
+
+    With Kafka ``servers`` the row goes to the topic (``acks=all``; a retried
+    batch may publish again).  Otherwise it is written to
+    ``<archive>/batch_id=<n>``, replacing itself when a batch is retried.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch_rate_rows(batch, interval_seconds).withColumn("batch_id", F.lit(batch_id))
+        rows = batch_rate_rows(batch, interval_seconds)
         if servers:
             write_topic(rows, topic, servers=servers, **kafka_options)
         else:
