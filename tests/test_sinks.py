@@ -3,8 +3,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans.jobs import write_text_file
-from tidemark.sinks.files import write_csv, write_schema_tree
+from tidemark.sinks.files import write_csv, write_schema_file, write_schema_tree
 from tidemark.sinks.search import write_bulk_file
 
 
@@ -32,7 +31,7 @@ def test_nested_columns_become_json_and_schema_tree(spark, tmp_dir):
     assert open(glob.glob(f"{tmp_dir}/n/part-*")[0]).read().strip() == '1,"{\\"a\\":\\"x\\"}","[1,2]"'
     write_schema_tree(df, f"{tmp_dir}/schema")
     assert "|-- m: map" in open(glob.glob(f"{tmp_dir}/schema/part-*")[0]).read()
-    write_text_file(spark, f"{tmp_dir}/schema.txt", df.schema.treeString())
+    write_schema_file(df, f"{tmp_dir}/schema.txt")
     assert open(f"{tmp_dir}/schema.txt").read() == df.schema.treeString()
 
 

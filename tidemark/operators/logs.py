@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import jsonfields as J
 from tidemark.functions.logtime import parse_access_time, utc_date, utc_hour
@@ -104,24 +105,41 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("log_id", "source", "line_no", "reason", "line")
 
 
-INGEST_COLUMNS = ("log_id", "ts", "day", "host", "method", "path", "status", "bytes", "referer", "agent", "user")
-
-
-def typed(classified: DataFrame) -> DataFrame:
-    """Valid records as a typed table (see :data:`INGEST_COLUMNS`)."""
+# Declared schema of the access-log fields kept by ingest.  ``status`` is read
+# from a number or a digit string; ``bytes`` only from an integer number (so
+# "-" gives null); text fields as written.
+ACCESS_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("host", T.StringType()),
+        T.StructField("method", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("referer", T.StringType()),
+        T.StructField("agent", T.StringType()),
+        T.StructField("user", T.StringType()),
+    ]
+)
+INGEST_COLUMNS = ("log_id", "ts", "day", *ACCESS_LOG_SCHEMA.fieldNames())
+
+
+def declared_field(v: Column, field: T.StructField) -> Column:
+    """One field of the parsed record in its declared type."""
+    if isinstance(field.dataType, T.StringType):
+        return J.field_text(v, field.name)
+    if isinstance(field.dataType, T.LongType):
+        return J.field_integer_number(v, field.name)
+    return F.try_variant_get(v, f"$.{field.name}", field.dataType.simpleString())
+
+
+def typed(classified: DataFrame, schema: T.StructType = ACCESS_LOG_SCHEMA) -> DataFrame:
+    """Valid records as a typed table: ``log_id, ts, day`` and the fields of ``schema``."""
     v = F.col("_v")
     return classified.where(F.col("reason").isNull()).select(
         "log_id",
         "ts",
         utc_date("ts").alias("day"),
-        J.field_text(v, "host").alias("host"),
-        J.field_text(v, "method").alias("method"),
-        J.field_text(v, "path").alias("path"),
-        J.field_int(v, "status").alias("status"),
-        J.field_integer_number(v, "bytes").alias("bytes"),
-        J.field_text(v, "referer").alias("referer"),
-        J.field_text(v, "agent").alias("agent"),
-        J.field_text(v, "user").alias("user"),
+        *[declared_field(v, f).alias(f.name) for f in schema.fields],
     )
 
 

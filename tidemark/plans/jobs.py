@@ -20,7 +20,7 @@ from tidemark.functions import jsonfields as J
 from tidemark.operators import logs as L
 from tidemark.operators import prices as P
 from tidemark.operators.words import word_counts
-from tidemark.sinks.files import write_csv
+from tidemark.sinks.files import write_csv, write_schema_file
 from tidemark.sources.jdbc import prefix_scan
 from tidemark.streaming import rates as R
 from tidemark.streaming.runner import EVERY_10_SECONDS, start_console, start_foreach_batch
@@ -29,18 +29,6 @@ from tidemark.streaming.runner import EVERY_10_SECONDS, start_console, start_for
 LOG_TEXT_FIELDS = ("time", "host", "ident", "user", "method", "path", "protocol", "status", "bytes", "referer", "agent", "trace_id")
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file through Hadoop's file system API (same file system as the data)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def word_frequency_job(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     counts = word_counts(spark.read.text(input_folder))
     write_csv(counts, f"{output_folder}/df", header=False, mode="overwrite", num_files=1, order_by=[F.desc("count"), F.asc("word")])
@@ -70,7 +58,7 @@ def log_daily_report_job(spark: SparkSession, input_folder: str, output_folder:
     stamped = L.with_timestamp(log_lines_from_folder(spark, input_folder))
     export = log_export(stamped)
     write_csv(export, f"{output_folder}/df2", header=False, mode="overwrite", num_files=1)
-    write_text_file(spark, f"{output_folder}/schema.txt", export.schema.treeString())
+    write_schema_file(export, f"{output_folder}/schema.txt")
     report = L.daily_counts(stamped)
     write_csv(report, f"{output_folder}/df3", header=False, mode="overwrite", num_files=1)
     return report

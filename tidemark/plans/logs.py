@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import graph as G
 from tidemark.operators import logs as L
 from tidemark.session import read_table, scratch_path
-from tidemark.sinks.files import write_csv, write_schema_tree
+from tidemark.sinks.files import write_csv, write_schema_file
 from tidemark.plans.jobs import log_export
 
 # The caller's statement answered over the view ``logs``: requests per method.
@@ -47,11 +47,11 @@ def log_sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed records as headerless CSV plus their schema tree; returns the exported rows."""
+    """Parsed records as headerless CSV with ``schema.txt`` beside it; returns the exported rows."""
     out = scratch_path(spark, "export_with_schema")
     export = log_export(L.with_timestamp(_lines(spark, tables_dir)))
     write_csv(export, f"{out}/records", header=False, num_files=None)
-    write_schema_tree(export, f"{out}/schema")
+    write_schema_file(export, f"{out}/schema.txt")
     return spark.read.schema(export.schema).csv(f"{out}/records")
 
 

@@ -52,6 +52,23 @@ def write_csv(
     out.write.mode(mode).options(header=str(header).lower(), **options).csv(path)
 
 
+def write_text_file(spark, path: str, text: str) -> None:
+    """Write one small text file through Hadoop's file system API (same file system as the data)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def write_schema_file(df: DataFrame, path: str) -> None:
+    """Write ``df.schema.treeString()`` to the single file ``path``."""
+    write_text_file(df.sparkSession, path, df.schema.treeString())
+
+
 def write_schema_tree(df: DataFrame, path: str) -> None:
     """Write ``df.schema.treeString()`` as one text file in folder ``path``.
 
