@@ -173,3 +173,14 @@ def test_referrer_edges_strip_query_and_self_edges(spark):
     ]
     df = spark.createDataFrame(data, "referer string, path string")
     assert rows(referrer_edges(df)) == [("/a", "/b")]
+
+
+def test_ingest_rerun_replaces_days_without_duplicates(spark, tmp_dir):
+    from tidemark.plans.logs import ingest
+
+    texts = obj_lines(["17/May/2015:08:05:32 +0000", "18/May/2015:08:05:32 +0000"]) + ["bad"]
+    df = lines(spark, texts)
+    first = ingest(spark, df, f"{tmp_dir}/t", f"{tmp_dir}/q").count()
+    again = ingest(spark, df, f"{tmp_dir}/t", f"{tmp_dir}/q")
+    assert first == again.count() == 2
+    assert spark.read.parquet(f"{tmp_dir}/q").count() == 1

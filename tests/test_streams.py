@@ -94,3 +94,24 @@ def test_price_updates_merge_and_tombstones(spark, tmp_dir):
     assert os.path.isdir(f"{out}/t/base/upto=1")
     got = sorted((r.transaction_id, r.price, str(r.transfer_date)) for r in U.current(spark, f"{out}/t").collect())
     assert got == [("a", 150, "2023-03-31"), ("c", 5, "2023-03-31"), ("d", 9, "2023-03-31")]
+
+
+def test_key_state_restart_continues_from_checkpoint(spark, tmp_dir):
+    src, out = f"{tmp_dir}/in", f"{tmp_dir}/out"
+    base = dt.datetime(2025, 1, 1, tzinfo=UTC)
+
+    def batch(name, rows):
+        data = [(bytearray(k), None, "weblogs", 0, o, base + dt.timedelta(minutes=o), 0) for k, o in rows]
+        spark.createDataFrame(data, RECORD_SCHEMA).write.parquet(f"{src}/{name}")
+        arrive(f"{src}/{name}")
+
+    def run():
+        q = start_batch_log(ST.key_state(stream_archive(spark, src, recursive=True)), f"{out}/s", f"{out}/cp", "update", UNTIL_DONE)
+        run_until_done(q)
+        schema = "key string, records long, first_seen timestamp, last_seen timestamp"
+        return {r.key: (r.records, r.last_seen.minute) for r in latest_per_key(spark, f"{out}/s", ["key"], schema).collect()}
+
+    batch("b0", [(b"h", 0), (b"h", 1)])
+    assert run() == {"h": (2, 1)}
+    batch("b1", [(b"h", 1), (b"h", 5), (b"g", 6)])
+    assert run() == {"h": (3, 5), "g": (1, 6)}

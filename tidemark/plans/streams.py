@@ -36,9 +36,11 @@ def _run_log(df: DataFrame, out: str, mode: str, name: str | None = None) -> Non
 
 
 def stream_cumulative_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running stream1 rate over the available input (the long-running form,
+    on a 10-second trigger into a named console sink, is ``jobs.cumulative_rate_job``)."""
     out = scratch_path(spark, "stream_cumulative_rate")
     rps = R.cumulative_rate(_stream(spark, tables_dir).where(F.col("topic") == "stream1"))
-    _run_log(rps, out, "complete")
+    _run_log(rps, out, "complete", name=f"stream1_rps_{out[-8:]}")
     return latest_batch(spark, f"{out}/result", "rps double")
 
 
