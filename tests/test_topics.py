@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import topics as TP
 
 from frames import rows
@@ -64,6 +66,8 @@ def test_metric_documents_fold_latest_value_per_key(spark):
     assert got == {"00": '{"a":"2","b":"x"}', "10": json.dumps({"a": "9", 'q"\\': "\n"}, separators=(",", ":"))}
     lines = TP.bulk_index_lines(docs).collect()
     assert {r.action for r in lines} == {'{"index":{"_index":"metrics"}}'}
+    keyed = TP.bulk_index_lines(docs.withColumn("id", F.lit("x")), id_col="id").collect()
+    assert {r.action for r in keyed} == {'{"index":{"_index":"metrics","_id":"x"}}'}
 
 
 def test_log_events_require_utf8_object_and_time(spark):

@@ -147,9 +147,17 @@ def metric_documents(records: DataFrame, topic: str = "metrics", slice_seconds:
     )
 
 
-def bulk_index_lines(documents: DataFrame, index: str = "metrics") -> DataFrame:
-    """Documents with their bulk-index action line (no id: the index assigns one)."""
-    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index")).alias("index")))
+def bulk_index_lines(documents: DataFrame, index: str = "metrics", id_col: str | None = None) -> DataFrame:
+    """Documents with their bulk-index action line.
+
+    Without ``id_col`` the index assigns ids, so a retried send can index a
+    document twice; with it (e.g. the batch start as text) a retry overwrites
+    the same document.
+    """
+    target = [F.lit(index).alias("_index")]
+    if id_col:
+        target.append(F.col(id_col).cast("string").alias("_id"))
+    action = F.to_json(F.struct(F.struct(*target).alias("index")))
     return documents.select("batch_start", action.alias("action"), "doc")
 
 
