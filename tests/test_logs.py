@@ -66,16 +66,18 @@ def test_scan_keeps_non_objects_as_corrupt(spark):
 def test_quarantine_and_typed_ingest(spark):
     good = '{"time":"17/May/2015:08:05:32 +0000","host":"h1","status":"503","bytes":"-","user":"u"}'
     num = '{"time":"17/May/2015:09:05:32 +0000","host":"h1","status":200,"bytes":120}'
-    texts = [good, num, '{"time":"junk"}', '{"host":"x"}', "not json", "  "]
+    odd = '{"time":"17/May/2015:10:05:32 +0000","host":"h2","status":"-5","bytes":1.5}'
+    texts = [good, num, '{"time":"junk"}', '{"host":"x"}', "not json", "  ", odd]
     df = lines(spark, texts)
     q = rows(L.log_quarantine(df), "log_id", "reason")
     assert q == [(3, "bad_time"), (4, "bad_time"), (5, "not_json")]
     ing = {r.log_id: r for r in L.log_ingest(df).collect()}
-    assert set(ing) == {1, 2}
+    assert set(ing) == {1, 2, 7}
     assert (ing[1].status, ing[1].bytes, ing[1].user, ing[1].day) == (503, None, "u", dt.date(2015, 5, 17))
     assert (ing[2].status, ing[2].bytes, ing[2].user) == (200, 120, None)
+    assert (ing[7].status, ing[7].bytes) == (None, None)
     rate = rows(L.error_rate_daily(L.log_ingest(df)))
-    assert rate == [(dt.date(2015, 5, 17), 2, 1, 0.5)]
+    assert rate == [(dt.date(2015, 5, 17), 3, 1, 1 / 3)]
 
 
 def test_arrival_lag_by_server_and_day(spark):

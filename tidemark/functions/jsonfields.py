@@ -44,8 +44,10 @@ def field_string(v: Column, name: str) -> Column:
 
 
 def field_int(v: Column, name: str) -> Column:
-    """A field as an integer whether written as a number or as a digit string."""
-    return F.try_variant_get(v, f"$.{name}", "int")
+    """A field as an integer when written as an integer number or as a string of digits, else null."""
+    kind = _field_type(v, name)
+    digits = kind.eqNullSafe(F.lit("STRING")) & field_text(v, name).rlike(r"^[0-9]+\z")
+    return F.when(kind.isin(*_INTEGER_TYPES) | digits, F.try_variant_get(v, f"$.{name}", "int"))
 
 
 def field_integer_number(v: Column, name: str) -> Column:

@@ -129,6 +129,8 @@ def declared_field(v: Column, field: T.StructField) -> Column:
         return J.field_text(v, field.name)
     if isinstance(field.dataType, T.LongType):
         return J.field_integer_number(v, field.name)
+    if isinstance(field.dataType, T.IntegerType):
+        return J.field_int(v, field.name)
     return F.try_variant_get(v, f"$.{field.name}", field.dataType.simpleString())
 
 
