@@ -58,33 +58,30 @@ def export_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable lines with their reason, written to a quarantine folder; valid records written onward."""
     out = scratch_path(spark, "log_quarantine")
-    classified = L.classify(_lines(spark, tables_dir)).persist()
-    try:
-        L.quarantined(classified).write.parquet(f"{out}/quarantine")
-        L.typed(classified).write.partitionBy("day").parquet(f"{out}/records")
-    finally:
-        classified.unpersist()
+    classified = L.classify(_lines(spark, tables_dir))
+    L.quarantined(classified).write.parquet(f"{out}/quarantine")
+    L.typed(classified).hint("rebalance", "day").write.partitionBy("day").parquet(f"{out}/records")
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Typed records partitioned by day; rerunning replaces the days written (dynamic overwrite).
 
-    Each task writes its own rows into their day folders (no shuffle), so a
-    day holding a large share of the lines is written by many tasks.
+    Rows are rebalanced on ``day`` before writing: adaptive execution then
+    splits a day holding a large share of the lines over several writer tasks
+    and merges small days, so each day gets few, well-sized files.  The two
+    outputs each re-read and re-parse the lines rather than caching them all.
     """
-    classified = L.classify(lines).persist()
-    try:
-        L.quarantined(classified).write.mode("overwrite").parquet(quarantine)
-        (
-            L.typed(classified)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(table)
-        )
-    finally:
-        classified.unpersist()
+    classified = L.classify(lines)
+    L.quarantined(classified).write.mode("overwrite").parquet(quarantine)
+    (
+        L.typed(classified)
+        .hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(table)
+    )
     return spark.read.parquet(table)
 
 
