@@ -57,10 +57,13 @@ def preview(joined: DataFrame, n: int = 10) -> DataFrame:
 
 
 def entries_without_postcode(entries: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """Entries whose postcode is null or equals no postcode of the postcodes table."""
-    known = postcodes.where(F.col("postcode").isNotNull()).select("postcode").distinct()
-    matched = entries.join(known, "postcode", "left_anti")
-    return matched.select("pk", "postcode", "price")
+    """Entries whose postcode is null or equals no postcode of the postcodes table.
+
+    A left anti join: repeated postcodes on the right never multiply rows, so
+    no de-duplication (and no extra shuffle) is needed.
+    """
+    known = postcodes.where(F.col("postcode").isNotNull()).select("postcode")
+    return entries.join(known, "postcode", "left_anti").select("pk", "postcode", "price")
 
 
 def postcode_price_summary(joined: DataFrame) -> DataFrame:
