@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from tidemark.operators import graph as G
 from tidemark.operators import logs as L
 from tidemark.plans.logs import REQUESTS_PER_METHOD_SQL, query_view, referrer_edges
@@ -146,11 +148,13 @@ def test_dedup_lines_keeps_smallest_id(spark):
     assert rows(L.dedup_lines(df)) == [(1, "a", 2), (2, "b", 1), (5, "a ", 1)]
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_pagerank_matches_power_iteration(spark, bucketed):
     import numpy as np
 
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("d", "c")]
-    got = dict(rows(G.pagerank(spark.createDataFrame(edges, "src string, dst string"), iterations=30)))
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = dict(rows(G.pagerank(df, iterations=30, bucket_edges=bucketed)))
     nodes = sorted({x for e in edges for x in e})
     idx = {n: i for i, n in enumerate(nodes)}
     out = {n: sum(1 for a, _ in edges if a == n) for n in nodes}
