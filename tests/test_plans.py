@@ -72,3 +72,13 @@ def test_log_parse_runs_once_per_line(spark, small):
 
     p = plan(L.log_ingest(read_table(spark, small, "log_lines")))
     assert p.count("parseJson") == 1
+
+
+def test_single_split_tables_are_spread_over_cores(spark, small):
+    from tidemark.session import read_table
+
+    spread = read_table(spark, small, "log_lines")
+    plain = read_table(spark, small, "log_lines", spread=False)
+    assert plain.rdd.getNumPartitions() == 1
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread.count() == plain.count()
