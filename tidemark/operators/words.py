@@ -126,13 +126,13 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """``word, est_count`` for every token making up at least ``share`` of all kept tokens.
 
     Counts are exact (a map-side combined word count), so the report has no
-    false positives or misses.  The total is a scalar subquery summing
-    token-array sizes; ``count >= share * total`` is tested exactly in decimals.
+    false positives or misses.  The counts are materialized once; the total is
+    a scalar subquery summing them, so the corpus is tokenized once, and
+    ``count >= share * total`` is tested exactly in decimals.
     """
-    total = lines.agg(F.sum(F.size(kept_tokens(F.col("value")))).cast("decimal(38,0)")).scalar()
+    counts = materialize(word_counts(lines))
+    total = counts.agg(F.sum("count").cast("decimal(38,0)")).scalar()
     share_dec = F.lit(str(share)).cast("decimal(20,10)")
-    return (
-        word_counts(lines)
-        .where(F.col("count").cast("decimal(38,0)") >= share_dec * total)
-        .select("word", F.col("count").cast("double").alias("est_count"))
+    return counts.where(F.col("count").cast("decimal(38,0)") >= share_dec * total).select(
+        "word", F.col("count").cast("double").alias("est_count")
     )
