@@ -190,3 +190,20 @@ def test_ingest_rerun_replaces_days_without_duplicates(spark, tmp_dir):
     again = ingest(spark, df, f"{tmp_dir}/t", f"{tmp_dir}/q")
     assert first == again.count() == 2
     assert spark.read.parquet(f"{tmp_dir}/q").count() == 1
+
+
+def test_traffic_anomalies_count_silent_hours_in_the_baseline(spark):
+    import statistics
+
+    base = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    counts = [2 if h % 2 == 0 else 0 for h in range(47)] + [40]
+    data, i = [], 0
+    for h, n in enumerate(counts):
+        for k in range(n):
+            i += 1
+            data.append((i, base + dt.timedelta(hours=h, minutes=k), "h", "/"))
+    df = spark.createDataFrame(data, "log_id long, ts timestamp, host string, path string")
+    got = L.traffic_anomalies(df).collect()
+    assert [(r.hour.hour + 24 * (r.hour.day - 1), r.requests) for r in got] == [(47, 40)]
+    assert abs(got[0].mean_requests - statistics.mean(counts)) < 1e-9
+    assert abs(got[0].std_requests - statistics.stdev(counts)) < 1e-9
