@@ -307,34 +307,40 @@ def hourly_host_traffic(ingested: DataFrame) -> DataFrame:
     )
 
 
-def traffic_anomalies(ingested: DataFrame, z_threshold: float = 3.0, min_hours: int = 24) -> DataFrame:
+def traffic_anomalies(
+    ingested: DataFrame, z_threshold: float = 3.0, min_hours: int = 24, min_requests: int = 5
+) -> DataFrame:
     """Hours whose request count departs from the host's normal hourly traffic.
 
     A host's baseline covers every hour from its first to its last active hour,
     silent hours counting as zero.  Mean and standard deviation come from the
     sums of counts and of squared counts over active hours (zeros add
     nothing), so no host-by-hour grid is built.  An active hour is flagged when
-    its z-score against that baseline exceeds ``z_threshold``; hosts whose span
-    is shorter than ``min_hours`` are not scored.  Output: ``host, hour,
-    requests, mean_requests, std_requests, z_score``.
+    its z-score against that baseline exceeds ``z_threshold`` and it holds at
+    least ``min_requests`` requests (for sparse hosts a z-score alone flags
+    every second request).  Only hosts active in at least ``min_hours``
+    distinct hours are scored: a host seen in a handful of hours has no normal
+    traffic to depart from.  Output:
+    ``host, hour, requests, mean_requests, std_requests, z_score``.
     """
     hourly = hourly_host_traffic(ingested)
     span = (F.unix_seconds(F.max("hour")) - F.unix_seconds(F.min("hour"))) / F.lit(3600) + 1
     base = hourly.groupBy("host").agg(
         span.alias("_n"),
+        F.count(F.lit(1)).alias("_active"),
         F.sum("requests").cast("double").alias("_s"),
         F.sum(F.col("requests") * F.col("requests")).cast("double").alias("_ss"),
     )
     mean = F.col("_s") / F.col("_n")
     var = (F.col("_ss") - F.col("_n") * mean * mean) / (F.col("_n") - 1)
-    base = base.where(F.col("_n") >= min_hours).select(
+    base = base.where(F.col("_active") >= min_hours).select(
         "host", mean.alias("mean_requests"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_requests")
     )
     z = (F.col("requests") - F.col("mean_requests")) / F.col("std_requests")
     return (
         hourly.join(base.where(F.col("std_requests") > 0), "host")
         .withColumn("z_score", z)
-        .where(F.abs(F.col("z_score")) > z_threshold)
+        .where((F.abs(F.col("z_score")) > z_threshold) & (F.col("requests") >= min_requests))
         .select("host", "hour", "requests", "mean_requests", "std_requests", "z_score")
     )
 
