@@ -44,15 +44,14 @@ def pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def train(current: DataFrame) -> PipelineModel:
-    data = features(current)
-    return pipeline().fit(data.where(~F.col("held_out")))
+    """Fit the pipeline on the sales that are not held out."""
+    return pipeline().fit(features(current).where(~F.col("held_out")))
 
 
 def score_held_out(current: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """``transaction_id, price, predicted_price, abs_pct_error`` for every held-out sale."""
-    data = features(current)
-    model = model or pipeline().fit(data.where(~F.col("held_out")))
-    scored = model.transform(data.where(F.col("held_out")))
+    model = model or train(current)
+    scored = model.transform(features(current).where(F.col("held_out")))
     pred = F.exp("prediction")
     return scored.select(
         "transaction_id",
