@@ -8,8 +8,12 @@
    per member rather than a quadratic number.
 3. Signatures are materialized once, as bucketing and both sides of the
    candidate check read them.  Candidate pairs keep those whose signatures
-   agree on at least
-   ``threshold`` of their positions (an unbiased Jaccard estimate).
+   agree on at least ``threshold`` of their positions (an unbiased Jaccard
+   estimate).
+
+With 16 bands of 4 rows, two files of Jaccard similarity s share a bucket
+with probability 1 - (1 - s**4)**16: 0.9998 at s = 0.8 and 0.64 at s = 0.5,
+so near copies are almost never missed.
 """
 
 from __future__ import annotations
