@@ -59,3 +59,15 @@ def test_sales_to_cells_delete_and_recreate(spark):
         ("t", "atts", "postcode", "A2"), ("t", "atts", "street", "S1"), ("t", "values", "price", "100"),
         ("v", "atts", "postcode", "C2"),
     ]
+
+
+def test_catalog_rejects_non_string_cells_and_needs_a_row_key():
+    import pytest
+
+    bad_type = {"table": {"name": "t"}, "rowkey": "key", "columns": {"pk": {"cf": "rowkey", "col": "key", "type": "string"},
+                                                                     "n": {"cf": "a", "col": "n", "type": "int"}}}
+    no_key = {"table": {"name": "t"}, "rowkey": "key", "columns": {"n": {"cf": "a", "col": "n", "type": "string"}}}
+    with pytest.raises(ValueError):
+        Catalog.parse(json.dumps(bad_type))
+    with pytest.raises(ValueError):
+        Catalog.parse(json.dumps(no_key))

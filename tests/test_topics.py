@@ -78,3 +78,8 @@ def test_log_events_require_utf8_object_and_time(spark):
     ev = TP.log_events(spark.createDataFrame(data, SCHEMA))
     ok = [(r.topic, r.offset, r.status) for r in ev.collect() if r.event_time is not None]
     assert ok == [("stream1", 0, 200)]
+
+
+def test_topic_list_is_split_at_commas_and_trimmed():
+    assert TP.parse_topic_list(" weblogs, stream1 ") == ["weblogs", "stream1"]
+    assert TP.parse_topic_list("a,,b ,") == ["a", "b"]
