@@ -107,3 +107,25 @@ def test_street_average_job_writes_sorted_csv_with_header(spark, tmp_dir):
 
     with pytest.raises(Exception):
         street_average_price_job(df, out)
+
+
+def test_jdbc_reader_splits_on_id_and_pushes_the_prefix(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from tidemark.sources import jdbc
+
+    calls = []
+    # A stand-in for the database: records each JDBC read and serves local rows.
+    rows_ = spark.createDataFrame([(1, "CM2 0AA"), (5, "CM20 1AB"), (9, "cm2 0aa"), (12, None)], "id long, postcode string")
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, properties=None, **kw):
+        calls.append(dict(url=url, table=table, column=column, lower=lowerBound, upper=upperBound, parts=numPartitions))
+        if table.startswith("(SELECT MIN"):
+            return spark.createDataFrame([(1, 12)], "lo long, hi long")
+        return rows_
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    df = jdbc.prefix_scan(jdbc.read_partitioned(spark, "jdbc:test", "price_paid", {"user": "u"}, num_partitions=4), "postcode", "CM2")
+    assert sorted(r.id for r in df.collect()) == [1, 5]
+    assert calls[0]["table"] == '(SELECT MIN("id") AS lo, MAX("id") AS hi FROM price_paid) b'
+    assert calls[1] == dict(url="jdbc:test", table="price_paid", column="id", lower=1, upper=13, parts=4)
