@@ -83,3 +83,18 @@ def test_log_events_require_utf8_object_and_time(spark):
 def test_topic_list_is_split_at_commas_and_trimmed():
     assert TP.parse_topic_list(" weblogs, stream1 ") == ["weblogs", "stream1"]
     assert TP.parse_topic_list("a,,b ,") == ["a", "b"]
+
+
+def test_kafka_publish_requests_all_replica_acks(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from tidemark.sinks.topics import write_topic
+
+    seen = {}
+    # A stand-in for the broker connection: records what the writer is asked to do.
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, f: seen.setdefault("format", f) and self)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **o: seen.setdefault("options", o) and self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **k: seen.setdefault("saved", True))
+    write_topic(spark.createDataFrame([("k", "v")], "key string, value string"), "weblogs", servers="broker:9092")
+    assert seen["format"] == "kafka" and seen["saved"]
+    assert seen["options"]["kafka.acks"] == "all" and seen["options"]["kafka.bootstrap.servers"] == "broker:9092"
