@@ -3,10 +3,10 @@
 Greedy merging by rank has a left-to-right form.  The encoding of a prefix ends in
 exactly one token, and a sequence of tokens is the encoding of its bytes exactly when
 each neighbouring pair is the encoding of its own bytes.  So reading one byte only
-asks which token ends there.  A state holds the places where a longer token may still
-start, the bytes since the first of them, the tokens up to each, and the last token
-already written.  A token is written once all these places agree on it, which happens
-within the length of the longest token.
+asks which token ends there.  A state holds the places where a token may still have
+started, the token before each, and the bytes since the first of them.  When only
+the present place is left, all tokens up to it are certain and are written, which
+happens within the reach of the longest tokens.
 
 States and transitions are made on first use and shared by all texts of a worker.
 """
@@ -44,17 +44,18 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        # The rank of every token, and NO_TOKEN for other beginnings of tokens.
+        self.beginnings = {token[:n]: NO_TOKEN for token in ranks for n in range(1, len(token))} | ranks
         self.pairs: dict[tuple[int, int], bool] = {}
         self.made_of: dict[int, tuple[int, int] | None] = {}
         self.reset()
 
     def reset(self) -> None:
-        """Forget all states; the start state has read and written nothing."""
-        self.states: list[tuple[bytes, tuple, int]] = []
+        """Forget all states; in the start state nothing is read and no token is before."""
+        self.states: list[tuple[bytes, tuple]] = []
         self.number: dict[tuple, int] = {}
-        self.next: list[dict[int, tuple[int, bytes]]] = []
-        self.start = self.intern((b"", ((0, ()),), NO_TOKEN))
+        self.next: list[dict[int, tuple[int, int, bool]]] = []
+        self.start = self.intern((b"", ((0, NO_TOKEN),)))
 
     def intern(self, state: tuple) -> int:
         if state not in self.number:
@@ -109,37 +110,25 @@ class Transducer:
         self.pairs[pair] = fit
         return fit
 
-    def step(self, state: int, byte: int) -> tuple[int, bytes]:
-        """The state after one more byte, and the tokens that became certain (as 32-bit integers)."""
-        tail, starts, written = self.states[state]
+    def step(self, state: int, byte: int) -> tuple[int, int, bool]:
+        """The state after one more byte, the token that ends there, and whether all tokens so far are certain."""
+        tail, starts = self.states[state]
         tail += bytes((byte,))
-        n, ranks, prefixes = len(tail), self.ranks, self.prefixes
-        new, still_open = None, []
-        for start, tokens in starts:
-            piece = tail[start:]
-            if piece in prefixes:
-                still_open.append((start, tokens))
-                if new is None and piece in ranks:
-                    token = ranks[piece]
-                    before = tokens[-1] if tokens else written
-                    fit = self.pairs.get((before, token))
-                    if fit or fit is None and self.fits(before, token):
-                        new = (n, (*tokens, token))
-        still_open.append(new)
-        sure = 0
-        first = still_open[0][1]
-        for token in first:
-            if all(len(tokens) > sure and tokens[sure] == token for _, tokens in still_open):
-                sure += 1
-            else:
-                break
-        out = b""
-        if sure:
-            written, out = first[sure - 1], array("i", first[:sure]).tobytes()
-        skip = still_open[0][0]
-        if sure or skip:
-            tail, still_open = tail[skip:], [(start - skip, tokens[sure:]) for start, tokens in still_open]
-        self.next[state][byte] = found = (self.intern((tail, tuple(still_open), written)), out)
+        still_open, ending = [], NO_TOKEN
+        for start in starts:
+            token = self.beginnings.get(tail[start[0]:])
+            if token is not None:
+                still_open.append(start)
+                if ending == token == NO_TOKEN or ending != NO_TOKEN:
+                    continue
+                fit = self.pairs.get((start[1], token))
+                if fit or fit is None and self.fits(start[1], token):
+                    ending = token
+        skip = still_open[0][0] if still_open else len(tail)
+        still_open.append((len(tail), ending))
+        if skip:
+            tail, still_open = tail[skip:], [(start - skip, token) for start, token in still_open]
+        self.next[state][byte] = found = (self.intern((tail, tuple(still_open))), ending, not tail)
         return found
 
     def encode(self, piece: bytes) -> bytes:
@@ -148,13 +137,25 @@ class Transducer:
             return array("i", (self.ranks[piece],)).tobytes()
         if len(self.states) > STATE_LIMIT:
             self.reset()
-        out = b""
+        out, endings = array("i"), []
         state, edges = self.start, self.next
         for byte in piece:
-            state, sure = edges[state].get(byte) or self.step(state, byte)
-            if sure:
-                out += sure
-        return out + array("i", self.states[state][1][-1][1]).tobytes()
+            state, ending, certain = edges[state].get(byte) or self.step(state, byte)
+            endings.append(ending)
+            if certain:
+                out.extend(self.read_back(endings))
+                endings.clear()
+        out.extend(self.read_back(endings))
+        return out.tobytes()
+
+    def read_back(self, endings: list[int]) -> list[int]:
+        """The tokens that cover a run of bytes, from the token that ends at each byte."""
+        at, out = len(endings), []
+        while at:
+            token = endings[at - 1]
+            out.append(token)
+            at -= len(self.token[token])
+        return out[::-1]
 
 
 class Encoder(dict):
