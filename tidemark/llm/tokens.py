@@ -9,11 +9,26 @@ from __future__ import annotations
 import os
 from array import array
 
-MEMO_WORDS = 800_000
+MEMO_WORDS = 1_000_000
+MARKS = b".,;:!?*$%&#|"
+
+
+def without_marks(word: bytes) -> bytes:
+    """``word`` without the punctuation at its end, if the tokenizer parts the two.
+
+    It parts letters and digits from other characters, but keeps a run of others together.
+    """
+    core = word.rstrip(MARKS)
+    if core and len(core) < len(word) and (core[-1:].isalnum() or core[-1] > 127 and core.decode("utf-8", "replace")[-1].isalpha()):
+        return core
+    return word
 
 
 class WordTokenizer:
-    """``encode`` gives ids as little-endian unsigned 32-bit integers in one byte string per text."""
+    """``encode`` gives ids as little-endian unsigned 32-bit integers in one byte string per text.
+
+    Case doesn't matter to the tokenizer, so A-Z are looked up in lower case.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
@@ -25,15 +40,18 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of UTF-8 texts; bytes.split parts words at ASCII white space only."""
-        split = [text.split() for text in texts]
+        memo = self.memo
+        split = [text.lower().split() for text in texts]
         words = set().union(*split)
-        if len(self.memo) + len(words) > MEMO_WORDS:
-            self.memo.clear()
-        missing = list(words.difference(self.memo))
+        if len(memo) + len(words) > MEMO_WORDS:
+            memo.clear()
+        parted = [(word, without_marks(word)) for word in words.difference(memo)]
+        parts = {core for _, core in parted} | {word[len(core):] for word, core in parted if len(core) < len(word)}
+        missing = list(parts.difference(memo))
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        self.memo.update(zip(missing, [array("I", e.ids).tobytes() for e in encoded]))
-        ids = self.memo.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        memo.update(zip(missing, [array("I", e.ids).tobytes() for e in encoded]))
+        memo.update([(word, memo[core] + memo[word[len(core):]]) for word, core in parted if len(core) < len(word)])
+        return [b"".join(map(memo.__getitem__, words)) for words in split]
 
     def ids_starting_with(self, marks: str) -> list[int]:
         """Ids of word-final tokens whose text starts with one of ``marks``."""
