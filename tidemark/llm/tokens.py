@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from unicodedata import is_normalized
 
 MEMO_WORDS = 1_000_000
 MARKS = b".,;:!?*$%&#|"
@@ -24,6 +25,14 @@ def without_marks(word: bytes) -> bytes:
     return word
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable Latin-1
+    characters for themselves, the others in order for U+0100 and up."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = iter(range(0x100, 0x200))
+    return {b: chr(b) if b in shown else chr(next(hidden)) for b in range(256)}
+
+
 class WordTokenizer:
     """``encode`` gives ids as little-endian unsigned 32-bit integers in one byte string per text.
 
@@ -36,8 +45,32 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        self.characters = byte_characters()
         self.memo: dict[bytes, bytes] = {}
 
+    def letters(self, word: str) -> str | None:
+        """What merging works on if ``word`` is letters only: nothing but case and byte characters precede it."""
+        if word.isascii():
+            return word if word.isalpha() else None
+        lower = word.lower()
+        if lower.isalpha() and word.isalpha() and is_normalized("NFC", word) and "\u03a3" not in word:
+            return lower.encode().decode("latin-1").translate(self.characters)
+        return None
+
+    def remember(self, words: set[bytes]) -> None:
+        """Encode words that are in lower case as far as A-Z go; those of letters by merging alone."""
+        other = []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            letters = self.letters(text)
+            if letters:
+                self.memo[word] = array("I", [token.id for token in self.merge(letters)]).tobytes()
+            else:
+                other.append((word, text))
+        encoded = self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)
+        self.memo.update((word, array("I", e.ids).tobytes()) for (word, _), e in zip(other, encoded))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of UTF-8 texts; bytes.split parts words at ASCII white space only."""
         memo = self.memo
@@ -47,9 +80,7 @@ class WordTokenizer:
             memo.clear()
         parted = [(word, without_marks(word)) for word in words.difference(memo)]
         parts = {core for _, core in parted} | {word[len(core):] for word, core in parted if len(core) < len(word)}
-        missing = list(parts.difference(memo))
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        memo.update(zip(missing, [array("I", e.ids).tobytes() for e in encoded]))
+        self.remember(parts.difference(memo))
         memo.update([(word, memo[core] + memo[word[len(core):]]) for word, core in parted if len(core) < len(word)])
         return [b"".join(map(memo.__getitem__, words)) for words in split]
 
