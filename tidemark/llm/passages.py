@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.wordarrays import Words, slices, span_hashes
+from tidemark.llm.wordarrays import Words, mix, slices, span_hashes
+from tidemark.operators.fence import computed_once
 
 WINDOW_WORDS = 50
 PERIOD = 31
@@ -37,7 +38,8 @@ COVER = (1, 5, 11, 24, 25, 27)
 FLUSH_SPANS = 1_500_000
 
 PACKED = "part int, keys binary, docs binary, starts binary"
-FOUND = "doc_id long, starts binary"
+FOUND = "part int, docs binary, starts binary"
+PER_TEXT = "doc_id long, starts binary"
 
 
 def to_planes(x: np.ndarray) -> bytes:
@@ -80,8 +82,18 @@ def pack_spans(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: in
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["part", "keys", "docs", "starts"])
 
 
-def match_spans(table: pa.Table, earlier: bool) -> pa.Table:
-    """Per document, the starts of its spans in this key range that another (or an earlier) document has."""
+def by_document(docs: np.ndarray, starts: np.ndarray, parts: int) -> pa.Table:
+    """Starts dealt out by document, packed into at most ``parts`` rows."""
+    part = (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    rows = [(i, to_planes(docs[order[a:b]]), to_planes(starts[order[a:b]])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    columns = list(zip(*rows)) or [(), (), ()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["part", "docs", "starts"])
+
+
+def match_spans(table: pa.Table, parts: int, earlier: bool) -> pa.Table:
+    """The spans in this key range that another (or an earlier) document has."""
     rows = table.to_pylist()
     docs = [from_planes(r["docs"], np.int64) for r in rows if r["keys"] is None]
     starts = [from_planes(r["starts"], np.int32) for r in rows if r["keys"] is None]
@@ -93,18 +105,28 @@ def match_spans(table: pa.Table, earlier: bool) -> pa.Table:
         found = order[doc[order] > low] if earlier else order[low < high]
         docs.append(doc[found])
         starts.append(start[found])
-    doc, start = np.concatenate(docs), np.concatenate(starts)
+    return by_document(np.concatenate(docs), np.concatenate(starts), parts)
+
+
+def gather_starts(table: pa.Table) -> pa.Table:
+    """One row per document with all its starts."""
+    doc = np.concatenate([from_planes(x, np.int64) for x in table.column("docs").to_pylist()])
+    start = np.concatenate([from_planes(x, np.int32) for x in table.column("starts").to_pylist()])
     order = np.argsort(doc, kind="stable")
     doc, start = doc[order], start[order]
-    first = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, dtype=np.int64)
+    first = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
     ends = np.append(first, len(doc)).astype(np.int32) * 4
     values = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(start)])
     return pa.table([pa.array(doc[first]), values], names=["doc_id", "starts"])
 
 
-def marked_starts(row_starts: list[list[bytes] | None], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def starts_of(value: bytes | None) -> np.ndarray:
+    return np.frombuffer(value or b"", dtype=np.int32)
+
+
+def marked_starts(row_starts: list[bytes | None], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Texts and starts of the spans that were found in a batch; ``counts`` are the words of its texts."""
-    lists = [np.frombuffer(b"".join(x), dtype=np.int32) if x else np.zeros(0, dtype=np.int32) for x in row_starts]
+    lists = [starts_of(x) for x in row_starts]
     text = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     start = np.concatenate(lists).astype(np.int64)
     inside = start < counts[text]
@@ -174,7 +196,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, id_col:
                 removed = 0
                 if found:
                     change = np.zeros(len(words) + size + 1, dtype=np.int64)
-                    start = np.unique(np.frombuffer(b"".join(found), dtype=np.int32))
+                    start = np.unique(starts_of(found))
                     start = start[start < len(words)]
                     change[start] += 1
                     change[start + size] -= 1
@@ -189,12 +211,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, id_col:
             )
 
     def found_by(spans: DataFrame, earlier: bool) -> DataFrame:
-        found = spans.groupBy("part").applyInArrow(lambda table: match_spans(table, earlier), FOUND)
-        return found.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+        found = spans.groupBy("part").applyInArrow(lambda table: match_spans(table, parts, earlier), FOUND)
+        return found.groupBy("part").applyInArrow(gather_starts, PER_TEXT)
 
-    with_ids = texts.where("doc_id is not null")
-    shared = found_by(with_ids.mapInArrow(anchors, PACKED), earlier=False)
-    around = texts.join(shared, "doc_id", "left").where(F.col("starts").isNotNull())
+    shared = found_by(texts.where("doc_id is not null").mapInArrow(anchors, PACKED), earlier=False)
+    # Both joins deal the texts out alike, so that Spark shuffles them once.  A filter on the joined
+    # column would turn the first into an inner join with a scan of its own; the fence keeps it above.
+    around = computed_once(texts.join(shared, "doc_id", "left")).where("starts is not null")
     repeated = found_by(around.mapInArrow(candidates, PACKED), earlier=True)
     return texts.join(repeated, "doc_id", "left").mapInArrow(kept, "doc_id long, n_words long, n_removed long, kept_text string")
 
