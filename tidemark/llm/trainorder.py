@@ -112,7 +112,8 @@ def write_in_training_order(docs: DataFrame, tokenizer_file: str, path: str, key
     def slot_of(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), n, key))
 
-    placed = sequences.join(before, "task").withColumn("slot", slot_of(F.col("before") + F.col("at")))
+    # The broadcast side has two numbers per input partition.
+    placed = sequences.join(F.broadcast(before), "task").withColumn("slot", slot_of(F.col("before") + F.col("at")))
     placed = placed.withColumn("shard", F.expr(f"slot div {shard_sequences}"))
 
     def decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
