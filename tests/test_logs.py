@@ -207,3 +207,12 @@ def test_traffic_anomalies_count_silent_hours_in_the_baseline(spark):
     assert [(r.hour.hour + 24 * (r.hour.day - 1), r.requests) for r in got] == [(47, 40)]
     assert abs(got[0].mean_requests - statistics.mean(counts)) < 1e-9
     assert abs(got[0].std_requests - statistics.stdev(counts)) < 1e-9
+
+
+def test_only_one_json_object_per_line_is_accepted(spark):
+    from tidemark.functions.jsonfields import parse_object
+
+    lines = ['{"a": 1}', ' {"a": {"b": []}} ', '{"a": 1} {"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1} junk }', "[1]", ""]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = {r.i for r in df.where(parse_object("line").isNotNull()).select("i").collect()}
+    assert got == {0, 1}

@@ -74,11 +74,7 @@ def test_log_parse_runs_once_per_line(spark, small):
     assert p.count("parseJson") == 1
 
 
-def test_single_split_tables_are_spread_over_cores(spark, small):
-    from tidemark.session import read_table
+def test_a_plain_scan_has_no_shuffle(spark, small):
+    from tidemark.plans import prices
 
-    spread = read_table(spark, small, "log_lines")
-    plain = read_table(spark, small, "log_lines", spread=False)
-    assert plain.rdd.getNumPartitions() == 1
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread.count() == plain.count()
+    assert "Exchange" not in plan(prices.jdbc_prefix_scan(spark, small))

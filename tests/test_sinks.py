@@ -61,3 +61,11 @@ def test_bulk_sender_chunks_and_raises_on_failed_items():
 
     with pytest.raises(RuntimeError):
         send_chunks(lines, failing, chunk_docs=10)
+
+
+def test_csv_keeps_line_breaks_empty_strings_and_nulls(spark, tmp_path):
+    from tidemark.sinks.files import read_csv, write_csv
+
+    rows = [(1, "a\nb"), (2, ""), (3, None), (4, 'say "x", y')]
+    write_csv(spark.createDataFrame(rows, "i int, s string"), str(tmp_path / "out"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "out"), "i int, s string").collect())) == rows

@@ -115,3 +115,15 @@ def test_key_state_restart_continues_from_checkpoint(spark, tmp_dir):
     assert run() == {"h": (2, 1)}
     batch("b1", [(b"h", 1), (b"h", 5), (b"g", 6)])
     assert run() == {"h": (3, 5), "g": (1, 6)}
+
+
+def test_streams_read_a_table_stored_as_part_files(spark, tmp_path):
+    import os
+
+    from tidemark.plans import streams
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    spark.read.parquet(f"{source}/topic_records.parquet").repartition(3).write.parquet(str(tmp_path / "topic_records.parquet"))
+    for query in (streams.stream_cumulative_rate, streams.stream_rate_per_topic, streams.stream_key_state, streams.topic_stream_decode):
+        expected = sorted(map(str, query(spark, source).collect()))
+        assert expected and sorted(map(str, query(spark, str(tmp_path)).collect())) == expected

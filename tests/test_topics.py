@@ -98,3 +98,15 @@ def test_kafka_publish_requests_all_replica_acks(spark, monkeypatch):
     write_topic(spark.createDataFrame([("k", "v")], "key string, value string"), "weblogs", servers="broker:9092")
     assert seen["format"] == "kafka" and seen["saved"]
     assert seen["options"]["kafka.acks"] == "all" and seen["options"]["kafka.bootstrap.servers"] == "broker:9092"
+
+
+def test_archived_records_of_two_writes_are_all_read_back(spark, tmp_path):
+    from tidemark.operators.topics import batch_read
+    from tidemark.sinks.topics import read_archive, write_topic
+
+    archive = str(tmp_path / "archive")
+    for values in (["a", "b", "c"], ["d", "e"]):
+        write_topic(spark.createDataFrame([("k", v) for v in values], "key string, value string"), "t", archive=archive)
+    records = read_archive(spark, archive)
+    assert records.select("offset").distinct().count() == 5
+    assert sorted(r.value for r in batch_read(records, "t").collect()) == ["a", "b", "c", "d", "e"]

@@ -1,7 +1,7 @@
 """Reading fields of JSON-object text lines without a Python UDF.
 
 A line counts as one JSON object when, after JSON white space, it begins with
-``{`` and ends with ``}`` and the whole text parses.  Fields are read from the
+``{`` and ends with ``}`` and the whole text parses as one value.  Fields are read from the
 parsed ``VARIANT`` so a line is parsed once whatever the number of fields.
 """
 
@@ -24,9 +24,19 @@ def is_blank(c: Column | str) -> Column:
 
 
 def parse_object(c: Column | str) -> Column:
-    """``VARIANT`` of a JSON-object line, null for anything else."""
+    """``VARIANT`` of a JSON-object line, null for anything else.
+
+    The parser stops after the first value and ignores what follows it.  So the line is
+    parsed as the first element of an array that must have exactly one more, a zero.
+    """
     c = _as_col(c)
-    return F.when(c.rlike(_OBJECT_SHAPE), F.try_parse_json(c))
+
+    def only_value(pair: Column) -> Column:
+        ends = F.try_variant_get(pair, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(ends, F.try_variant_get(pair, "$[0]", "variant"))
+
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]"))))
+    return F.when(c.rlike(_OBJECT_SHAPE), F.transform(parsed, only_value)[0])
 
 
 def field_text(v: Column, name: str) -> Column:

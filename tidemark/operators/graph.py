@@ -30,7 +30,7 @@ def _bucketed_edges(edges: DataFrame, buckets: int) -> tuple[DataFrame, str]:
     spark = edges.sparkSession
     name = f"tidemark_edges_{uuid.uuid4().hex}"
     (
-        edges.write.bucketBy(buckets, "src")
+        edges.repartition(buckets, "src").write.bucketBy(buckets, "src")
         .sortBy("src")
         .option("path", f"{scratch_path(spark, 'pagerank')}/edges")
         .saveAsTable(name)

@@ -347,4 +347,4 @@ def traffic_anomalies(
 
 def page_of(c: Column) -> Column:
     """A path with any query string (from the first '?') removed."""
-    return F.regexp_replace(c, r"\?.*$", "")
+    return F.substring_index(c, "?", 1)

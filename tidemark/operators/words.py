@@ -99,7 +99,7 @@ def bigram_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
 
 def line_text(c: str = "value"):
     """A line's text with one trailing carriage return removed."""
-    return F.regexp_replace(F.col(c), "\r$", "")
+    return F.regexp_replace(F.col(c), "\r\\z", "")
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tidemark.operators import model as M
 from tidemark.operators import prices as P
 from tidemark.plans.jobs import street_average_price_job
 from tidemark.session import read_table, scratch_path
-from tidemark.sinks.files import write_csv
+from tidemark.sinks.files import read_csv, write_csv
 from tidemark.sources.cells import POSTCODES_CATALOG, project
 from tidemark.sources.jdbc import prefix_scan
 
@@ -105,11 +105,9 @@ def jdbc_prefix_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def street_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average price per street for CM2 postcodes, written as one CSV with header, read back."""
-    out = f"{scratch_path(spark, 'street_average_price')}/csv"
-    street_average_price_job(_sales(spark, tables_dir).select("postcode", "street", "price"), out)
-    back = spark.read.option("header", "true").schema("street string, avg_price double").csv(out)
-    return back
+    """Average price per street for CM2 postcodes, written also written as one CSV with header."""
+    sales = _sales(spark, tables_dir).select("postcode", "street", "price")
+    return street_average_price_job(sales, f"{scratch_path(spark, 'street_average_price')}/csv")
 
 
 def csv_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +122,7 @@ def csv_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
             raise
     else:
         raise RuntimeError("a second write to an existing folder was not refused")
-    return spark.read.option("header", "true").schema(EXPORT_SCHEMA).csv(out)
+    return read_csv(spark, out, EXPORT_SCHEMA, header=True)
 
 
 # SQL stating what the queries above return (DuckDB, with each table as a view of its name).

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.topics import stream_archive
-from tidemark.session import scratch_path
+from tidemark.session import scratch_path, table_path
 from tidemark.streaming import rates as R
 from tidemark.streaming import topics as ST
 from tidemark.streaming import updates as U
@@ -28,7 +28,8 @@ from tidemark.streaming.runner import (
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_archive(spark, tables_dir, glob="topic_records.parquet")
+    # The table is one file or a folder of part files; a stream needs a pattern to accept the former.
+    return stream_archive(spark, f"{table_path(tables_dir, 'topic_records')}*")
 
 
 def _run_log(df: DataFrame, out: str, mode: str, name: str | None = None) -> None:

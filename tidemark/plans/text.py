@@ -22,7 +22,8 @@ def word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = f"{out}/counts"
     counts.write.parquet(stored)
     result = spark.read.parquet(stored)
-    write_csv(result, f"{out}/df", header=False, mode="overwrite", num_files=1, order_by=[F.desc("count"), F.asc("word")])
+    write_csv(result, f"{out}/df", header=False, mode="overwrite", num_files=1, order_by=[F.desc("count"), F.asc("word")],
+              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")  # tokens may begin or end with tabs
     return result
 
 

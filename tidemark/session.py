@@ -63,18 +63,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True):
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
-
-    A table stored as one unsplittable file scans as a single task.  With
-    ``spread``, a scan with fewer partitions than the session has cores is
-    redistributed round-robin so per-row work (parsing, tokenizing) uses all
-    cores.  A large table already scans as many splits and is left as it is;
-    filters and column pruning still reach the scan.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str):
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(table_path(tables_dir, name))

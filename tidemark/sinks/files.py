@@ -52,6 +52,13 @@ def write_csv(
     out.write.mode(mode).options(header=str(header).lower(), **options).csv(path)
 
 
+def read_csv(spark, path: str, schema: str, header: bool = False) -> DataFrame:
+    """Read what :func:`write_csv` wrote, with line breaks, empty strings and nulls as they were."""
+    reader = spark.read.schema(schema).options(header=str(header).lower(), multiLine="true")
+    # The writer leaves a null empty and quotes an empty string; a null marker that never occurs keeps them apart.
+    return reader.option("nullValue", "\u0000").csv(path)
+
+
 def write_text_file(spark, path: str, text: str) -> None:
     """Write one small text file through Hadoop's file system API (same file system as the data)."""
     jvm = spark.sparkContext._jvm

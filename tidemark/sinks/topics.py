@@ -8,7 +8,8 @@ the Kafka source, partitioned by topic, which every reader here accepts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +19,17 @@ def to_topic_rows(df: DataFrame, topic: str, key: str = "key", value: str = "val
     )
 
 
+def next_offset(spark: SparkSession, archive: str, topic: str) -> int:
+    """One more than the largest offset that the archive has for ``topic``; 0 for a new archive."""
+    try:
+        last = read_archive(spark, archive, topic).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
 def write_topic(df: DataFrame, topic: str, servers: str | None = None, archive: str | None = None, **kafka_options: str) -> None:
     """Write ``key, value`` rows to ``topic`` (Kafka when ``servers`` is given, else the archive)."""
     rows = to_topic_rows(df, topic)
@@ -27,12 +39,14 @@ def write_topic(df: DataFrame, topic: str, servers: str | None = None, archive:
         return
     if archive is None:
         raise ValueError("give Kafka servers or an archive folder")
+    # Readers tell records apart by their offset, so a write numbers its rows after those already there.
+    first = next_offset(df.sparkSession, archive, topic)
     rows.select(
         F.encode("key", "UTF-8").alias("key"),
         F.encode("value", "UTF-8").alias("value"),
         "topic",
         F.lit(0).alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     ).write.mode("append").partitionBy("topic").parquet(archive)

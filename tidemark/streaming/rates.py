@@ -5,8 +5,7 @@
   It never falls, so it is a running total, not a rate.
 * :func:`publish_batch_rate` - per micro-batch: records in the batch divided
   by the interval, truncated, published to a metrics topic.
-* :func:`window_rate`, :func:`sliding_rate` - event-time windows under a
-  watermark, the replayable way to measure a rate.
+* :func:`window_rate`, :func:`sliding_rate` - event-time windows, the replayable way to measure a rate.
 """
 
 from __future__ import annotations
@@ -58,17 +57,18 @@ def publish_batch_rate(interval_seconds: int = 10, topic: str = "metrics", serve
     return publish
 
 
-def window_rate(records: DataFrame, by: tuple[str, ...] = (), length: str = "10 seconds", slide: str | None = None, seconds: int = 10, watermark: str = "4 hours", fractional: bool = False) -> DataFrame:
+def window_rate(records: DataFrame, by: tuple[str, ...] = (), length: str = "10 seconds", slide: str | None = None, seconds: int = 10, watermark: str | None = None, fractional: bool = False) -> DataFrame:
     """Records per event-time window (epoch-aligned) and the rate per second.
 
     ``rate`` is ``records div seconds`` or, with ``fractional``, a double.
-    The watermark bounds state; records later than it behind the newest event
-    time would be dropped, so it is set wider than the lateness the source has.
+    A ``watermark`` bounds the state but drops records that come later; without one
+    every record counts in its own window.
     """
+    if watermark:
+        records = records.withWatermark("timestamp", watermark)
     win = F.window("timestamp", length, slide) if slide else F.window("timestamp", length)
     counts = (
-        records.withWatermark("timestamp", watermark)
-        .groupBy(*by, win.alias("w"))
+        records.groupBy(*by, win.alias("w"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
     rate = (F.col("records") / F.lit(float(seconds))) if fractional else F.expr(f"records div {int(seconds)}")

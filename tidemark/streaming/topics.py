@@ -9,18 +9,17 @@ from tidemark.functions.encoding import utf8_text
 from tidemark.functions.logtime import utc_date
 
 
-def key_state(records: DataFrame, topic: str = "weblogs", watermark: str = "1 day") -> DataFrame:
+def key_state(records: DataFrame, topic: str = "weblogs", watermark: str | None = None) -> DataFrame:
     """Per key: records seen (each record id once), first and last record time.
 
-    Archive copies are removed by a streaming de-duplication whose state is
-    bounded by the watermark (copies share their timestamp, so it is part of
-    the de-duplication key).
+    Archive copies are removed by a streaming de-duplication (copies share their
+    timestamp, so it is part of the key).  A ``watermark`` bounds its state but drops records
+    that arrive later; without one every record counts, in whatever order they come.
     """
-    recs = (
-        records.where((F.col("topic") == topic) & F.col("key").isNotNull())
-        .withWatermark("timestamp", watermark)
-        .dropDuplicates(["topic", "partition", "offset", "timestamp"])
-    )
+    recs = records.where((F.col("topic") == topic) & F.col("key").isNotNull())
+    if watermark:
+        recs = recs.withWatermark("timestamp", watermark)
+    recs = recs.dropDuplicates(["topic", "partition", "offset", "timestamp"])
     return recs.groupBy(utf8_text("key").alias("key")).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_seen"),
