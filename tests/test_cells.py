@@ -1,6 +1,7 @@
 import json
 
 from tidemark.operators import cells as C
+from tidemark.plans.cells import apply_sales
 from tidemark.sources.cells import ENTRIES_CATALOG, POSTCODES_CATALOG, Catalog, project
 
 from frames import rows
@@ -54,13 +55,25 @@ def test_sales_to_cells_delete_and_recreate(spark):
         (4, "u", 6, "B", "X", "D"), (5, "v", 7, "C", "Y", "A"), (6, "v", 8, "C", "Y", "D"), (7, "v", None, "C2", None, "A"),
     ]
     df = spark.createDataFrame(data, "id long, transaction_id string, price long, postcode string, street string, record_status string")
-    got = rows(C.sales_to_cells(df), "rowkey", "cf", "qualifier", "value")
+    got = rows(C.live_cells(C.sale_rows(df)), "rowkey", "cf", "qualifier", "value")
     assert got == [
         ("t", "atts", "postcode", "A2"), ("t", "atts", "street", "S1"), ("t", "values", "price", "100"),
         ("v", "atts", "postcode", "C2"),
     ]
 
 
+def test_loads_of_sales_add_up_to_one_load_of_all(spark, tmp_dir):
+    schema = "id long, transaction_id string, price long, postcode string, street string, record_status string"
+    first = [(1, "t", 100, "A1", "S1", "A"), (2, "u", 5, "B", "X", "A"), (3, "v", 7, "C", "Y", "A"), (6, "w", 1, "E", "Z", "D")]
+    second = [(4, "t", 120, None, None, "C"), (5, "u", None, None, None, "D"), (7, "x", 9, "D", None, "A"), (0, "w", 1, "E", "Z", "A")]
+    one, two, both = (spark.createDataFrame(d, schema) for d in (first, second, first + second))
+    apply_sales(spark, one, f"{tmp_dir}/t", "one")
+    want = rows(C.live_cells(C.sale_rows(both)))
+    assert rows(apply_sales(spark, two, f"{tmp_dir}/t", "two")) == want
+    assert rows(apply_sales(spark, two, f"{tmp_dir}/t", "two")) == want
+    assert {r[0] for r in want} == {"t", "v", "x"}
+
+
 def test_catalog_rejects_non_string_cells_and_needs_a_row_key():
     import pytest
 

@@ -5,7 +5,7 @@ import pytest
 
 from tidemark.operators import graph as G
 from tidemark.operators import logs as L
-from tidemark.plans.logs import REQUESTS_PER_METHOD_SQL, query_view, referrer_edges
+from tidemark.plans.logs import REQUESTS_PER_METHOD_SQL, ingest, query_view, referrer_edges
 
 from frames import rows
 
@@ -181,15 +181,17 @@ def test_referrer_edges_strip_query_and_self_edges(spark):
     assert rows(referrer_edges(df)) == [("/a", "/b")]
 
 
-def test_ingest_rerun_replaces_days_without_duplicates(spark, tmp_dir):
-    from tidemark.plans.logs import ingest
-
-    texts = obj_lines(["17/May/2015:08:05:32 +0000", "18/May/2015:08:05:32 +0000"]) + ["bad"]
-    df = lines(spark, texts)
-    first = ingest(spark, df, f"{tmp_dir}/t", f"{tmp_dir}/q").count()
-    again = ingest(spark, df, f"{tmp_dir}/t", f"{tmp_dir}/q")
-    assert first == again.count() == 2
-    assert spark.read.parquet(f"{tmp_dir}/q").count() == 1
+def test_ingest_keeps_earlier_loads_and_replaces_its_own(spark, tmp_dir):
+    first = lines(spark, obj_lines(["17/May/2015:08:05:32 +0000", "18/May/2015:08:05:32 +0000"]) + ["bad"])
+    late = lines(spark, obj_lines(["17/May/2015:23:05:32 +0000"]) + ["worse"])
+    table, quarantine = f"{tmp_dir}/t", f"{tmp_dir}/q"
+    assert ingest(spark, first, table, quarantine, "one").count() == 2
+    want = rows(L.log_ingest(first.unionAll(late)))
+    for _ in range(2):
+        assert rows(ingest(spark, late, table, quarantine, "two")) == want
+        assert {r.line for r in spark.read.parquet(quarantine).collect()} == {"bad", "worse"}
+    nothing = ingest(spark, first.limit(0), f"{tmp_dir}/none", f"{tmp_dir}/none-q", "one")
+    assert nothing.count() == 0
 
 
 def test_traffic_anomalies_count_silent_hours_in_the_baseline(spark):

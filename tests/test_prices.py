@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.postcodes import well_formed_postcode
 from tidemark.operators import prices as P
 from tidemark.plans.jobs import street_average_price_job
+from tidemark.plans.prices import merge_load
 
 from frames import rows
 
@@ -35,6 +36,22 @@ def test_merge_largest_id_decides(spark):
     assert cur == [("t1", 2, 150), ("t3", 6, 310), ("t4", 8, 400)]
 
 
+def test_loads_of_changes_add_up_to_one_load_of_all(spark, tmp_dir):
+    first = [sale(i, f"t{i}", 100 + i, "2020-01-01") for i in range(20)] + [sale(90, "late", 1, "2020-01-01", status="D")]
+    second = [
+        sale(30, "t1", 500, "2020-01-01", status="C"),
+        sale(31, "t2", 0, "2020-01-01", status="D"),
+        sale(32, "new", 7, "2020-01-01"),
+        sale(33, "late", 8, "2020-01-01"),
+    ]
+    one, two, both = (spark.createDataFrame(d, SALE) for d in (first, second, first + second))
+    assert merge_load(spark, one, f"{tmp_dir}/sales", "one").count() == 20
+    want = rows(P.merge_current(both))
+    assert len(want) == 20
+    assert rows(merge_load(spark, two, f"{tmp_dir}/sales", "two")) == want
+    assert rows(merge_load(spark, two, f"{tmp_dir}/sales", "two")) == want
+
+
 def test_postcode_normalization(spark):
     cases = [("cm2 0aa", "CM2 0AA"), (" CM20AA ", "CM2 0AA"), ("SW1A1AA", "SW1A 1AA"), ("CM2  0AA", "CM2 0AA"),
              ("CM2", None), ("12345", None), ("C 0AA", None), ("", None), (None, None), ("EC1A 1BB", "EC1A 1BB")]

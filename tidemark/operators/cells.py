@@ -68,7 +68,7 @@ def entries_without_postcode(entries: DataFrame, postcodes: DataFrame) -> DataFr
 
 def postcode_price_summary(joined: DataFrame) -> DataFrame:
     """Per postcode row: pairs joined to it and the mean of the all-digit prices."""
-    numeric = F.when(F.col("price").rlike(_DIGITS), F.col("price").cast("decimal(38,0)").cast("double"))
+    numeric = F.when(F.col("price").rlike(_DIGITS), F.col("price").cast("double"))
     return joined.groupBy("p_pk").agg(
         F.first("p_postcode").alias("postcode"),
         F.first("latitude").alias("latitude"),
@@ -78,34 +78,42 @@ def postcode_price_summary(joined: DataFrame) -> DataFrame:
     )
 
 
-def sales_to_cells(sales: DataFrame) -> DataFrame:
-    """Current cells after applying sale records in id order as puts and row deletes.
+# The cells that a sale record puts: column family, qualifier and the record's field.
+SALE_CELLS = (("atts", "postcode", "postcode"), ("values", "price", "price"), ("atts", "street", "street"))
 
-    A/C rows put ``atts:postcode``, ``values:price`` and ``atts:street`` (null
-    fields are not put); a D row deletes the whole row.  The cells alive at the
-    end are the puts after the row's last delete; per cell the latest such put
-    wins.  Output ``rowkey, cf, qualifier, value, ts`` with ``ts`` = the id of
-    the put, so versions grow with id.  Each step is a per-key aggregate.
+
+def _merged_rows(rows: DataFrame) -> DataFrame:
+    """Per row key the last delete and, for each cell, the latest put."""
+    latest = [F.max(c).alias(c) for c in ("deleted_at", *[field for _, _, field in SALE_CELLS])]
+    return rows.groupBy("rowkey").agg(*latest)
+
+
+def sale_rows(sales: DataFrame) -> DataFrame:
+    """What sale records do to each row: ``rowkey, deleted_at`` and one ``(ts, value)`` per cell.
+
+    A/C records put ``atts:postcode``, ``values:price`` and ``atts:street`` (null fields are not
+    put); a D record deletes the whole row.  ``ts`` is the record's id, so versions grow with it.
+    One aggregate per row key, combined before the shuffle.
     """
-    last_delete = (
-        sales.where(F.col("record_status") == "D")
-        .groupBy("transaction_id")
-        .agg(F.max("id").alias("_del"))
-    )
-    puts = sales.where(F.col("record_status").isin("A", "C")).select(
-        F.col("transaction_id").alias("rowkey"),
-        F.col("id").alias("ts"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("atts").alias("cf"), F.lit("postcode").alias("qualifier"), F.col("postcode").alias("value")),
-                F.struct(F.lit("values").alias("cf"), F.lit("price").alias("qualifier"), F.col("price").cast("string").alias("value")),
-                F.struct(F.lit("atts").alias("cf"), F.lit("street").alias("qualifier"), F.col("street").alias("value")),
-            )
-        ).alias("c"),
-    ).select("rowkey", "ts", "c.*").where(F.col("value").isNotNull())
-    alive = puts.join(last_delete.withColumnRenamed("transaction_id", "rowkey"), "rowkey", "left").where(
-        F.col("_del").isNull() | (F.col("ts") > F.col("_del"))
-    )
-    return alive.groupBy("rowkey", "cf", "qualifier").agg(
-        F.max_by("value", "ts").alias("value"), F.max("ts").alias("ts")
-    )
+    is_put = F.col("record_status").isin("A", "C")
+    puts = [
+        F.when(is_put & F.col(field).isNotNull(), F.struct(F.col("id").alias("ts"), F.col(field).cast("string").alias("value"))).alias(field)
+        for _, _, field in SALE_CELLS
+    ]
+    deleted_at = F.when(F.col("record_status") == "D", F.col("id")).alias("deleted_at")
+    touched = sales.where(is_put | (F.col("record_status") == "D"))
+    return _merged_rows(touched.select(F.col("transaction_id").alias("rowkey"), deleted_at, *puts))
+
+
+def live_cells(rows: DataFrame) -> DataFrame:
+    """``rowkey, cf, qualifier, value, ts`` of the cells put after their row's last delete.
+
+    ``rows`` holds the :func:`sale_rows` of any number of loads, in any order.
+    """
+    cells = [
+        F.struct(F.lit(cf).alias("cf"), F.lit(qualifier).alias("qualifier"), F.col(f"{field}.value").alias("value"), F.col(f"{field}.ts").alias("ts"))
+        for cf, qualifier, field in SALE_CELLS
+    ]
+    alive = F.col("ts").isNotNull() & (F.col("deleted_at").isNull() | (F.col("ts") > F.col("deleted_at")))
+    exploded = _merged_rows(rows).select("rowkey", "deleted_at", F.inline(F.array(*cells)))
+    return exploded.where(alive).drop("deleted_at")

@@ -24,6 +24,19 @@ _CARRIED = (
 )
 
 
+def latest_records(sales: DataFrame) -> DataFrame:
+    """The deciding record of each transaction, deletes included, with the columns of ``sales``.
+
+    What a load adds to a table of sales: :func:`merge_current` over the latest records of several
+    loads, in any order and with repeats, gives the same sales as over all their records.
+    """
+    return (
+        sales.groupBy("transaction_id")
+        .agg(F.max_by(F.struct(*sales.columns), "id").alias("_w"))
+        .select("_w.*")
+    )
+
+
 def merge_current(sales: DataFrame, extra: bool = False) -> DataFrame:
     """Current sales: per transaction the row with the largest id, absent when it is a delete.
 
@@ -39,18 +52,18 @@ def merge_current(sales: DataFrame, extra: bool = False) -> DataFrame:
     return cur.select(*cols)
 
 
-def validation(sales: DataFrame) -> DataFrame:
-    """``id, norm_postcode, reason``: reason null_price, bad_postcode or null for usable rows."""
-    norm = well_formed_postcode("postcode")
-    return sales.select(
-        "id",
-        norm.alias("norm_postcode"),
-        F.when(F.col("price").isNull(), F.lit("null_price"))
-        .when(norm.isNull(), F.lit("bad_postcode"))
-        .alias("reason"),
+def checked(sales: DataFrame) -> DataFrame:
+    """Sales with ``norm_postcode`` and ``reason``: null_price, bad_postcode or null for usable rows."""
+    return sales.withColumn("norm_postcode", well_formed_postcode("postcode")).withColumn(
+        "reason",
+        F.when(F.col("price").isNull(), F.lit("null_price")).when(F.col("norm_postcode").isNull(), F.lit("bad_postcode")),
     )
 
 
+def validation(sales: DataFrame) -> DataFrame:
+    return checked(sales).select("id", "norm_postcode", "reason")
+
+
 def monthly_by_district(current: DataFrame) -> DataFrame:
     return current.groupBy("district", utc_month_start("date_of_transfer").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), F.avg("price").alias("avg_price")

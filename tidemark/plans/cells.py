@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import cells as C
 from tidemark.session import read_table, scratch_path
+from tidemark.sinks.loads import read_loads, write_load
 from tidemark.sources.cells import ENTRIES_CATALOG, POSTCODES_CATALOG, project
 
 # Instant of the entries snapshot: 2025-01-01 00:00:00 UTC in epoch milliseconds.
@@ -52,15 +53,19 @@ def postcode_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.postcode_price_summary(wide_column_join(spark, tables_dir))
 
 
-def write_cells(spark: SparkSession, cells: DataFrame, table: str) -> DataFrame:
-    """Write current cells; rerunning with the same input rewrites the same cells."""
-    cells.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+def apply_sales(spark: SparkSession, sales: DataFrame, table: str, load: str) -> DataFrame:
+    """Apply one load of sale records to the cell table in folder ``table``; returns its current cells.
+
+    Puts and deletes are ordered by record id, not by arrival: repeated and late loads are harmless.
+    """
+    rows = C.sale_rows(sales)
+    write_load(rows, table, load)
+    return C.live_cells(read_loads(spark, table, rows.schema))
 
 
 def sales_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = C.sales_to_cells(read_table(spark, tables_dir, "price_paid"))
-    return write_cells(spark, cells, f"{scratch_path(spark, 'sales_to_cells')}/entries")
+    sales = read_table(spark, tables_dir, "price_paid")
+    return apply_sales(spark, sales, f"{scratch_path(spark, 'sales_to_cells')}/entries", "first")
 
 
 # SQL stating what the queries above return (DuckDB, with each table as a view of its name).

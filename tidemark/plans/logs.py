@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.operators import graph as G
 from tidemark.operators import logs as L
 from tidemark.session import read_table, scratch_path
-from tidemark.sinks.files import write_csv, write_schema_file
 from tidemark.plans.jobs import log_export
+from tidemark.sinks.files import read_csv, write_csv, write_schema_file
+from tidemark.sinks.loads import read_loads, write_load
 
 # The caller's statement answered over the view ``logs``: requests per method.
 REQUESTS_PER_METHOD_SQL = "select method, count(*) as requests from logs group by method"
@@ -64,8 +65,11 @@ def log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
-def ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Typed records partitioned by day; rerunning replaces the days written (dynamic overwrite).
+def ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine: str, load: str) -> DataFrame:
+    """Add one load of lines to the log table, partitioned by day; unusable lines go to ``quarantine``.
+
+    Running the same load again replaces its rows in both folders.  Earlier loads stay, also
+    where a late line belongs to one of their days.
 
     Rows are rebalanced on ``day`` before writing: adaptive execution then
     splits a day holding a large share of the lines over several writer tasks
@@ -73,22 +77,15 @@ def ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -
     outputs each re-read and re-parse the lines rather than caching them all.
     """
     classified = L.classify(lines)
-    L.quarantined(classified).write.mode("overwrite").parquet(quarantine)
-    (
-        L.typed(classified)
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table)
-    )
-    return spark.read.parquet(table)
+    records = L.typed(classified)
+    write_load(L.quarantined(classified), quarantine, load)
+    write_load(records.hint("rebalance", "day"), table, load, partition_by=("day",))
+    return read_loads(spark, table, records.schema)
 
 
 def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "log_ingest")
-    t = ingest(spark, _lines(spark, tables_dir), f"{out}/logs", f"{out}/quarantine")
-    return t.select(*L.INGEST_COLUMNS)
+    return ingest(spark, _lines(spark, tables_dir), f"{out}/logs", f"{out}/quarantine", "first")
 
 
 def log_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

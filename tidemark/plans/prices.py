@@ -10,6 +10,7 @@ from tidemark.operators import prices as P
 from tidemark.plans.jobs import street_average_price_job
 from tidemark.session import read_table, scratch_path
 from tidemark.sinks.files import read_csv, write_csv
+from tidemark.sinks.loads import read_loads, write_load
 from tidemark.sources.cells import POSTCODES_CATALOG, project
 from tidemark.sources.jdbc import prefix_scan
 
@@ -26,35 +27,30 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.merge_current(_sales(spark, tables_dir), extra=True)
 
 
-def write_merged(spark: SparkSession, sales: DataFrame, table: str) -> DataFrame:
-    """Write the current sales table; a rerun over the same input rewrites identical rows.
+def merge_load(spark: SparkSession, sales: DataFrame, table: str, load: str) -> DataFrame:
+    """Apply one load of change records to the sales table in folder ``table``; returns the current sales.
 
-    The merge is a full recomputation by transaction, so applying it again
-    upserts nothing new and deleted sales stay absent.
+    The load adds the latest record of each transaction it names, deletes included.  The current
+    sales are the latest records over all loads, so repeated loads change nothing and a late
+    older record does not undo a newer one.
     """
-    P.merge_current(sales).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    write_load(P.latest_records(sales), table, load)
+    return P.merge_current(read_loads(spark, table, sales.schema))
 
 
 def price_paid_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_merged(spark, _sales(spark, tables_dir), f"{scratch_path(spark, 'price_paid_merge')}/current")
+    return merge_load(spark, _sales(spark, tables_dir), f"{scratch_path(spark, 'price_paid_merge')}/sales", "first")
 
 
 def price_paid_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with a reason go to a quarantine folder, the rest onward with normalized postcodes."""
     out = scratch_path(spark, "price_paid_validation")
     sales = _sales(spark, tables_dir)
-    checked = P.validation(sales)
-    checked.write.parquet(f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
+    checked = P.checked(sales)
     checked.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    (
-        sales.join(checked.where(F.col("reason").isNull()), "id")
-        .withColumn("postcode", F.col("norm_postcode"))
-        .drop("norm_postcode", "reason")
-        .write.parquet(f"{out}/valid")
-    )
-    return checked
+    usable = checked.where(F.col("reason").isNull()).withColumn("postcode", F.col("norm_postcode"))
+    usable.select(*sales.columns).write.parquet(f"{out}/valid")
+    return P.validation(sales)
 
 
 def price_monthly_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +101,7 @@ def jdbc_prefix_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def street_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average price per street for CM2 postcodes, written also written as one CSV with header."""
+    """Average price per street for CM2 postcodes, also written as one CSV with header."""
     sales = _sales(spark, tables_dir).select("postcode", "street", "price")
     return street_average_price_job(sales, f"{scratch_path(spark, 'street_average_price')}/csv")
 
