@@ -1,11 +1,14 @@
 import datetime as dt
 import json
+import os
 
 import pytest
 
 from tidemark.operators import graph as G
 from tidemark.operators import logs as L
+from tidemark.plans.jobs import log_daily_report_job
 from tidemark.plans.logs import REQUESTS_PER_METHOD_SQL, ingest, query_view, referrer_edges
+from tidemark.sinks.files import read_csv
 
 from frames import rows
 
@@ -211,6 +214,42 @@ def test_traffic_anomalies_count_silent_hours_in_the_baseline(spark):
     assert abs(got[0].std_requests - statistics.stdev(counts)) < 1e-9
 
 
+def test_traffic_anomalies_of_new_hosts_and_silent_stretches(spark):
+    base = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    hours = [h for h in range(72) if h not in (40, 41, 42)]
+    steady = [(base + dt.timedelta(hours=h, minutes=m), "steady") for h in hours for m in range(10)]
+    burst = [(base + dt.timedelta(hours=30, seconds=k % 3600), "new") for k in range(5000)]
+    quiet = [(base + dt.timedelta(hours=h), "quiet") for h in (0, 29, 71)]
+    df = spark.createDataFrame(steady + burst + quiet, "ts timestamp, host string")
+    got = {(r.host, r.hour.replace(tzinfo=UTC), r.hours, r.requests) for r in L.traffic_anomalies(df).collect()}
+    assert got == {("new", base + dt.timedelta(hours=30), 1, 5000), ("steady", base + dt.timedelta(hours=40), 3, 0)}
+
+
+def test_daily_report_exports_every_field(spark, tmp_dir):
+    # Log lines made up for the test.
+    texts = [
+        '{"time": "17/May/2015:08:05:32 +0000", "status": 200, "new.field": " padded ", "h": {"x": [1]}}',
+        '{"time": "17/May/2015:09:05:32 +0000", "status": 404, "Timestamp": 5, "mixed": 1}',
+        '{"time": "18/May/2015:09:05:32 +0000", "mixed": "a\\nb"}',
+        "broken",
+    ]
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/log.json", "w") as out:
+        out.write("\n".join(texts))
+    log_daily_report_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    with open(f"{tmp_dir}/out/schema.txt") as file:
+        names = [line.split(":")[0].strip("| -") for line in file.read().splitlines()[1:] if line]
+    assert names == ["_corrupt_record", "Timestamp_", "h", "mixed", "new.field", "status", "time", "timestamp"]
+    kinds = "c string, ts_ int, h string, mixed string, new string, status int, time string, timestamp timestamp"
+    got = rows(read_csv(spark, f"{tmp_dir}/out/df2", kinds), "c", "ts_", "h", "mixed", "new", "status")
+    assert got == sorted([
+        (None, None, '{"x":[1]}', None, " padded ", 200), (None, 5, None, "1", None, 404),
+        (None, None, None, "a\nb", None, None), ("broken", None, None, None, None, None),
+    ], key=repr)
+    assert rows(read_csv(spark, f"{tmp_dir}/out/df3", "y int, m int, d int, n int")) == sorted(
+        [(2015, 5, 17, 2), (2015, 5, 18, 1), (None, None, None, 1)], key=repr)
+
+
 def test_only_one_json_object_per_line_is_accepted(spark):
     from tidemark.functions.jsonfields import parse_object
 

@@ -32,11 +32,26 @@ def test_near_duplicates_against_brute_force(spark):
     assert frozenset(("a.txt", "a_copy.txt")) in linked
     assert frozenset(("a.txt", "a_near.txt")) in linked
     for (a, b), s in got.items():
-        assert jaccard(sets[a], sets[b]) >= 0.5
-        assert abs(s - jaccard(sets[a], sets[b])) < 0.25
+        assert s == jaccard(sets[a], sets[b]) >= 0.8
     assert all("b.txt" not in k and "c.txt" not in k for k in linked)
 
 
+def test_pairs_just_above_the_threshold_are_found_and_those_below_are_not(spark):
+    rnd = random.Random(11)
+    data, want = [], set()
+    for i in range(40):
+        words = [f"f{i}w{k}" for k in range(90 + 90)]
+        common = 80 if i % 2 else 78  # of 100 words in either file: 0.8 or 0.78
+        own = (100 - common) // 2
+        a, b = words[: common + own], words[:common] + words[common + own : 100]
+        rnd.shuffle(b)
+        data += [(f"{i:02d}a", " ".join(a)), (f"{i:02d}b", " ".join(b))]
+        if common == 80:
+            want.add((f"{i:02d}a", f"{i:02d}b"))
+    got = near_duplicate_pairs(spark.createDataFrame(data, "path string, value string"))
+    assert {(r.path_a, r.path_b) for r in got.collect()} == want
+
+
 def test_price_model_scores_held_out_sales(spark):
     rnd = random.Random(3)
     base = {"D1": 200_000, "D2": 400_000, "D3": 800_000}

@@ -49,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--topic", default="stream1")
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--starting-offsets", default="latest")
+        p.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE",
+                       help="option of the Kafka reader and writer, such as kafka.security.protocol=SSL; repeatable")
     p = sub.add_parser("wide-column-preview")
     p.add_argument("entry_cells")
     p.add_argument("postcode_cells")
@@ -70,11 +72,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job in ("cumulative-rate", "batch-rate"):
         from tidemark.sources.topics import stream_kafka
 
-        records = stream_kafka(spark, args.servers, args.topic, starting=args.starting_offsets)
+        options = dict(option.split("=", 1) for option in args.kafka_option)
+        records = stream_kafka(spark, args.servers, args.topic, starting=args.starting_offsets, **options)
         if args.job == "cumulative-rate":
             q = jobs.cumulative_rate_job(records, args.checkpoint, topic=args.topic)
         else:
-            q = jobs.batch_rate_job(records, args.topic, args.checkpoint, servers=args.servers)
+            q = jobs.batch_rate_job(records, args.topic, args.checkpoint, servers=args.servers, **options)
         q.awaitTermination()
     elif args.job == "wide-column-preview":
         from tidemark.operators import cells as C

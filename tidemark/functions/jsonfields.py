@@ -63,3 +63,14 @@ def field_int(v: Column, name: str) -> Column:
 def field_integer_number(v: Column, name: str) -> Column:
     """A field as a long only when it is an integer JSON number ('-' or text give null)."""
     return F.when(_field_type(v, name).isin(*_INTEGER_TYPES), F.try_variant_get(v, f"$.{name}", "bigint"))
+
+
+def field_map(v: Column | str) -> Column:
+    """All fields of a parsed object as a map from name to value, whatever characters the names hold."""
+    return F.try_variant_get(_as_col(v), "$", "map<string,variant>")
+
+
+def map_value(fields: Column, name: str, kind: str) -> Column:
+    """One value of a :func:`field_map` as type ``kind``, or as JSON text for ``json``; null where it does not fit."""
+    value = fields[name]
+    return F.to_json(value) if kind == "json" else F.try_variant_get(value, "$", kind)

@@ -47,7 +47,7 @@ def pagerank(edges: DataFrame, iterations: int = 30, damping: float = 0.85, buck
     """
     spark = edges.sparkSession
     shared_root(spark)
-    edges = edges.select("src", "dst").distinct()
+    edges = edges.select("src", "dst")
     table = None
     if bucket_edges:
         edges, table = _bucketed_edges(edges, int(spark.conf.get("spark.sql.shuffle.partitions")))

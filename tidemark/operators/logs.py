@@ -49,6 +49,18 @@ def with_timestamp(lines: DataFrame) -> DataFrame:
     return records(lines).withColumn("time", t).withColumn("timestamp", parse_access_time(t))
 
 
+def infer_fields(parsed: DataFrame) -> dict[str, str]:
+    """Name and type of every field that the records' JSON objects have, by name.
+
+    Fields with values of several types are text; ``json`` stands for nested ones.  Only one row
+    per distinct field name reaches the driver.
+    """
+    entries = parsed.select(F.explode(J.field_map("_v")).alias("name", "value"))
+    kinds = entries.groupBy("name").agg(F.schema_of_variant_agg("value").alias("kind")).orderBy("name")
+    named = {"VARIANT": "string", "VOID": "string", "OBJECT": "json", "ARRAY": "json"}
+    return {r.name: named.get(r.kind.split("<")[0], r.kind.lower()) for r in kinds.collect()}
+
+
 def log_timestamps(lines: DataFrame) -> DataFrame:
     return with_timestamp(lines).select("log_id", "time", "timestamp")
 
@@ -216,42 +228,42 @@ def approx_bytes_quantiles(ingested: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def sliding_host_hits(ingested: DataFrame, threshold: int = 50, length: str = "5 minutes", slide: str = "1 minute"):
-    """``host, window_start, requests`` for windows holding at least ``threshold`` requests."""
-    return (
+def sliding_host_hits(ingested: DataFrame, threshold: int = 50, minutes: int = 5) -> DataFrame:
+    """``host, window_start, requests`` for windows of ``minutes``, one starting each minute, with ``threshold`` requests or more.
+
+    Requests are counted per minute first; the counts, not the records, are spread over their windows.
+    """
+    per_minute = (
         ingested.where(F.col("host").isNotNull())
-        .groupBy("host", F.window("ts", length, slide).alias("w"))
-        .agg(F.count(F.lit(1)).alias("requests"))
+        .groupBy("host", F.window("ts", "1 minute").start.alias("_minute"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        per_minute.groupBy("host", F.window("_minute", f"{minutes} minutes", "1 minute").start.alias("window_start"))
+        .agg(F.sum("_n").alias("requests"))
         .where(F.col("requests") >= threshold)
-        .select("host", F.col("w.start").alias("window_start"), "requests")
     )
 
 
 # ---------------------------------------------------------------------------
 # Sessions: a host's records split where the gap to the previous record is
-# larger than 30 minutes.  Stage 1 works inside (host, five-minute) chunks;
-# stage 2 links the resulting pieces, at most one per chunk for a busy host.
+# larger than 30 minutes.  A five-minute chunk cannot hold such a gap, so its
+# records lie in one session and only its first and last times matter.
 
 
-def _chunked(ingested: DataFrame) -> DataFrame:
-    return ingested.where(F.col("host").isNotNull()).withColumn(
-        "_chunk", F.floor(F.unix_seconds("ts") / F.lit(_CHUNK_SECONDS))
-    )
+def _chunked(ingested: DataFrame, seconds: int = _CHUNK_SECONDS) -> DataFrame:
+    return ingested.where(F.col("host").isNotNull()).withColumn("_chunk", F.floor(F.unix_seconds("ts") / F.lit(seconds)))
 
 
 def sessions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """``host, session_start, session_end, requests``."""
-    secs = F.unix_micros("ts")
-    gap = F.lit(gap_seconds * 1_000_000)
-    w = Window.partitionBy("host", "_chunk").orderBy("ts")
-    rows = _chunked(ingested).withColumn("_us", secs)
-    rows = rows.withColumn(
-        "_new", F.coalesce((F.col("_us") - F.lag("_us").over(w) > gap).cast("int"), F.lit(1))
-    ).withColumn("_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = rows.groupBy("host", "_chunk", "_piece").agg(
-        F.min("_us").alias("_s"), F.max("_us").alias("_e"), F.count(F.lit(1)).alias("_n")
+    """``host, session_start, session_end, requests``; ``gap_seconds`` is at least 1."""
+    if gap_seconds < 1:
+        raise ValueError("gap_seconds must be at least 1")
+    pieces = _chunked(ingested, min(_CHUNK_SECONDS, gap_seconds)).groupBy("host", "_chunk").agg(
+        F.min(F.unix_micros("ts")).alias("_s"), F.max(F.unix_micros("ts")).alias("_e"), F.count(F.lit(1)).alias("_n")
     )
     pw = Window.partitionBy("host").orderBy("_s")
+    gap = F.lit(gap_seconds * 1_000_000)
     linked = pieces.withColumn(
         "_new", F.coalesce((F.col("_s") - F.lag("_e").over(pw) > gap).cast("int"), F.lit(1))
     ).withColumn("_sid", F.sum("_new").over(pw.rowsBetween(Window.unboundedPreceding, 0)))
@@ -307,41 +319,63 @@ def hourly_host_traffic(ingested: DataFrame) -> DataFrame:
     )
 
 
-def traffic_anomalies(
-    ingested: DataFrame, z_threshold: float = 3.0, min_hours: int = 24, min_requests: int = 5
-) -> DataFrame:
-    """Hours whose request count departs from the host's normal hourly traffic.
-
-    A host's baseline covers every hour from its first to its last active hour,
-    silent hours counting as zero.  Mean and standard deviation come from the
-    sums of counts and of squared counts over active hours (zeros add
-    nothing), so no host-by-hour grid is built.  An active hour is flagged when
-    its z-score against that baseline exceeds ``z_threshold`` and it holds at
-    least ``min_requests`` requests (for sparse hosts a z-score alone flags
-    every second request).  Only hosts active in at least ``min_hours``
-    distinct hours are scored: a host seen in a handful of hours has no normal
-    traffic to depart from.  Output:
-    ``host, hour, requests, mean_requests, std_requests, z_score``.
+def _hourly_baseline(hours: Column, total: Column, squares: Column) -> tuple[Column, Column]:
+    """Mean and deviation of hourly counts, from their number, sum and sum of squares.
+
+    Counts of independent requests vary by the root of their mean at least, so the deviation is
+    never taken smaller.  That keeps single requests of quiet hosts from standing out.
+    """
+    mean = total / hours
+    variance = (squares - hours * mean * mean) / F.greatest(hours - 1, F.lit(1))
+    return mean, F.sqrt(F.greatest(variance, mean, F.lit(1.0)))
+
+
+def traffic_anomalies(ingested: DataFrame, z_threshold: float = 3.0, min_hours: int = 24) -> DataFrame:
+    """Hours and silent stretches that depart from a host's normal hourly traffic.
+
+    A host's baseline covers every hour from its first to its last active hour, silent hours
+    counting as zero.  A host seen over less than ``min_hours`` has no normal traffic of its own
+    yet; its hours are held against those of all hosts.  A silent stretch, between two active
+    hours or from the last one to the end of the data, is judged as a whole and only for hosts
+    with a baseline of their own.
+
+    Output: ``host, hour, hours, requests, mean_requests, std_requests, z_score``, where ``hour``
+    is the first of ``hours`` hours that together hold ``requests``.
     """
-    hourly = hourly_host_traffic(ingested)
-    span = (F.unix_seconds(F.max("hour")) - F.unix_seconds(F.min("hour"))) / F.lit(3600) + 1
-    base = hourly.groupBy("host").agg(
-        span.alias("_n"),
-        F.count(F.lit(1)).alias("_active"),
+    hourly = materialize(hourly_host_traffic(ingested))
+    hour_number = F.floor(F.unix_seconds("hour") / F.lit(3600))
+    per_host = hourly.groupBy("host").agg(
+        (F.max(hour_number) - F.min(hour_number) + 1).alias("_n"),
         F.sum("requests").cast("double").alias("_s"),
-        F.sum(F.col("requests") * F.col("requests")).cast("double").alias("_ss"),
+        F.sum(F.col("requests").cast("double") * F.col("requests")).alias("_ss"),
+    )
+    all_mean, all_std = _hourly_baseline(F.sum("_n"), F.sum("_s"), F.sum("_ss"))
+    own = F.col("_n") >= min_hours
+    mean, std = _hourly_baseline(F.col("_n"), F.col("_s"), F.col("_ss"))
+    baselines = per_host.select(
+        "host",
+        own.alias("_own"),
+        F.when(own, mean).otherwise(per_host.agg(all_mean).scalar()).alias("mean_requests"),
+        F.when(own, std).otherwise(per_host.agg(all_std).scalar()).alias("std_requests"),
+    )
+    next_active = F.coalesce(
+        F.lead(hour_number).over(Window.partitionBy("host").orderBy("hour")),
+        hourly.agg(F.max(hour_number) + 1).scalar(),
     )
-    mean = F.col("_s") / F.col("_n")
-    var = (F.col("_ss") - F.col("_n") * mean * mean) / (F.col("_n") - 1)
-    base = base.where(F.col("_active") >= min_hours).select(
-        "host", mean.alias("mean_requests"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_requests")
+    active = F.struct("hour", F.lit(1).cast("bigint").alias("hours"), "requests")
+    silent = F.struct(
+        F.timestamp_seconds((F.col("_h") + 1) * 3600).alias("hour"), (F.col("_next") - F.col("_h") - 1).alias("hours"),
+        F.lit(0).cast("bigint").alias("requests"),
     )
-    z = (F.col("requests") - F.col("mean_requests")) / F.col("std_requests")
+    stretches = hourly.withColumn("_h", hour_number).withColumn("_next", next_active).select("host", F.inline(F.array(active, silent)))
+    z = (F.col("requests") - F.col("hours") * F.col("mean_requests")) / (F.sqrt("hours") * F.col("std_requests"))
     return (
-        hourly.join(base.where(F.col("std_requests") > 0), "host")
+        stretches.where("hours > 0")
+        .join(baselines, "host")
+        .where(F.col("_own") | (F.col("requests") > 0))
         .withColumn("z_score", z)
-        .where((F.abs(F.col("z_score")) > z_threshold) & (F.col("requests") >= min_requests))
-        .select("host", "hour", "requests", "mean_requests", "std_requests", "z_score")
+        .where(F.abs("z_score") > z_threshold)
+        .select("host", "hour", "hours", "requests", "mean_requests", "std_requests", "z_score")
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.logtime import utc_date
+from tidemark.session import materialize
 
 CATEGORICAL = ("property_type", "duration", "old_new", "district")
 HOLDOUT_BUCKETS = 5
@@ -36,22 +37,22 @@ def features(current: DataFrame) -> DataFrame:
 
 
 def pipeline(reg_param: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["t"], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="normal")
-    return Pipeline(stages=[*idx, enc, vec, lr])
-
-
-def train(current: DataFrame) -> PipelineModel:
-    """Fit the pipeline on the sales that are not held out."""
-    return pipeline().fit(features(current).where(~F.col("held_out")))
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def score_held_out(current: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """``transaction_id, price, predicted_price, abs_pct_error`` for every held-out sale."""
-    model = model or train(current)
-    scored = model.transform(features(current).where(F.col("held_out")))
+    """``transaction_id, price, predicted_price, abs_pct_error`` for every held-out sale.
+
+    Without a ``model``, one is fitted on the other sales.  The features are stored once, as
+    indexing, fitting and scoring each read them.
+    """
+    rows = materialize(features(current))
+    model = model or pipeline().fit(rows.where(~F.col("held_out")))
+    scored = model.transform(rows.where(F.col("held_out")))
     pred = F.exp("prediction")
     return scored.select(
         "transaction_id",

@@ -6,10 +6,8 @@
    bucket.  Each file is paired with the smallest path of every bucket it is
    in (a star, not all pairs), so a large cluster of copies yields one pair
    per member rather than a quadratic number.
-3. Signatures are materialized once, as bucketing and both sides of the
-   candidate check read them.  Candidate pairs keep those whose signatures
-   agree on at least ``threshold`` of their positions (an unbiased Jaccard
-   estimate).
+3. For the candidate pairs alone the token sets are compared exactly, by a
+   join on (file, token), and pairs of ``threshold`` or more are kept.
 
 With 16 bands of 4 rows, two files of Jaccard similarity s share a bucket
 with probability 1 - (1 - s**4)**16: 0.9998 at s = 0.8 and 0.64 at s = 0.5,
@@ -18,8 +16,6 @@ so near copies are almost never missed.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,41 +25,41 @@ from tidemark.session import materialize
 
 def signatures(lines: DataFrame, bands: int = 16, rows: int = 4) -> DataFrame:
     """``path, sig`` (array of ``bands * rows`` MinHash values) for files with tokens."""
-    distinct = words(lines, keep=("path",)).distinct()
     mins = [F.min(F.xxhash64(F.lit(i), F.col("word"))).alias(f"h{i}") for i in range(bands * rows)]
-    return distinct.groupBy("path").agg(*mins).select(
+    return words(lines, keep=("path",)).groupBy("path").agg(*mins).select(
         "path", F.array(*[F.col(f"h{i}") for i in range(bands * rows)]).alias("sig")
     )
 
 
+def exact_similarity(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``path_a, path_b, similarity``: shared tokens over all tokens of each pair of files.
+
+    Only files in ``pairs`` are tokenized again.  Tokens are joined, not gathered per file, so a
+    file may be of any size.
+    """
+    files = pairs.select(F.explode(F.array("path_a", "path_b")).alias("path"))
+    tokens = materialize(words(lines.join(files, "path", "left_semi"), keep=("path",)).select("path", "word").distinct())
+    sizes = tokens.groupBy("path").agg(F.count(F.lit(1)).alias("size"))
+    a, b = tokens.withColumnRenamed("path", "path_a"), tokens.withColumnRenamed("path", "path_b")
+    common = pairs.join(a, "path_a").join(b, ["path_b", "word"]).groupBy("path_a", "path_b").agg(F.count(F.lit(1)).alias("common"))
+    size_a, size_b = (sizes.select(F.col("path").alias(p), F.col("size").alias(f"size_{p[-1]}")) for p in ("path_a", "path_b"))
+    union = F.col("size_a") + F.col("size_b") - F.col("common")
+    return common.join(size_a, "path_a").join(size_b, "path_b").select("path_a", "path_b", (F.col("common") / union).alias("similarity"))
+
+
 def near_duplicate_pairs(lines: DataFrame, threshold: float = 0.8, bands: int = 16, rows: int = 4) -> DataFrame:
     """``path_a, path_b, similarity``: each file paired with a representative it nearly equals.
 
     ``path_a`` is the smallest path of a shared bucket, ``path_b`` the other
-    file; ``similarity`` is the estimated Jaccard similarity of their token sets.
+    file; ``similarity`` is the exact Jaccard similarity of their token sets.
     """
-    sig = materialize(signatures(lines, bands, rows))
-    band_keys = F.array(
-        *[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)]
-    )
-    buckets = sig.select("path", F.posexplode(band_keys).alias("band", "bucket"))
+    band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
+    buckets = materialize(signatures(lines, bands, rows).select("path", F.posexplode(band_keys).alias("band", "bucket")))
     reps = buckets.groupBy("band", "bucket").agg(F.min("path").alias("path_a"))
-    cand = (
+    candidates = (
         buckets.join(reps, ["band", "bucket"])
         .where(F.col("path") != F.col("path_a"))
         .select("path_a", F.col("path").alias("path_b"))
         .distinct()
     )
-    a = sig.select(F.col("path").alias("path_a"), F.col("sig").alias("sig_a"))
-    b = sig.select(F.col("path").alias("path_b"), F.col("sig").alias("sig_b"))
-    n = bands * rows
-    agree = reduce(
-        lambda x, y: x + y,
-        [F.when(F.col("sig_a")[i] == F.col("sig_b")[i], 1).otherwise(0) for i in range(n)],
-    )
-    return (
-        cand.join(a, "path_a")
-        .join(b, "path_b")
-        .select("path_a", "path_b", (agree / F.lit(float(n))).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    return exact_similarity(lines, materialize(candidates)).where(F.col("similarity") >= threshold)

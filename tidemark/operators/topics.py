@@ -89,11 +89,11 @@ def behind_newest(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     removed first by a map-side combined de-duplication, so many copies of one
     record do not pile up in one block.
     """
-    keyed = dedup(records).select("topic", "partition", "offset", "timestamp").withColumn(
-        "_blk", F.floor(F.col("offset") / F.lit(block))
-    )
+    blk = F.floor(F.col("offset") / F.lit(block))
+    keyed = dedup(records).select("topic", "partition", "offset", "timestamp", blk.alias("_blk"))
     blk_key = ["topic", "partition", "_blk"]
-    summary = keyed.groupBy(*blk_key).agg(F.max("timestamp").alias("_bmax"))
+    # Copies of a record do not change a maximum, so the summary needs no de-duplication.
+    summary = records.withColumn("_blk", blk).groupBy(*blk_key).agg(F.max("timestamp").alias("_bmax"))
     prior = Window.partitionBy("topic", "partition").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*blk_key, F.max("_bmax").over(prior).alias("_carry"))
     w = Window.partitionBy(*blk_key).orderBy("offset")

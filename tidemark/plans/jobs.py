@@ -25,10 +25,6 @@ from tidemark.sources.jdbc import prefix_scan
 from tidemark.streaming import rates as R
 from tidemark.streaming.runner import EVERY_10_SECONDS, start_console, start_foreach_batch
 
-# Text fields of an access-log record, in export order.
-LOG_TEXT_FIELDS = ("time", "host", "ident", "user", "method", "path", "protocol", "status", "bytes", "referer", "agent", "trace_id")
-
-
 def word_frequency_job(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     counts = word_counts(spark.read.text(input_folder))
     write_csv(counts, f"{output_folder}/df", header=False, mode="overwrite", num_files=1, order_by=[F.desc("count"), F.asc("word")])
@@ -44,14 +40,24 @@ def log_lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def log_export(stamped: DataFrame) -> DataFrame:
-    """Records with their fields as text, ``headers`` as JSON text, and ``timestamp``."""
-    v = F.col("_v")
-    return stamped.select(
-        *[J.field_text(v, f).alias(f) for f in LOG_TEXT_FIELDS],
-        F.to_json(F.try_variant_get(v, "$.headers", "variant")).alias("headers"),
-        "timestamp",
-    )
+def log_export(stamped: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+    """Records with a column for every JSON field, ``timestamp``, and ``_corrupt_record`` for unreadable lines.
+
+    ``fields`` names the fields and their types; by default they are inferred in one pass over all
+    records.  Nested fields become JSON text.  A field whose name an earlier column has, in any
+    letter case, gets underscores appended.
+    """
+    fields = L.infer_fields(stamped) if fields is None else fields
+    taken = {"_corrupt_record", "timestamp"}
+    columns = []
+    for field, kind in fields.items():
+        name = field
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(J.map_value(F.col("_fields"), field, kind).alias(name))
+    corrupt = F.when(F.col("_v").isNull(), F.col("line")).alias("_corrupt_record")
+    return stamped.withColumn("_fields", J.field_map("_v")).select(corrupt, *columns, "timestamp")
 
 
 def log_daily_report_job(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -83,6 +89,8 @@ def cumulative_rate_job(records: DataFrame, checkpoint: str, name: str = "rps",
     return start_console(stream, checkpoint, name, "complete", trigger)
 
 
-def batch_rate_job(records: DataFrame, topic: str, checkpoint: str, servers: str | None = None, archive: str | None = None, trigger: dict = EVERY_10_SECONDS):
+def batch_rate_job(records: DataFrame, topic: str, checkpoint: str, servers: str | None = None, archive: str | None = None, trigger: dict = EVERY_10_SECONDS, **kafka_options: str):
+    """Publish each batch's rate; ``kafka_options`` (such as ``kafka.security.protocol``) go to the Kafka writer."""
     stream = records.where(F.col("topic") == topic)
-    return start_foreach_batch(stream, R.publish_batch_rate(servers=servers, archive=archive), checkpoint, "append", trigger)
+    publish = R.publish_batch_rate(servers=servers, archive=archive, **kafka_options)
+    return start_foreach_batch(stream, publish, checkpoint, "append", trigger)

@@ -53,7 +53,7 @@ def export_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     export = log_export(L.with_timestamp(_lines(spark, tables_dir)))
     write_csv(export, f"{out}/records", header=False, num_files=None)
     write_schema_file(export, f"{out}/schema.txt")
-    return spark.read.schema(export.schema).csv(f"{out}/records")
+    return read_csv(spark, f"{out}/records", export.schema)
 
 
 def log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def write_csv(
     single file is sorted (for one file: gather, then sort within the task,
     which costs one shuffle rather than a range sort plus a gather).  With
     ``num_files=None`` the data keeps its partitioning and a requested order
-    is a distributed range sort.
+    is a distributed range sort.  White space around values is kept.
     """
     out = flatten_nested(df)
     if num_files == 1:
@@ -49,10 +49,11 @@ def write_csv(
             out = out.sortWithinPartitions(*order_by)
     elif order_by:
         out = out.orderBy(*order_by)
-    out.write.mode(mode).options(header=str(header).lower(), **options).csv(path)
+    as_is = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    out.write.mode(mode).options(header=str(header).lower(), **{**as_is, **options}).csv(path)
 
 
-def read_csv(spark, path: str, schema: str, header: bool = False) -> DataFrame:
+def read_csv(spark, path: str, schema: str | T.StructType, header: bool = False) -> DataFrame:
     """Read what :func:`write_csv` wrote, with line breaks, empty strings and nulls as they were."""
     reader = spark.read.schema(schema).options(header=str(header).lower(), multiLine="true")
     # The writer leaves a null empty and quotes an empty string; a null marker that never occurs keeps them apart.
