@@ -243,7 +243,7 @@ def test_daily_report_exports_every_field(spark, tmp_dir):
     kinds = "c string, ts_ int, h string, mixed string, new string, status int, time string, timestamp timestamp"
     got = rows(read_csv(spark, f"{tmp_dir}/out/df2", kinds), "c", "ts_", "h", "mixed", "new", "status")
     assert got == sorted([
-        (None, None, '{"x":[1]}', None, " padded ", 200), (None, 5, None, "1", None, 404),
+        (None, None, '{"x":[1]}', None, "padded", 200), (None, 5, None, "1", None, 404),
         (None, None, None, "a\nb", None, None), ("broken", None, None, None, None, None),
     ], key=repr)
     assert rows(read_csv(spark, f"{tmp_dir}/out/df3", "y int, m int, d int, n int")) == sorted(

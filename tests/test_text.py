@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import kept_tokens, utf16_length
 from tidemark.operators import words as W
+from tidemark.plans.jobs import word_frequency_job
+from tidemark.sinks.files import read_csv
 from tidemark.sources.files import read_lines
 
 from frames import rows
@@ -91,3 +93,12 @@ def test_read_lines_numbers_lines_across_splits(spark, tmp_dir):
     assert all(out[(f"tiny{i}.txt", 2)] == f"b{i}" for i in range(5))
     assert all(out[("sub/big.txt", i + 1)] == big[i] for i in range(3000))
     assert [out[("small.txt", i)] for i in range(1, 7)] == ["one", "two", "three", "", "   ", "last"]
+
+
+def test_word_frequency_file_keeps_tabs_of_tokens(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/a.txt", "w") as out:
+        out.write("foo \tfoo foo\t foo\n")
+    word_frequency_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    got = rows(read_csv(spark, f"{tmp_dir}/out/df", "word string, count long"))
+    assert got == sorted([("foo", 2), ("\tfoo", 1), ("foo\t", 1)], key=repr)

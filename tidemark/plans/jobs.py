@@ -20,14 +20,15 @@ from tidemark.functions import jsonfields as J
 from tidemark.operators import logs as L
 from tidemark.operators import prices as P
 from tidemark.operators.words import word_counts
-from tidemark.sinks.files import write_csv, write_schema_file
+from tidemark.sinks.files import KEEP_SPACES, write_csv, write_schema_file
 from tidemark.sources.jdbc import prefix_scan
 from tidemark.streaming import rates as R
 from tidemark.streaming.runner import EVERY_10_SECONDS, start_console, start_foreach_batch
 
 def word_frequency_job(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     counts = word_counts(spark.read.text(input_folder))
-    write_csv(counts, f"{output_folder}/df", header=False, mode="overwrite", num_files=1, order_by=[F.desc("count"), F.asc("word")])
+    write_csv(counts, f"{output_folder}/df", header=False, mode="overwrite", num_files=1, order_by=[F.desc("count"), F.asc("word")],
+              **KEEP_SPACES)  # tokens may begin or end with tabs
     return counts
 
 

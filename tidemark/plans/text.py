@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import similarity as S
 from tidemark.operators import words as W
 from tidemark.session import read_table, scratch_path
-from tidemark.sinks.files import write_csv
+from tidemark.sinks.files import KEEP_SPACES, write_csv
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = f"{out}/counts"
     counts.write.parquet(stored)
     result = spark.read.parquet(stored)
-    write_csv(result, f"{out}/df", header=False, mode="overwrite", num_files=1, order_by=[F.desc("count"), F.asc("word")])
+    write_csv(result, f"{out}/df", header=False, mode="overwrite", num_files=1, order_by=[F.desc("count"), F.asc("word")],
+              **KEEP_SPACES)  # tokens may begin or end with tabs
     return result
 
 

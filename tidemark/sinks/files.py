@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Writer options that keep white space around values.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def flatten_nested(df: DataFrame) -> DataFrame:
     """Nested columns (struct, array, map, variant) as JSON text, since CSV holds only scalars."""
     cols = []
@@ -36,7 +40,8 @@ def write_csv(
     single file is sorted (for one file: gather, then sort within the task,
     which costs one shuffle rather than a range sort plus a gather).  With
     ``num_files=None`` the data keeps its partitioning and a requested order
-    is a distributed range sort.  White space around values is kept.
+    is a distributed range sort.  White space around values is trimmed
+    unless :data:`KEEP_SPACES` is among the options.
     """
     out = flatten_nested(df)
     if num_files == 1:
@@ -49,8 +54,7 @@ def write_csv(
             out = out.sortWithinPartitions(*order_by)
     elif order_by:
         out = out.orderBy(*order_by)
-    as_is = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    out.write.mode(mode).options(header=str(header).lower(), **{**as_is, **options}).csv(path)
+    out.write.mode(mode).options(header=str(header).lower(), **options).csv(path)
 
 
 def read_csv(spark, path: str, schema: str | T.StructType, header: bool = False) -> DataFrame:
