@@ -2,6 +2,7 @@ import datetime as dt
 import itertools
 import os
 
+import pytest
 
 from tidemark.sources.topics import RECORD_SCHEMA, stream_archive
 from tidemark.streaming import rates as R
@@ -75,6 +76,21 @@ def test_key_state_counts_each_record_once(spark, tmp_dir):
     assert got == {"h": 2, "g": 1}
 
 
+def test_rows_dropped_by_a_watermark_raise(spark, tmp_dir):
+    # Spark filters late rows by the watermark of the batch before the last, so the old rows come third.
+    for i, day in enumerate(("2025-01-03", "2025-01-03", "2025-01-01")):
+        write_batch(spark, f"{tmp_dir}/in", f"batch-{i}", 5, start=5 * i, t0=f"{day} 00:00:00")
+    stream = stream_archive(spark, f"{tmp_dir}/in", recursive=True, files_per_trigger=1)
+    for delay in ("1 hour", "3 days"):
+        counts = R.window_rate(stream, watermark=delay)
+        query = start_batch_log(counts, f"{tmp_dir}/{delay[0]}", f"{tmp_dir}/cp{delay[0]}", "update", UNTIL_DONE)
+        if delay == "1 hour":
+            with pytest.raises(RuntimeError, match="late rows"):
+                run_until_done(query)
+        else:
+            run_until_done(query)
+
+
 def test_price_updates_merge_and_tombstones(spark, tmp_dir):
     src, out = f"{tmp_dir}/in", f"{tmp_dir}/out"
     base = dt.datetime(2025, 1, 1, tzinfo=UTC)

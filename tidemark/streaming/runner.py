@@ -60,11 +60,14 @@ def start_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequenc
 
 
 def run_until_done(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise err
+    """Wait for an ``availableNow`` query to finish; raises when it fails or its watermark drops late rows."""
+    finished = False
+    while not finished:
+        finished = query.awaitTermination(5)
+        dropped = sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+        if dropped:
+            query.stop()
+            raise RuntimeError(f"late rows were dropped ({dropped} or more): the watermark needs a longer delay")
 
 
 def _batches(spark: SparkSession, path: str) -> DataFrame | None:
