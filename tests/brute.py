@@ -466,4 +466,84 @@ def cases(sf):
             mx = r.timestamp if mx is None else max(mx, r.timestamp)
         dis.append((t, p, len(g), ooo, md))
     check('topic_partition_disorder', dis, ['topic', 'partition', 'records', 'out_of_order', 'max_delay_seconds'])
+
+    # --- purchase funnel and field types
+    reached = collections.defaultdict(lambda: [0, 0, 0])
+    funnel = ('/product', '/cart', '/checkout')
+    for host, g in ingest(sf).dropna(subset=['host']).groupby('host'):
+        start = last = None
+        at = 0
+        for r in [*g.sort_values(['ts', 'log_id']).itertuples(), None]:
+            if last is None or r is None or (r.ts - last).total_seconds() > 1800:
+                if last is not None:
+                    for i in range(3): reached[start.date()][i] += at > i
+                if r is None: break
+                start, at = r.ts, 0
+            last = r.ts
+            page = (r.path or '').split('?')[0]
+            if at < 3 and (page == funnel[at] or page.startswith(funnel[at] + '/')): at += 1
+    check('log_purchase_funnel', [(d, i + 1, n) for d, c in reached.items() for i, n in enumerate(c)], ['day', 'step', 'sessions'])
+    seen = collections.defaultdict(list)
+    for log_id, source, line_no, line, o in recs:
+        for name, value in ({'_corrupt_record': line} if o is None else o).items():
+            seen[name].append(value)
+    check('log_schema', [(n, type_of(v), sum(x is not None for x in v)) for n, v in seen.items()], ['field', 'type', 'filled'])
+
+    # --- comparable sales and the price index
+    current = merge_current(sf)
+    current['pc'] = current.postcode.map(norm_pc)
+    current['day'] = current.date_of_transfer.map(lambda t: t.date().toordinal())
+    where = {}
+    for r in project(load(sf, 'postcode_cells'), PCS).sort_values('pk').itertuples():
+        try: where.setdefault(r.postcode, (float(r.latitude), float(r.longitude)))
+        except (TypeError, ValueError): pass
+    sold = current[current.price.notna() & current.pc.isin([p for p in where if p is not None])]
+    lat, lon = np.radians(np.array([where[p] for p in sold.pc])).T
+    price, day, kind = sold.price.to_numpy(float), sold.day.to_numpy(), sold.property_type.to_numpy()
+    compared = []
+    for i, r in enumerate(sold.itertuples()):
+        h = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat) * np.cos(lat[i]) * np.sin((lon - lon[i]) / 2) ** 2
+        like = (2 * 6371 * np.arcsin(np.sqrt(h)) <= 1) & (day < day[i]) & (day >= day[i] - 365) & (kind == kind[i])
+        compared.append((r.transaction_id, int(r.price), int(like.sum()), price[like].mean() if like.any() else None))
+    check('comparable_sales', compared, ['transaction_id', 'price', 'comparables', 'avg_price'])
+    pairs = []
+    resold = current[current.pc.notna() & (current.price > 0)]
+    street = resold.street.map(lambda x: x.strip(' ').upper() if isinstance(x, str) else None)
+    for _, g in resold.assign(street=street).groupby(['pc', 'paon', 'saon', 'street'], dropna=False):
+        g = list(g.sort_values(['date_of_transfer', 'last_id']).itertuples())
+        pairs += [(a.date_of_transfer.year, b.date_of_transfer.year, math.log(b.price / a.price)) for a, b in zip(g, g[1:])]
+    pairs = [p for p in pairs if p[0] != p[1]]
+    linked = {min((p[0] for p in pairs), default=None)}
+    for _ in range(100): linked |= {y for p in pairs if linked & set(p[:2]) for y in p[:2]}
+    years = sorted(y for y in linked if y is not None)
+    pairs = [p for p in pairs if p[0] in linked]
+    design = np.array([[(y == p[1]) - (y == p[0]) for y in years[1:]] for p in pairs], dtype=float).reshape(len(pairs), -1)
+    level = [0, *np.linalg.lstsq(design, np.array([p[2] for p in pairs]), rcond=None)[0]] if pairs else []
+    check('sale_price_index', [(y, 100 * math.exp(b), sum(y in p[:2] for p in pairs)) for y, b in zip(years, level)], ['year', 'index_value', 'pairs'])
+
+    # --- replayed topics and live district prices
+    again = []
+    for _, g in trd.groupby(['topic', 'partition']):
+        again += [(r.topic, r.partition, i + 1, r.key, r.value, r.timestamp) for i, r in enumerate(g.sort_values('offset').itertuples())]
+    check('topic_replay', again, ['topic', 'partition', 'replay_no', 'key', 'value', 'timestamp'])
+    named = {}
+    for r in project(load(sf, 'postcode_cells'), {'postcode': ('address', 'county'), 'district': ('address', 'district')}).sort_values('pk').itertuples():
+        named.setdefault(r.postcode, r.district)
+    by_district = collections.defaultdict(list)
+    for key, sale_price, _, postcode in live:
+        by_district[named.get(postcode)].append(sale_price)
+    check('stream_district_prices', [(d, len(v), sum(v) / len(v)) for d, v in by_district.items()], ['district', 'sales', 'avg_price'])
     return found
+
+
+def type_of(values):
+    """The narrowest type of JSON values, as the field report names it."""
+    values = [v for v in values if v is not None]
+    if values and all(isinstance(v, bool) for v in values): return 'boolean'
+    if values and all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in values):
+        return 'bigint' if all(isinstance(v, int) and -2**63 <= v < 2**63 for v in values) else 'double'
+    if values and all(isinstance(v, list) for v in values): return f'array<{type_of([x for v in values for x in v])}>'
+    if values and all(isinstance(v, dict) for v in values):
+        names = sorted({n for v in values for n in v})
+        return 'struct<' + ','.join(f'{n}:{type_of([v.get(n) for v in values])}' for n in names) + '>'
+    return 'string'

@@ -40,6 +40,8 @@ QUERIES = {
     "log_sessions": logs.log_sessions,
     "log_page_transitions": logs.log_page_transitions,
     "log_sliding_host_hits": logs.log_sliding_host_hits,
+    "log_purchase_funnel": logs.log_purchase_funnel,
+    "log_schema": logs.log_schema,
     "log_arrival_lag": logs.log_arrival_lag,
     "referrer_page_rank": logs.referrer_page_rank,
     "price_paid_merge": prices.price_paid_merge,
@@ -55,6 +57,8 @@ QUERIES = {
     "jdbc_prefix_scan": prices.jdbc_prefix_scan,
     "street_average_price": prices.street_average_price,
     "csv_with_header": prices.csv_with_header,
+    "comparable_sales": prices.comparable_sales,
+    "sale_price_index": prices.sale_price_index,
     "price_grid_summary": prices.price_grid_summary,
     "wide_column_scan": cells.wide_column_scan,
     "postcode_catalog_scan": cells.postcode_catalog_scan,
@@ -76,6 +80,7 @@ QUERIES = {
     "bulk_index_export": topics.bulk_index_export,
     "topic_log_events": topics.topic_log_events,
     "topic_write": topics.topic_write,
+    "topic_replay": topics.topic_replay,
     "stream_cumulative_rate": streams.stream_cumulative_rate,
     "stream_interval_rate": streams.stream_interval_rate,
     "stream_rate_per_topic": streams.stream_rate_per_topic,
@@ -83,6 +88,7 @@ QUERIES = {
     "stream_key_state": streams.stream_key_state,
     "topic_stream_decode": streams.topic_stream_decode,
     "price_updates_apply": streams.price_updates_apply,
+    "stream_district_prices": streams.stream_district_prices,
 }
 
 

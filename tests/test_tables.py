@@ -19,6 +19,7 @@ CASES = {
     "bigram_counts": (text.bigram_frequency, text.BIGRAM_COUNTS_SQL),
     "repeated_lines": (text.repeated_lines, text.REPEATED_LINES_SQL),
     "tf_idf": (text.tf_idf, text.TF_IDF_SQL),
+    "replayed_records": (topics.topic_replay, topics.REPLAY_SQL),
     "current_sales": (prices.price_paid_merge, prices.CURRENT_SALES_SQL),
     "median_by_district": (prices.price_median_by_district, prices.MEDIAN_BY_DISTRICT_SQL),
     "monthly_by_district": (prices.price_monthly_by_district, prices.MONTHLY_BY_DISTRICT_SQL),

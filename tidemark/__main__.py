@@ -5,15 +5,18 @@
     python -m tidemark street-average-price --jdbc-url URL --table T --user U --password P <output-folder>
     python -m tidemark cumulative-rate --servers HOST:9092 --checkpoint DIR
     python -m tidemark batch-rate --servers HOST:9092 --topic stream1 --checkpoint DIR
+    python -m tidemark replay-topics --servers HOST:9093 --truststore FILE <topic-archive>
     python -m tidemark wide-column-preview <entry-cells> <postcode-cells>
 
 The session's ``spark.checkpoint.dir`` must name a shared folder for the jobs
-that checkpoint; stream jobs run until stopped.
+that checkpoint; stream jobs run until stopped.  ``replay-topics`` takes the truststore's password from the
+environment variable ``TRUSTSTORE_PASSWORD``.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +54,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--starting-offsets", default="latest")
         p.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE",
                        help="option of the Kafka reader and writer, such as kafka.security.protocol=SSL; repeatable")
+    p = sub.add_parser("replay-topics")
+    p.add_argument("--servers", required=True)
+    p.add_argument("--security-protocol", default="SSL")
+    p.add_argument("--truststore", default=None)
+    p.add_argument("archive")
     p = sub.add_parser("wide-column-preview")
     p.add_argument("entry_cells")
     p.add_argument("postcode_cells")
@@ -79,6 +87,9 @@ def main(argv: list[str] | None = None) -> None:
         else:
             q = jobs.batch_rate_job(records, args.topic, args.checkpoint, servers=args.servers, **options)
         q.awaitTermination()
+    elif args.job == "replay-topics":
+        records = spark.read.parquet(args.archive)
+        jobs.replay_job(records, args.servers, args.security_protocol, args.truststore, os.environ.get("TRUSTSTORE_PASSWORD"))
     elif args.job == "wide-column-preview":
         from tidemark.operators import cells as C
         from tidemark.sources.cells import ENTRIES_CATALOG, POSTCODES_CATALOG, project

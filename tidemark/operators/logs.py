@@ -61,6 +61,38 @@ def infer_fields(parsed: DataFrame) -> dict[str, str]:
     return {r.name: named.get(r.kind.split("<")[0], r.kind.lower()) for r in kinds.collect()}
 
 
+def _plain_type(kind: Column) -> Column:
+    """A type as ``schema_of_variant_agg`` prints it, in the names of :func:`field_types`.
+
+    Field names with special characters stand between backticks; an even number of backticks
+    follows everything outside of them.
+    """
+    outside = r"(?=(?:[^`]*`[^`]*`)*[^`]*\z)"
+    for found, plain in (
+        (r"(?<![^<, ])DECIMAL\([0-9]+,\s*[0-9]+\)", "double"), (r"(?<![^<, ])(DOUBLE|FLOAT)(?!:)", "double"),
+        (r"(?<![^<, ])(BIGINT|INT|SMALLINT|TINYINT)(?!:)", "bigint"), (r"(?<![^<, ])BOOLEAN(?!:)", "boolean"),
+        (r"(?<![^<, ])(STRING|VARIANT|VOID)(?!:)", "string"), ("OBJECT<", "struct<"), ("ARRAY<", "array<"),
+        (r"(?<=[:,])\s+", ""),
+    ):
+        kind = F.regexp_replace(kind, found + outside, plain)
+    return F.replace(F.regexp_replace(kind, "(?<!`)`(?!`)", ""), F.lit("``"), F.lit("`"))
+
+
+def field_types(lines: DataFrame) -> DataFrame:
+    """``field, type, filled`` for every top-level field of the records' JSON objects.
+
+    ``type`` is the narrowest that holds all values: bigint, double, boolean, string, array or struct.
+    Values of different kinds, and nulls alone, are string.  ``filled`` counts the values that are
+    not null.  Lines that are not one JSON object count as values of ``_corrupt_record``.
+    """
+    corrupt = F.create_map(F.lit("_corrupt_record"), F.parse_json(F.lit('""')))
+    fields = records(lines).select(F.explode(F.coalesce(J.field_map("_v"), corrupt)).alias("field", "value"))
+    filled = F.col("value").isNotNull() & ~F.is_variant_null("value")
+    return fields.groupBy("field").agg(F.schema_of_variant_agg("value").alias("type"), F.count_if(filled).alias("filled")).select(
+        "field", _plain_type(F.col("type")).alias("type"), "filled"
+    )
+
+
 def log_timestamps(lines: DataFrame) -> DataFrame:
     return with_timestamp(lines).select("log_id", "time", "timestamp")
 
@@ -255,18 +287,23 @@ def _chunked(ingested: DataFrame, seconds: int = _CHUNK_SECONDS) -> DataFrame:
     return ingested.where(F.col("host").isNotNull()).withColumn("_chunk", F.floor(F.unix_seconds("ts") / F.lit(seconds)))
 
 
-def sessions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """``host, session_start, session_end, requests``; ``gap_seconds`` is at least 1."""
-    if gap_seconds < 1:
-        raise ValueError("gap_seconds must be at least 1")
-    pieces = _chunked(ingested, min(_CHUNK_SECONDS, gap_seconds)).groupBy("host", "_chunk").agg(
+def _session_chunks(chunked: DataFrame, gap_seconds: int) -> DataFrame:
+    """One row per host and chunk with its first and last time, its records and the session ``_sid`` that it lies in."""
+    pieces = chunked.groupBy("host", "_chunk").agg(
         F.min(F.unix_micros("ts")).alias("_s"), F.max(F.unix_micros("ts")).alias("_e"), F.count(F.lit(1)).alias("_n")
     )
     pw = Window.partitionBy("host").orderBy("_s")
     gap = F.lit(gap_seconds * 1_000_000)
-    linked = pieces.withColumn(
+    return pieces.withColumn(
         "_new", F.coalesce((F.col("_s") - F.lag("_e").over(pw) > gap).cast("int"), F.lit(1))
     ).withColumn("_sid", F.sum("_new").over(pw.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def sessions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``host, session_start, session_end, requests``; ``gap_seconds`` is at least 1."""
+    if gap_seconds < 1:
+        raise ValueError("gap_seconds must be at least 1")
+    linked = _session_chunks(_chunked(ingested, min(_CHUNK_SECONDS, gap_seconds)), gap_seconds)
     return linked.groupBy("host", "_sid").agg(
         F.timestamp_micros(F.min("_s")).alias("session_start"),
         F.timestamp_micros(F.max("_e")).alias("session_end"),
@@ -274,6 +311,43 @@ def sessions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     ).drop("_sid")
 
 
+FUNNEL = ("/product", "/cart", "/checkout")
+
+
+def purchase_funnel(ingested: DataFrame, steps: tuple[str, str, str] = FUNNEL) -> DataFrame:
+    """``day, step, sessions``: sessions that start on a UTC day and reach each of three steps in order.
+
+    A record is of a step when its path is the step's or lies below it.  Each chunk of a host's
+    records is reduced to the step that a session has reached after it, for each step it may have reached before.
+    Sessions then combine their chunks in order, so even an endless session is never in one task.
+    """
+    page = page_of(F.col("path"))
+    step = F.coalesce(*[F.when((page == p) | page.startswith(p + "/"), i + 1) for i, p in enumerate(steps)])
+    rows = materialize(_chunked(ingested).select("host", "_chunk", "ts", step.alias("_step"), F.struct("ts", "log_id").alias("_at")))
+
+    chunk = Window.partitionBy("host", "_chunk")
+    placed = rows.where("_step is not null").withColumns({
+        "_first": F.min(F.when(F.col("_step") == 1, F.col("_at"))).over(chunk),
+        "_last": F.max(F.when(F.col("_step") == 3, F.col("_at"))).over(chunk),
+    })
+    second = F.when(F.col("_step") == 2, F.when(F.col("_at") < F.col("_last"), 3).otherwise(2))
+    reached = placed.groupBy("host", "_chunk").agg(F.array(
+        F.greatest(F.max(F.when(F.col("_at") > F.col("_first"), second)), F.max(F.when(F.col("_step") == 1, 1)), F.lit(0)),
+        F.greatest(F.max(second), F.lit(1)),
+        F.greatest(F.max(F.when(F.col("_step") == 3, 3)), F.lit(2)),
+        F.lit(3),
+    ).alias("_after"))
+
+    chunks = _session_chunks(rows, SESSION_GAP_SECONDS).join(reached, ["host", "_chunk"], "left")
+    in_order = F.sort_array(F.collect_list(F.when(F.col("_after").isNotNull(), F.struct("_chunk", "_after"))))
+    furthest = F.aggregate(in_order, F.lit(0), lambda at, c: F.element_at(c["_after"], at + 1))
+    visits = chunks.groupBy("host", "_sid").agg(F.timestamp_micros(F.min("_s")).alias("_start"), furthest.alias("_furthest"))
+    by_day = visits.groupBy(utc_date("_start").alias("day")).agg(
+        *[F.count_if(F.col("_furthest") >= i).alias(f"_{i}") for i in (1, 2, 3)]
+    )
+    return by_day.select("day", F.inline(F.array(*[F.struct(F.lit(i).alias("step"), F.col(f"_{i}").alias("sessions")) for i in (1, 2, 3)])))
+
+
 def page_transitions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``from_path, to_path, moves``: each record and its successor within a session.
 

@@ -7,12 +7,14 @@ Reports over *current* sales start from :func:`merge_current`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.logtime import utc_date, utc_month_start
 from tidemark.functions.postcodes import well_formed_postcode
 from tidemark.operators.ranking import top_k_per_group
+from tidemark.session import materialize
 
 CURRENT_COLUMNS = (
     "transaction_id", "last_id", "price", "date_of_transfer", "postcode", "property_type",
@@ -24,6 +26,11 @@ _CARRIED = (
 )
 
 
+def _property() -> list[Column]:
+    """What tells properties apart."""
+    return [well_formed_postcode("postcode").alias("postcode"), F.col("paon"), F.col("saon"), F.upper(F.trim("street")).alias("street")]
+
+
 def latest_records(sales: DataFrame) -> DataFrame:
     """The deciding record of each transaction, deletes included, with the columns of ``sales``.
 
@@ -127,15 +134,7 @@ def top_streets_by_price(current: DataFrame, k: int = 5, min_sales: int = 5) ->
 
 def repeat_sales(current: DataFrame) -> DataFrame:
     """Properties with at least two current sales, with first and last dates and prices."""
-    prop = current.select(
-        well_formed_postcode("postcode").alias("postcode"),
-        "paon",
-        "saon",
-        F.upper(F.trim("street")).alias("street"),
-        "date_of_transfer",
-        "last_id",
-        "price",
-    ).where(F.col("postcode").isNotNull())
+    prop = current.select(*_property(), "date_of_transfer", "last_id", "price").where(F.col("postcode").isNotNull())
     order = F.struct("date_of_transfer", "last_id")
     return (
         prop.groupBy("postcode", "paon", "saon", "street")
@@ -196,12 +195,11 @@ def street_average_by_district(sales: DataFrame) -> DataFrame:
     )
 
 
-def grid_summary(current: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """Mean current price per 0.1-degree cell, sales located through the postcodes table.
+def located_sales(current: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Current sales with a price, with ``lat`` and ``lon`` of their postcode as exact decimals.
 
-    ``postcodes`` is the projected postcode table (``pk, postcode, latitude,
-    longitude``).  Coordinates are exact decimals, so cell edges are exact.
-    When several postcode rows share a postcode, the smallest pk wins.
+    ``postcodes`` is the projected postcode table (``pk, postcode, latitude, longitude``).
+    When several postcode rows share a postcode, the smallest pk wins.  Other sales are left out.
     """
     lat = F.col("latitude").try_cast("decimal(38,18)")
     lon = F.col("longitude").try_cast("decimal(38,18)")
@@ -210,15 +208,129 @@ def grid_summary(current: DataFrame, postcodes: DataFrame) -> DataFrame:
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("postcode").isNotNull())
         .groupBy("postcode")
         .agg(F.min_by(F.struct("lat", "lon"), "pk").alias("_c"))
+        .select("postcode", "_c.*")
     )
-    sales = current.where(F.col("price").isNotNull()).select(
-        well_formed_postcode("postcode").alias("postcode"), "price"
-    ).where(F.col("postcode").isNotNull())
+    sales = current.where(F.col("price").isNotNull()).withColumn("postcode", well_formed_postcode("postcode"))
+    return sales.where(F.col("postcode").isNotNull()).join(located, "postcode")
+
+
+def grid_summary(current: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Mean current price per 0.1-degree cell; cell edges are exact, as coordinates are decimals."""
     def cell(c):
-        return (F.floor(c * 10) / 10).cast("double")
+        return (F.floor(F.col(c) * 10) / 10).cast("double")
 
     return (
-        sales.join(located, "postcode")
-        .groupBy(cell(F.col("_c.lat")).alias("lat_cell"), cell(F.col("_c.lon")).alias("lon_cell"))
+        located_sales(current, postcodes)
+        .groupBy(cell("lat").alias("lat_cell"), cell("lon").alias("lon_cell"))
         .agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("avg_price"))
     )
+
+
+EARTH_RADIUS_KM = 6371.0
+_CELL_DEGREES = 0.02
+
+
+def places_within(places: DataFrame, km: float) -> DataFrame:
+    """``lat, lon, near_lat, near_lon`` for every two places at most ``km`` apart, each with itself too.
+
+    Each place looks only into the grid cells that a circle of ``km`` around it touches.
+    """
+    reach = km / EARTH_RADIUS_KM
+    lat, lon = F.radians("lat"), F.radians("lon")
+    high = F.lit(float(np.degrees(reach)) + 1e-9)
+    # Near a pole the circle holds all longitudes.
+    wide = F.when(F.abs(F.cos(lat)) > np.sin(reach), F.degrees(F.asin(np.sin(reach) / F.abs(F.cos(lat)))) + 1e-9).otherwise(180.0)
+    around = round(360 / _CELL_DEGREES)
+
+    def cell(c):
+        return F.floor(c / _CELL_DEGREES)
+
+    rows = F.sequence(cell(F.col("lat") - high), cell(F.col("lat") + high))
+    columns = F.array_distinct(F.transform(F.sequence(cell(F.col("lon") - wide), cell(F.col("lon") + wide)), lambda x: F.pmod(x, F.lit(around))))
+    looking = places.select("lat", "lon", F.explode(rows).alias("_row"), columns.alias("_columns")).select(
+        "lat", "lon", "_row", F.explode("_columns").alias("_column")
+    )
+    there = places.select(
+        F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"),
+        cell(F.col("lat")).alias("_row"), F.pmod(cell(F.col("lon")), F.lit(around)).alias("_column"),
+    )
+    near_lat, near_lon = F.radians("near_lat"), F.radians("near_lon")
+    chord = F.pow(F.sin((near_lat - lat) / 2), 2) + F.cos(lat) * F.cos(near_lat) * F.pow(F.sin((near_lon - lon) / 2), 2)
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return looking.join(there, ["_row", "_column"]).where(distance <= km).select("lat", "lon", "near_lat", "near_lon")
+
+
+def comparable_sales(current: DataFrame, postcodes: DataFrame, km: float = 1.0, days: int = 365) -> DataFrame:
+    """``transaction_id, price, comparables, avg_price``: each sale against like ones nearby in the ``days`` before.
+
+    Sales are first added up per place, property type and day, so pairs are formed between places,
+    never between sales.  Every place receives the daily sums of the places around it, and a sliding
+    window over days adds them up.
+    """
+    sales = materialize(located_sales(current, postcodes).select(
+        "transaction_id", "price", "property_type", F.unix_date(utc_date("date_of_transfer")).alias("_day"),
+        F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"),
+    ))
+    daily = sales.groupBy("lat", "lon", "property_type", "_day").agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_total"))
+    from_near = places_within(sales.select("lat", "lon").distinct(), km).join(
+        daily.withColumnsRenamed({"lat": "near_lat", "lon": "near_lon"}), ["near_lat", "near_lon"]
+    )
+    before = Window.partitionBy("lat", "lon", "property_type").orderBy("_day").rangeBetween(-days, -1)
+    sums = (
+        from_near.groupBy("lat", "lon", "property_type", "_day")
+        .agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total"))
+        .select("lat", "lon", "property_type", "_day", F.sum("_n").over(before).alias("_n"), F.sum("_total").over(before).alias("_total"))
+    )
+    # A place is near itself, so every sale finds its day there.
+    return sales.join(sums, ["lat", "lon", "property_type", "_day"], "left").select(
+        "transaction_id", "price", F.coalesce("_n", F.lit(0)).cast("bigint").alias("comparables"), (F.col("_total") / F.col("_n")).alias("avg_price")
+    )
+
+
+def resale_changes(current: DataFrame) -> DataFrame:
+    """``year_1, year_2, pairs, change``: successive sales of one property in different years.
+
+    ``change`` is the sum of the logarithms of their price ratios.  Of a property's sales within a year only
+    the first and the last matter, so each property has at most one row per year in the window.
+    """
+    order = F.struct("date_of_transfer", "last_id")
+    yearly = (
+        current.where("price > 0")
+        .select(*_property(), "price", "date_of_transfer", "last_id", F.year(utc_date("date_of_transfer")).alias("year"))
+        .where(F.col("postcode").isNotNull())
+        .groupBy("postcode", "paon", "saon", "street", "year")
+        .agg(F.min_by("price", order).alias("_first"), F.max_by("price", order).alias("_last"))
+    )
+    later = Window.partitionBy("postcode", "paon", "saon", "street").orderBy("year")
+    pairs = yearly.select(
+        F.col("year").alias("year_1"), F.lead("year").over(later).alias("year_2"),
+        F.log(F.lead("_first").over(later) / F.col("_last")).alias("_change"),
+    )
+    return pairs.where("year_2 is not null").groupBy("year_1", "year_2").agg(F.count(F.lit(1)).alias("pairs"), F.sum("_change").alias("change"))
+
+
+def repeat_sale_index(current: DataFrame) -> DataFrame:
+    """``year, index_value, pairs``: house prices by year, 100 in the first, from properties sold again.
+
+    The index is the least-squares fit to all :func:`resale_changes`.  Years that no chain of pairs
+    links to the first one are left out.  Only sums per pair of years reach the driver.
+    """
+    changes = resale_changes(current).collect()
+    years = sorted({y for r in changes for y in (r.year_1, r.year_2)})[:1]
+    while more := {y for r in changes for y in (r.year_1, r.year_2) if {r.year_1, r.year_2} & set(years)} - set(years):
+        years += more
+    years.sort()
+    at = {year: i for i, year in enumerate(years)}
+    weights, target, pairs = np.zeros((len(years), len(years))), np.zeros(len(years)), [0] * len(years)
+    for r in changes:
+        if r.year_1 in at:
+            one, two = at[r.year_1], at[r.year_2]
+            weights[[one, two], [one, two]] += r.pairs
+            weights[[one, two], [two, one]] -= r.pairs
+            target[one] -= r.change
+            target[two] += r.change
+            pairs[one] += r.pairs
+            pairs[two] += r.pairs
+    levels = [0.0, *np.linalg.solve(weights[1:, 1:], target[1:])]
+    rows = [(year, float(100 * np.exp(level)), n) for year, level, n in zip(years, levels, pairs)]
+    return current.sparkSession.createDataFrame(rows, "year int, index_value double, pairs bigint")

@@ -105,6 +105,22 @@ def behind_newest(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     )
 
 
+def in_replay_order(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Distinct records with ``replay_no``, their 1-based place by offset in their topic and partition.
+
+    Places are counted within blocks of offsets, after the records of all earlier blocks, so a topic
+    partition is never gathered into one task.
+    """
+    in_block = ["topic", "partition", "_blk"]
+    blk = F.floor(F.col("offset") / F.lit(block))
+    counts = records.select(*RECORD_ID).distinct().groupBy("topic", "partition", blk.alias("_blk")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*in_block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*in_block).orderBy("offset"))
+    placed = dedup(records).withColumn("_blk", blk).withColumn("_place", place).join(before, in_block)
+    return placed.select(*RECORD_COLUMNS, (F.col("_before") + F.col("_place")).alias("replay_no"))
+
+
 def late_records(records: DataFrame, max_delay_seconds: int = 600, block: int = OFFSET_BLOCK) -> DataFrame:
     """Records more than ``max_delay_seconds`` behind the newest earlier record of their partition."""
     return behind_newest(records, block).where(F.col("lateness_seconds") > F.lit(float(max_delay_seconds)))

@@ -9,6 +9,7 @@
   ``street,avg(price)``, ordered by street, refusing to overwrite.
 * :func:`cumulative_rate_job`, :func:`batch_rate_job` - long-running stream
   jobs on a 10-second processing-time trigger.
+* :func:`replay_job` - archived topic records back to a secured Kafka cluster.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from tidemark.functions import jsonfields as J
 from tidemark.operators import logs as L
 from tidemark.operators import prices as P
+from tidemark.operators.topics import in_replay_order
 from tidemark.operators.words import word_counts
 from tidemark.sinks.files import KEEP_SPACES, write_csv, write_schema_file
+from tidemark.sinks.topics import replay_to_kafka, secured
 from tidemark.sources.jdbc import prefix_scan
 from tidemark.streaming import rates as R
 from tidemark.streaming.runner import EVERY_10_SECONDS, start_console, start_foreach_batch
@@ -95,3 +98,8 @@ def batch_rate_job(records: DataFrame, topic: str, checkpoint: str, servers: str
     stream = records.where(F.col("topic") == topic)
     publish = R.publish_batch_rate(servers=servers, archive=archive, **kafka_options)
     return start_foreach_batch(stream, publish, checkpoint, "append", trigger)
+
+
+def replay_job(records: DataFrame, servers: str, protocol: str, truststore: str | None = None, password: str | None = None) -> None:
+    """Send archived topic records to a secured Kafka cluster again, each once and in order."""
+    replay_to_kafka(in_replay_order(records), servers, **secured(protocol, truststore, password))

@@ -128,6 +128,16 @@ def log_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.sessions(_ingested(spark, tables_dir))
 
 
+def log_purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per day that get from a product page to the cart and on to checkout."""
+    return L.purchase_funnel(_ingested(spark, tables_dir))
+
+
+def log_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the JSON log lines with its type and how often it is filled."""
+    return L.field_types(_lines(spark, tables_dir))
+
+
 def log_page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.page_transitions(_ingested(spark, tables_dir))
 

@@ -85,9 +85,22 @@ def street_average_price_by_district(spark: SparkSession, tables_dir: str) -> Da
     return P.street_average_by_district(_sales(spark, tables_dir))
 
 
+def _postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return project(read_table(spark, tables_dir, "postcode_cells"), POSTCODES_CATALOG)
+
+
 def price_grid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    postcodes = project(read_table(spark, tables_dir, "postcode_cells"), POSTCODES_CATALOG)
-    return P.grid_summary(_current(spark, tables_dir), postcodes)
+    return P.grid_summary(_current(spark, tables_dir), _postcodes(spark, tables_dir))
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current sale against like properties sold within 1 km in the year before."""
+    return P.comparable_sales(_current(spark, tables_dir), _postcodes(spark, tables_dir))
+
+
+def sale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly house prices as an index, from properties sold more than once."""
+    return P.repeat_sale_index(_current(spark, tables_dir))
 
 
 def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:

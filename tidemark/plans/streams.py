@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.cells import POSTCODE_DISTRICTS_CATALOG, project
 from tidemark.sources.topics import stream_archive
-from tidemark.session import scratch_path, table_path
+from tidemark.session import read_table, scratch_path, table_path
 from tidemark.streaming import rates as R
 from tidemark.streaming import topics as ST
 from tidemark.streaming import updates as U
@@ -95,6 +96,15 @@ def price_updates_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/current")
 
 
+def stream_district_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and average price per district, kept up to date by the stream of price updates."""
+    out = scratch_path(spark, "stream_district_prices")
+    updates = _stream(spark, tables_dir).where(F.col("topic") == "price-updates")
+    run_until_done(start_foreach_batch(updates, U.merge_and_count(f"{out}/sales", fold_every=50), f"{out}/checkpoint", "append", UNTIL_DONE))
+    postcodes = project(read_table(spark, tables_dir, "postcode_cells"), POSTCODE_DISTRICTS_CATALOG)
+    return U.sales_by_district(spark, f"{out}/sales", postcodes)
+
+
 # SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 CUMULATIVE_RATE_SQL = "SELECT count(*) / 10 AS rps FROM topic_records WHERE topic = 'stream1' HAVING count(*) > 0"
 

@@ -10,7 +10,7 @@ from tidemark.operators import logs as L
 from tidemark.operators import topics as TP
 from tidemark.session import read_table, scratch_path
 from tidemark.sinks.search import write_bulk_file
-from tidemark.sinks.topics import read_archive, write_topic
+from tidemark.sinks.topics import read_archive, replay_to_archive, write_topic
 
 # Topics read by the bounded reader, as a caller would list them.
 BATCH_READ_TOPICS = " weblogs, stream1 "
@@ -88,6 +88,18 @@ def topic_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every archived record to its topic again, once and in order, and read back what was written.
+
+    The target is a topic archive; ``jobs.replay_job`` sends the same rows to a Kafka cluster.
+    """
+    archive = f"{scratch_path(spark, 'topic_replay')}/archive"
+    replay_to_archive(TP.in_replay_order(_records(spark, tables_dir)), archive)
+    return read_archive(spark, archive).select(
+        "topic", "partition", (F.col("offset") + 1).alias("replay_no"), "key", "value", "timestamp"
+    )
+
+
 # SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 OFFSET_GAPS_SQL = """
 SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(DISTINCT "offset") AS records,
@@ -114,3 +126,8 @@ FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY
       FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records))
 GROUP BY 1, 2
 """
+
+REPLAY_SQL = """
+SELECT topic, "partition", row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS replay_no, key, value, "timestamp"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+"""

@@ -52,6 +52,32 @@ def write_topic(df: DataFrame, topic: str, servers: str | None = None, archive:
     ).write.mode("append").partitionBy("topic").parquet(archive)
 
 
+def secured(protocol: str, truststore: str | None = None, password: str | None = None) -> dict[str, str]:
+    """Kafka options for a secured cluster: security protocol, truststore file and its password."""
+    options = {"kafka.security.protocol": protocol, "kafka.ssl.truststore.location": truststore, "kafka.ssl.truststore.password": password}
+    return {name: value for name, value in options.items() if value is not None}
+
+
+def replay_to_kafka(ordered: DataFrame, servers: str, **kafka_options: str) -> None:
+    """Send records of :func:`tidemark.operators.topics.in_replay_order` to their topics and partitions again.
+
+    One task sends a topic partition, in order; that is what keeps the order there.  The producer is
+    idempotent, so its own retries neither repeat nor reorder records; a task that Spark runs again does
+    send its records again.  Spark's Kafka sink sets no record times, so the archived time travels in the header
+    ``archived_timestamp`` (microseconds).  A failed send fails the job.
+    """
+    time = F.struct(F.lit("archived_timestamp").alias("key"), F.unix_micros("timestamp").cast("string").cast("binary").alias("value"))
+    rows = ordered.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "replay_no")
+    options = {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "kafka.enable.idempotence": "true", "includeHeaders": "true", **kafka_options}
+    rows.select("topic", "partition", "key", "value", F.array(time).alias("headers")).write.format("kafka").options(**options).save()
+
+
+def replay_to_archive(ordered: DataFrame, archive: str) -> None:
+    """Write records of :func:`tidemark.operators.topics.in_replay_order` to a new archive, numbered anew from offset 0."""
+    rows = ordered.withColumn("offset", F.col("replay_no") - 1).drop("replay_no")
+    rows.write.mode("errorifexists").partitionBy("topic").parquet(archive)
+
+
 def read_archive(spark, archive: str, topic: str | None = None) -> DataFrame:
     df = spark.read.parquet(archive)
     return df.where(F.col("topic") == topic) if topic else df

@@ -62,6 +62,9 @@ POSTCODES_CATALOG = Catalog(
     "postcodes", "pk",
     (("postcode", "address", "county"), ("latitude", "coords", "lat"), ("longitude", "coords", "long")),
 )
+POSTCODE_DISTRICTS_CATALOG = Catalog(
+    "postcodes", "pk", (("postcode", "address", "county"), ("district", "address", "district"))
+)
 
 
 def _is(cf: str, q: str):
