@@ -9,6 +9,7 @@ import collections
 import csv
 import datetime as dt
 import io
+import itertools
 import json
 import math
 import re
@@ -467,6 +468,18 @@ def cases(sf):
         dis.append((t, p, len(g), ooo, md))
     check('topic_partition_disorder', dis, ['topic', 'partition', 'records', 'out_of_order', 'max_delay_seconds'])
 
+    # --- near-duplicate files
+    sets = collections.defaultdict(set)
+    for name in ('text_lines', 'text_revisions'):
+        for r in load(sf, name).itertuples(): sets[r.path].update(toks(r.value))
+    holders = collections.defaultdict(list)
+    for path in sorted(sets):
+        if sets[path]: holders[frozenset(sets[path])].append(path)
+    similar = [(paths[0], p, 1.0) for paths in holders.values() for p in paths[1:]]
+    for a, b in itertools.combinations(holders, 2):
+        if len(a & b) / len(a | b) >= 0.8: similar.append((*sorted((holders[a][0], holders[b][0])), len(a & b) / len(a | b)))
+    check('near_duplicate_files', similar, ['path_a', 'path_b', 'similarity'])
+
     # --- purchase funnel and field types
     reached = collections.defaultdict(lambda: [0, 0, 0])
     funnel = ('/product', '/cart', '/checkout')

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 
@@ -257,3 +258,47 @@ def test_only_one_json_object_per_line_is_accepted(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = {r.i for r in df.where(parse_object("line").isNotNull()).select("i").collect()}
     assert got == {0, 1}
+
+
+def test_funnel_follows_steps_in_order_across_chunks(spark):
+    rnd = random.Random(5)
+    start = dt.datetime(2025, 1, 1, 20, tzinfo=UTC)
+    pages = ["/product/1", "/product?x=1", "/cart", "/cart/add", "/checkout", "/checkout/pay?ok", "/products", "/Cart", None, "/"]
+    data, want = [], {}
+    for host in range(120):
+        at, furthest, first = start, 0, start
+        sessions = []
+        for i in range(rnd.randint(1, 12)):
+            gap = rnd.choice([0, 0, 1, 200, 1800, 1801])
+            at += dt.timedelta(seconds=gap)
+            if i and gap > 1800:
+                sessions.append((first, furthest))
+                first, furthest = at, 0
+            elif not i:
+                first = at
+            path = rnd.choice(pages)
+            data.append((f"h{host}", at, len(data), path))
+            page = (path or "").split("?")[0]
+            if furthest < 3 and (page + "/").startswith(("/product/", "/cart/", "/checkout/")[furthest]):
+                furthest += 1
+        for first, furthest in [*sessions, (first, furthest)]:
+            for step in (1, 2, 3):
+                want[first.date(), step] = want.get((first.date(), step), 0) + (furthest >= step)
+    rnd.shuffle(data)
+    got = L.purchase_funnel(spark.createDataFrame(data, "host string, ts timestamp, log_id long, path string"))
+    assert {(r.day, r.step): r.sessions for r in got.collect()} == want
+    assert min(want.values()) > 0
+
+
+def test_field_types_merge_within_arrays_and_objects(spark):
+    # Made-up lines with the cases that real logs rarely have.
+    lines = [
+        '{"a":1,"b":{"z":1,"a b":[1,2.5],"STRING":"x"},"c":[],"d":null,"e":1.0,"f":12345678901234567890,"A":true,"t`k":{"p`q":1}}',
+        '{"a":null,"e":2,"c":[null],"b":{"z":"q"},"BIGINT: x":1,"g":[{"q":1},{"r":"s"}]}', '{"a":5} x', "{}", " ",
+    ]
+    got = {r.field: (r.type, r.filled) for r in L.field_types(spark.createDataFrame([(x,) for x in lines], "line string")).collect()}
+    assert got == {
+        "a": ("bigint", 1), "A": ("boolean", 1), "b": ("struct<STRING:string,a b:array<double>,z:string>", 2), "c": ("array<string>", 2),
+        "d": ("string", 0), "e": ("double", 2), "f": ("double", 1), "t`k": ("struct<p`q:bigint>", 1), "BIGINT: x": ("bigint", 1),
+        "g": ("array<struct<q:bigint,r:string>>", 1), "_corrupt_record": ("string", 1),
+    }

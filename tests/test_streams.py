@@ -143,3 +143,30 @@ def test_streams_read_a_table_stored_as_part_files(spark, tmp_path):
     for query in (streams.stream_cumulative_rate, streams.stream_rate_per_topic, streams.stream_key_state, streams.topic_stream_decode):
         expected = sorted(map(str, query(spark, source).collect()))
         assert expected and sorted(map(str, query(spark, str(tmp_path)).collect())) == expected
+
+
+def test_district_counts_follow_moves_deletes_and_replayed_batches(spark, tmp_dir):
+    table, now = f"{tmp_dir}/sales", dt.datetime(2025, 1, 1, tzinfo=UTC)
+
+    def batch(*updates):
+        data = []
+        for key, offset, price, postcode in updates:
+            # Made-up sales in the form of the price updates.
+            value = None if price is None else bytearray(f'"{key}",{price},"2023-03-31 00:00","{postcode}","D","N","F"'.encode())
+            data.append((bytearray(key.encode()), value, "price-updates", 0, offset, now, 0))
+        return spark.createDataFrame(data, RECORD_SCHEMA)
+
+    postcodes = spark.createDataFrame([("1", "P1", "north"), ("2", "P1", "wrong"), ("3", "P2", "south")], "pk string, postcode string, district string")
+
+    def report():
+        return {r.district: (r.sales, r.avg_price) for r in U.sales_by_district(spark, table, postcodes).collect()}
+
+    merge = U.merge_and_count(table, fold_every=2)
+    merge(batch(("a", 0, 100, "P1"), ("b", 1, 300, "P1"), ("c", 2, 50, "P9")), 0)
+    assert report() == {"north": (2, 200.0), None: (1, 50.0)}
+    second = batch(("a", 3, 120, "P2"), ("c", 4, None, None), ("b", 1, 300, "P1"))
+    for _ in range(2):  # a batch that failed late runs again
+        merge(second, 1)
+        assert report() == {"north": (1, 300.0), "south": (1, 120.0)}
+    merge(batch(("b", 5, None, None), ("a", 0, 100, "P1")), 2)
+    assert report() == {"south": (1, 120.0)}

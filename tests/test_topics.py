@@ -100,6 +100,32 @@ def test_kafka_publish_requests_all_replica_acks(spark, monkeypatch):
     assert seen["options"]["kafka.acks"] == "all" and seen["options"]["kafka.bootstrap.servers"] == "broker:9092"
 
 
+def test_replay_sends_each_partition_in_order_over_a_secured_connection(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from tidemark.plans.jobs import replay_job
+
+    seen = {}
+    # A stand-in for the broker connection, with a password made up for the test.
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, f: seen.setdefault("format", f) and self)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **o: seen.setdefault("options", o) and self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **k: seen.setdefault("rows", self._df.collect()))
+    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    offsets = [5, 3, 9, 3, 400_000, 0]
+    data = [(None, bytearray(f"{p}:{o}".encode()), "t", p, o, t - dt.timedelta(seconds=o), 0) for o in offsets for p in (0, 1)]
+    replay_job(spark.createDataFrame(data, SCHEMA), "broker:9093", "SSL", "/keys/trust.jks", "made-up")
+    assert seen["format"] == "kafka"
+    expected = {
+        "kafka.bootstrap.servers": "broker:9093", "kafka.acks": "all", "kafka.security.protocol": "SSL",
+        "kafka.ssl.truststore.location": "/keys/trust.jks", "kafka.ssl.truststore.password": "made-up",
+    }
+    assert expected.items() <= seen["options"].items()
+    for partition in (0, 1):
+        sent = [bytes(r.value).decode() for r in seen["rows"] if r.partition == partition]
+        assert sent == [f"{partition}:{o}" for o in (0, 3, 5, 9, 400_000)]
+    assert {h.key for r in seen["rows"] for h in r.headers} == {"archived_timestamp"}
+
+
 def test_archived_records_of_two_writes_are_all_read_back(spark, tmp_path):
     from tidemark.operators.topics import batch_read
     from tidemark.sinks.topics import read_archive, write_topic

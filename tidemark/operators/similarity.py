@@ -1,65 +1,53 @@
-"""Near-duplicate files by MinHash signatures and locality-sensitive hashing.
+"""Near-duplicate files: an exact similarity join of their word sets.
 
-1. Each file's set of distinct tokens gets a signature of ``bands * rows``
-   MinHash values: one map-side combined ``min`` per hash function.
-2. Signatures are cut into bands; files sharing a band value land in one
-   bucket.  Each file is paired with the smallest path of every bucket it is
-   in (a star, not all pairs), so a large cluster of copies yields one pair
-   per member rather than a quadratic number.
-3. For the candidate pairs alone the token sets are compared exactly, by a
-   join on (file, token), and pairs of ``threshold`` or more are kept.
-
-With 16 bands of 4 rows, two files of Jaccard similarity s share a bucket
-with probability 1 - (1 - s**4)**16: 0.9998 at s = 0.8 and 0.64 at s = 0.5,
-so near copies are almost never missed.
+Files whose sets are equal share one representative, so copies form no pairs among
+themselves.  Two different sets with a Jaccard similarity of ``t`` or more have ``t`` of the
+larger set's words in common.  If the words of every set are put in one common order,
+such sets therefore share a word among the first ``size - t * size + 1`` of each.  With the
+rarest words first, few files meet there, and only those that do are compared in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.words import words
 from tidemark.session import materialize
 
 
-def signatures(lines: DataFrame, bands: int = 16, rows: int = 4) -> DataFrame:
-    """``path, sig`` (array of ``bands * rows`` MinHash values) for files with tokens."""
-    mins = [F.min(F.xxhash64(F.lit(i), F.col("word"))).alias(f"h{i}") for i in range(bands * rows)]
-    return words(lines, keep=("path",)).groupBy("path").agg(*mins).select(
-        "path", F.array(*[F.col(f"h{i}") for i in range(bands * rows)]).alias("sig")
-    )
-
-
-def exact_similarity(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``path_a, path_b, similarity``: shared tokens over all tokens of each pair of files.
-
-    Only files in ``pairs`` are tokenized again.  Tokens are joined, not gathered per file, so a
-    file may be of any size.
-    """
-    files = pairs.select(F.explode(F.array("path_a", "path_b")).alias("path"))
-    tokens = materialize(words(lines.join(files, "path", "left_semi"), keep=("path",)).select("path", "word").distinct())
-    sizes = tokens.groupBy("path").agg(F.count(F.lit(1)).alias("size"))
-    a, b = tokens.withColumnRenamed("path", "path_a"), tokens.withColumnRenamed("path", "path_b")
-    common = pairs.join(a, "path_a").join(b, ["path_b", "word"]).groupBy("path_a", "path_b").agg(F.count(F.lit(1)).alias("common"))
-    size_a, size_b = (sizes.select(F.col("path").alias(p), F.col("size").alias(f"size_{p[-1]}")) for p in ("path_a", "path_b"))
-    union = F.col("size_a") + F.col("size_b") - F.col("common")
-    return common.join(size_a, "path_a").join(size_b, "path_b").select("path_a", "path_b", (F.col("common") / union).alias("similarity"))
+def leading_words(tokens: DataFrame, threshold: float) -> DataFrame:
+    """The rarest words of each file that a similar file must share one of; ``tokens`` has ``path, size, word``."""
+    files = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    place = F.row_number().over(Window.partitionBy("path").orderBy("_files", "word"))
+    # The small term keeps rounding from making the prefix too short.
+    needed = F.ceil(F.col("size") * threshold - 1e-9)
+    return tokens.join(files, "word").withColumn("_place", place).where(F.col("_place") <= F.col("size") - needed + 1).select("path", "size", "word")
 
 
-def near_duplicate_pairs(lines: DataFrame, threshold: float = 0.8, bands: int = 16, rows: int = 4) -> DataFrame:
-    """``path_a, path_b, similarity``: each file paired with a representative it nearly equals.
+def near_duplicate_pairs(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``path_a, path_b, similarity`` for files with nearly the same words.
 
-    ``path_a`` is the smallest path of a shared bucket, ``path_b`` the other
-    file; ``similarity`` is the exact Jaccard similarity of their token sets.
+    Each copy (a file with exactly the same set of words) is paired with the smallest path that has the set.
+    These smallest paths are paired with each other wherever their similarity is ``threshold``
+    or more; no such pair is missed.  Files without words are in no pair.
     """
-    band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-    buckets = materialize(signatures(lines, bands, rows).select("path", F.posexplode(band_keys).alias("band", "bucket")))
-    reps = buckets.groupBy("band", "bucket").agg(F.min("path").alias("path_a"))
-    candidates = (
-        buckets.join(reps, ["band", "bucket"])
-        .where(F.col("path") != F.col("path_a"))
-        .select("path_a", F.col("path").alias("path_b"))
-        .distinct()
+    tokens = materialize(words(lines, keep=("path",)).select("path", "word").distinct())
+    sets = tokens.groupBy("path").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("word")).alias("_x"), F.bit_xor(F.xxhash64("word", F.lit(1))).alias("_y")
     )
-    return exact_similarity(lines, materialize(candidates)).where(F.col("similarity") >= threshold)
+    same = sets.groupBy("size", "_x", "_y").agg(F.min("path").alias("path_a"))
+    sets = materialize(sets.join(same, ["size", "_x", "_y"]).select("path", "path_a", "size"))
+    copies = sets.where("path <> path_a").select("path_a", F.col("path").alias("path_b"), F.lit(1.0).alias("similarity"))
+
+    tokens = tokens.join(sets.where("path = path_a").select("path", "size"), "path")
+    leading = materialize(leading_words(tokens, threshold))
+    a, b = (leading.withColumnsRenamed({"path": f"path_{x}", "size": f"size_{x}"}) for x in "ab")
+    close = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - 1e-9
+    pairs = a.join(b, "word").where((F.col("path_a") < F.col("path_b")) & close).drop("word").distinct()
+
+    a, b = (tokens.select(F.col("path").alias(f"path_{x}"), "word") for x in "ab")
+    common = pairs.join(a, "path_a").join(b, ["path_b", "word"]).groupBy("path_a", "path_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("_n"))
+    similarity = F.col("_n") / (F.col("size_a") + F.col("size_b") - F.col("_n"))
+    near = common.select("path_a", "path_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    return copies.unionByName(near)

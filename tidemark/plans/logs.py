@@ -147,7 +147,9 @@ def log_sliding_host_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.traffic_anomalies(_ingested(spark, tables_dir))
+    """Unusual hours and silent stretches of the clients of web servers and the API gateway."""
+    lines = _lines(spark, tables_dir).unionByName(read_table(spark, tables_dir, "gateway_lines"))
+    return L.traffic_anomalies(L.log_ingest(lines))
 
 
 def referrer_edges(ingested: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:

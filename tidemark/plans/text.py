@@ -64,7 +64,9 @@ def approx_word_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.near_duplicate_pairs(_lines(spark, tables_dir))
+    """Pairs of nearly equal files among the corpus and its later revisions."""
+    both = [read_table(spark, tables_dir, name).select("path", "value") for name in ("text_lines", "text_revisions")]
+    return S.near_duplicate_pairs(both[0].unionByName(both[1]))
 
 
 # SQL stating what the queries above return (DuckDB, with each table as a view of its name).
