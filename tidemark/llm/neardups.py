@@ -14,7 +14,8 @@ are linked when their sets have a Jaccard similarity of at least ``threshold``.
    pairs.  The rest are compared on their full sets, except where both documents are already connected.
 4. Connected components of the confirmed links give the groups.
 
-Two documents at the threshold share no band with a probability below 1 in 10,000.
+The number of bands follows from the threshold: two documents at it share no band with a
+probability of at most 1 in 20,000.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ from tidemark.llm.storage import stored
 from tidemark.llm.wordarrays import Words, mix, slices, span_hashes, windows
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 16, 5
+BAND_ROWS = 5
 SAMPLES = 128
+MISSED = 1 / 20_000
 SKETCH_BITS = 512
 BLOCK_SHINGLES = 2_000_000
 
@@ -79,7 +81,20 @@ def most_differing_bits(threshold: float) -> int:
     return int(np.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * SAMPLES * (1 - low)))))
 
 
-def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_shape(threshold: float) -> tuple[int, int]:
+    """How many bands of how many samples let two sets at ``threshold`` share one all but surely.
+
+    Bands have ``BAND_ROWS`` samples, or fewer if the threshold is so low that too few of them fit.
+    """
+    for rows in range(BAND_ROWS, 0, -1):
+        for bands in range(1, SAMPLES // rows + 1):
+            if (1 - threshold**rows) ** bands <= MISSED:
+                return bands, rows
+    raise ValueError(f"{SAMPLES} samples cannot find sets with a similarity of {threshold}")
+
+
+def sketch(batches: Iterator[pa.RecordBatch], threshold_percent: int) -> Iterator[pa.RecordBatch]:
+    n_bands, rows = band_shape(threshold_percent / 100)
     for batch in slices(batches, "text"):
         shingles, first = shingle_sets(batch.column("text"))
         sizes = np.diff(first)
@@ -92,14 +107,14 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 samples[full, k] = np.minimum.reduceat(shingles * multiplier, starts)
             for k in range(2):
                 marks[k, full] = np.add.reduceat(mix(shingles + np.uint64(k + 1)), starts)
-        banded = samples[:, : BANDS * BAND_ROWS].reshape(n * BANDS, BAND_ROWS)
-        at = np.arange(n * BANDS) * BAND_ROWS
-        keys = mix(span_hashes(banded.ravel()[: BANDS * BAND_ROWS * n], at, at + BAND_ROWS) + (np.arange(n * BANDS) % BANDS).astype(np.uint64))
+        banded = samples[:, : n_bands * rows].ravel()
+        at = np.arange(n * n_bands) * rows
+        keys = mix(span_hashes(banded, at, at + rows) + (np.arange(n * n_bands) % n_bands).astype(np.uint64))
         odd = odd_sketches(samples)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(marks[0].view(np.int64)), pa.array(marks[1].view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS, keys.view(np.int64)),
+                pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * n_bands, keys.view(np.int64)),
                 pa.array([row.tobytes() for row in odd], pa.binary()),
             ],
             names=["doc_id", "n_shingles", "set_low", "set_high", "bands", "odd"],
@@ -157,7 +172,7 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = 85, id_col: str =
     document if their texts are equal.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sketches = stored(texts.mapInArrow(sketch, SKETCHES), "sketches")
+    sketches = stored(texts.mapInArrow(lambda batches: sketch(batches, threshold_percent), SKETCHES), "sketches")
     same_set = ["set_low", "set_high", "n_shingles"]
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes, "classes")
