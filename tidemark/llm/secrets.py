@@ -26,14 +26,22 @@ class Rule:
     min_length: int = 0
 
 
+# A private key runs from its header to its END line.  Without that line it ends with the last piece that
+# can belong to a key: 16 or more key characters, fewer with a digit or sign among them, or the rest of a line.
+# The possessive loops keep the matcher's stack flat on long texts.
+KEY_LINE = r"PRIVATE KEY-----"
+KEY_TO_END_LINE = rf"(?:[^-]|-(?!----))*+-----END [A-Z ]*{KEY_LINE}"
+KEY_HEADERS = r"(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+KEY_PIECE = r"""[\s"'>,]*+(?:[\w+/=\\]{16,}+|(?=[A-Za-z/\\]*+[0-9+=])[\w+/=\\]++|[\w+/=\\]++(?=[\x20\t"',]*+(?:[\r\n]|-----|$)))"""
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", rf"-----BEGIN [A-Z ]*{KEY_LINE}(?:{KEY_TO_END_LINE}|{KEY_HEADERS}(?:{KEY_PIECE})*+)"),
     Rule("hosting", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
-RULE_VERSION = "2025-1"
+RULE_VERSION = "2025-2"
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 MASK = "[SECRET]"
 
