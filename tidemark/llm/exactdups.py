@@ -16,7 +16,7 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
@@ -82,3 +82,15 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None, id_col: str
     members = texts.select("doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
     found = members.join(index.drop("bucket"), ["key", "text_sha256"])
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Exactly one row of ``docs`` for each distinct text, whatever the ids are.
+
+    The row with the largest id stays, one without an id only if no equal text has one.  Ties are settled by the other
+    columns.  Each task drops its own copies before the shuffle, so a text in very many rows is no burden.
+    """
+    others = [F.col(c) for c in docs.columns if c != id_col]
+    same = Window.partitionBy("same_text").orderBy(F.desc_nulls_last(id_col), *others)
+    ranked = docs.withColumn("same_text", F.sha2(normalized(F.col(text_col)), 256)).withColumn("place", F.row_number().over(same))
+    return ranked.where("place = 1").select(docs.columns)
