@@ -6,12 +6,13 @@ the environment variable ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bytepairs, exactdups, neardups, packing, passages, quality, repetition, secrets, trainorder, urls
+from tidemark.llm import bytepairs, exactdups, neardups, packing, passages, quality, repetition, secrets, trainorder, urls, vectorcodes
 from tidemark.session import scratch_path, table_path
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -92,3 +93,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
     return bytepairs.with_digests(bytepairs.round_trip(documents(spark, tables_dir), tokenizer_file(BYTE_RANKS)))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, their errors alone and per label, and a digest of the codebooks."""
+    table = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    rows, codebooks = vectorcodes.compress(table, carried=("label",))
+    coded = rows.select("row.vec_id", "row.label", F.lower(F.hex("codes")).alias("code"), "error")
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    joined = coded.join(per_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
