@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bytepairs, exactdups, neardups, packing, passages, quality, repetition, secrets, trainorder, urls, vectorcodes
+from tidemark.llm import bytepairs, exactdups, neardups, packing, passages, quality, repeatedbytes, repetition, secrets, trainorder, urls, vectorcodes
 from tidemark.session import scratch_path, table_path
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -90,6 +90,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passages.with_text_digest(passages.remove_repeated_passages(documents(spark, tables_dir)))
 
 
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
+    kept = repeatedbytes.remove_repeated_bytes(documents(spark, tables_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
     return bytepairs.with_digests(bytepairs.round_trip(documents(spark, tables_dir), tokenizer_file(BYTE_RANKS)))
