@@ -238,8 +238,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = SIZE, id_col: str = "doc_
         return settled.groupBy("part").applyInArrow(gather, MARKS)
 
     of_phrases = marked(texts.where("doc_id is not null").mapInArrow(packed(phrases_of), PACKED))
+    joined = texts.join(of_phrases, "doc_id", "left")
     # The fence keeps the filter above the join, so that the texts are shuffled once for both joins.
-    joined = computed_once(texts.join(of_phrases, "doc_id", "left"))
-    of_strings = marked(joined.where("marks is not null").mapInArrow(packed(strings_of), PACKED))
+    of_strings = marked(computed_once(joined).where("marks is not null").mapInArrow(packed(strings_of), PACKED))
     both = joined.join(of_strings.withColumnRenamed("marks", "more"), "doc_id", "left")
     return both.mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
