@@ -36,8 +36,8 @@ SIZE = 100
 REACH = 50
 TRIGGER_BYTES = 16
 CHUNK = 4 << 20
-FLUSH = 1_500_000
-RANGE_BYTES = 64 << 20
+FLUSH = 1_000_000
+RANGE_BYTES = 32 << 20
 
 PACKED = "part int, keys binary, contexts binary, docs binary, marks binary"
 MARKS = "doc_id long, marks binary"

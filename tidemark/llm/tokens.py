@@ -17,10 +17,11 @@ MARKS = b".,;:!?*$%&#|"
 def without_marks(word: bytes) -> bytes:
     """``word`` without the punctuation at its end, if the tokenizer parts the two.
 
-    It parts letters and digits from other characters, but keeps a run of others together.
+    It parts letters and digits from other characters, but keeps a run of others together.  What counts is the
+    lower-case form: that of a capital dotted I ends in a combining dot, which goes with the punctuation.
     """
     core = word.rstrip(MARKS)
-    if core and len(core) < len(word) and (core[-1:].isalnum() or core[-1] > 127 and core.decode("utf-8", "replace")[-1].isalpha()):
+    if core and len(core) < len(word) and (core[-1:].isalnum() or core[-1] > 127 and core.decode("utf-8", "replace").lower()[-1].isalpha()):
         return core
     return word
 
