@@ -254,10 +254,17 @@ def test_daily_report_exports_every_field(spark, tmp_dir):
 def test_only_one_json_object_per_line_is_accepted(spark):
     from tidemark.functions.jsonfields import parse_object
 
-    lines = ['{"a": 1}', ' {"a": {"b": []}} ', '{"a": 1} {"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1} junk }', "[1]", ""]
+    lines = ['{"a": 1}', ' {"a": {"b": []}} ', '{"b": 1}', "{}\n", '{"a": 1} {"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1} junk }', '{"a": 1}]{}', "[1]", ""]
+    lines += ["{'a': 1}", '{"b": "x\ty"}', '{"a": 01}', "{a: 1}", '{"b": tru}', '{"a": 1']
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
-    got = {r.i for r in df.where(parse_object("line").isNotNull()).select("i").collect()}
-    assert got == {0, 1}
+    for fields in (["a"], None):
+        assert {r.i for r in df.where(parse_object("line", fields).isNotNull()).select("i").collect()} == {0, 1, 2, 3}
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    texts = ['{"host":"h","time":"x","host":"g"}', '{"host":"a","headers":{"x":1,"x":2}}', '{"host":"a","host":null}']
+    assert rows(L.json_log_scan(lines(spark, texts)), "log_id", "host", "corrupt") == [(1, "g", None), (2, "a", None), (3, None, None)]
+    assert rows(L.field_types(lines(spark, texts[::2])), "field", "type", "filled") == [("host", "string", 1), ("time", "string", 1)]
 
 
 def test_funnel_follows_steps_in_order_across_chunks(spark):

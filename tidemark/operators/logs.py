@@ -13,6 +13,8 @@ all requests.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,25 +30,31 @@ SESSION_GAP_SECONDS = 30 * 60
 _CHUNK_SECONDS = 300
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with ``_v``, the parsed JSON object (null when not one)."""
-    return lines.where(~J.is_blank("line")).withColumn("_v", J.parse_object("line"))
+SCANNED_FIELDS = ("time", "host", "method", "path", "status", "bytes")
+
+
+def records(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Non-blank lines with ``_v``, the given (or all) fields of their JSON object, null when not one."""
+    return lines.where(~J.is_blank("line")).withColumn("_v", J.parse_object("line", fields))
 
 
 def json_log_scan(lines: DataFrame) -> DataFrame:
     """Fields of every record as text; ``corrupt`` holds lines that are not one JSON object."""
     v = F.col("_v")
-    return records(lines).select(
+    return computed_once(records(lines, SCANNED_FIELDS)).select(
         "log_id",
-        *[J.field_text(v, f).alias(f) for f in ("time", "host", "method", "path", "status", "bytes")],
+        *[J.field_text(v, f).alias(f) for f in SCANNED_FIELDS],
         F.when(v.isNull(), F.col("line")).alias("corrupt"),
     )
 
 
-def with_timestamp(lines: DataFrame) -> DataFrame:
-    """Records with ``time`` (the JSON field, null for corrupt lines) and parsed ``timestamp``."""
+def with_timestamp(lines: DataFrame, fields: Sequence[str] | None = ("time",)) -> DataFrame:
+    """Records with ``time`` (the JSON field, null for corrupt lines) and parsed ``timestamp``.
+
+    ``_v`` has ``fields``, or all with None.
+    """
     t = J.field_text(F.col("_v"), "time")
-    return records(lines).withColumn("time", t).withColumn("timestamp", parse_access_time(t))
+    return records(lines, fields).withColumn("time", t).withColumn("timestamp", parse_access_time(t))
 
 
 def infer_fields(parsed: DataFrame) -> dict[str, str]:
@@ -55,7 +63,7 @@ def infer_fields(parsed: DataFrame) -> dict[str, str]:
     Fields with values of several types are text; ``json`` stands for nested ones.  Only one row
     per distinct field name reaches the driver.
     """
-    entries = parsed.select(F.explode(J.field_map("_v")).alias("name", "value"))
+    entries = parsed.select(F.explode("_v").alias("name", "value"))
     kinds = entries.groupBy("name").agg(F.schema_of_variant_agg("value").alias("kind")).orderBy("name")
     named = {"VARIANT": "string", "VOID": "string", "OBJECT": "json", "ARRAY": "json"}
     return {r.name: named.get(r.kind.split("<")[0], r.kind.lower()) for r in kinds.collect()}
@@ -86,7 +94,7 @@ def field_types(lines: DataFrame) -> DataFrame:
     not null.  Lines that are not one JSON object count as values of ``_corrupt_record``.
     """
     corrupt = F.create_map(F.lit("_corrupt_record"), F.parse_json(F.lit('""')))
-    fields = records(lines).select(F.explode(F.coalesce(J.field_map("_v"), corrupt)).alias("field", "value"))
+    fields = records(lines).select(F.explode(F.coalesce("_v", corrupt)).alias("field", "value"))
     filled = F.col("value").isNotNull() & ~F.is_variant_null("value")
     return fields.groupBy("field").agg(F.schema_of_variant_agg("value").alias("type"), F.count_if(filled).alias("filled")).select(
         "field", _plain_type(F.col("type")).alias("type"), "filled"
@@ -116,7 +124,7 @@ def classify(lines: DataFrame) -> DataFrame:
     """
     ts = parse_access_time(J.field_text(F.col("_v"), "time"))
     return computed_once(
-        records(lines)
+        records(lines, ("time", *ACCESS_LOG_SCHEMA.fieldNames()))
         .withColumn("ts", ts)
         .withColumn(
             "reason",
@@ -175,7 +183,7 @@ def declared_field(v: Column, field: T.StructField) -> Column:
         return J.field_integer_number(v, field.name)
     if isinstance(field.dataType, T.IntegerType):
         return J.field_int(v, field.name)
-    return F.try_variant_get(v, f"$.{field.name}", field.dataType.simpleString())
+    return F.try_variant_get(v[field.name], "$", field.dataType.simpleString())
 
 
 def typed(classified: DataFrame, schema: T.StructType = ACCESS_LOG_SCHEMA) -> DataFrame:

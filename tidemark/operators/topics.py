@@ -184,7 +184,7 @@ def log_events(records: DataFrame, topics: tuple[str, ...] = ("stream1", "weblog
     UTF-8, not one JSON object, or whose time fails the strict rule.
     """
     recs = dedup(records.where(F.col("topic").isin(*topics)))
-    v = F.when(is_valid_utf8("value"), J.parse_object(F.col("value").cast("string")))
+    v = F.when(is_valid_utf8("value"), J.parse_object(F.col("value").cast("string"), ("time", "host", "path", "status")))
     parsed = recs.select("topic", "partition", "offset", "value", v.alias("_v"))
     return computed_once(
         parsed.select(

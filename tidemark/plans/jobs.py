@@ -59,13 +59,13 @@ def log_export(stamped: DataFrame, fields: dict[str, str] | None = None) -> Data
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        columns.append(J.map_value(F.col("_fields"), field, kind).alias(name))
+        columns.append(J.map_value(F.col("_v"), field, kind).alias(name))
     corrupt = F.when(F.col("_v").isNull(), F.col("line")).alias("_corrupt_record")
-    return stamped.withColumn("_fields", J.field_map("_v")).select(corrupt, *columns, "timestamp")
+    return stamped.select(corrupt, *columns, "timestamp")
 
 
 def log_daily_report_job(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    stamped = L.with_timestamp(log_lines_from_folder(spark, input_folder))
+    stamped = L.with_timestamp(log_lines_from_folder(spark, input_folder), fields=None)
     export = log_export(stamped)
     write_csv(export, f"{output_folder}/df2", header=False, mode="overwrite", num_files=1)
     write_schema_file(export, f"{output_folder}/schema.txt")

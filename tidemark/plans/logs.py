@@ -50,7 +50,7 @@ def log_sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed records as headerless CSV with ``schema.txt`` beside it; returns the exported rows."""
     out = scratch_path(spark, "export_with_schema")
-    export = log_export(L.with_timestamp(_lines(spark, tables_dir)))
+    export = log_export(L.with_timestamp(_lines(spark, tables_dir), fields=None))
     write_csv(export, f"{out}/records", header=False, num_files=None)
     write_schema_file(export, f"{out}/schema.txt")
     return read_csv(spark, f"{out}/records", export.schema)

@@ -76,7 +76,7 @@ def topic_log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_records_for_topic(lines: DataFrame) -> DataFrame:
     """``key, value`` records from log lines: key = the string field host of a JSON-object line."""
-    recs = L.records(lines)
+    recs = L.records(lines, ["host"])
     return recs.select(J.field_string(F.col("_v"), "host").alias("key"), F.col("line").alias("value"))
 
 
