@@ -1,9 +1,11 @@
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.sinks.files import write_csv, write_schema_file, write_schema_tree
+from tidemark.sinks import files
+from tidemark.sinks.files import read_csv, write_csv, write_schema_file, write_schema_tree
 from tidemark.sinks.search import write_bulk_file
 
 
@@ -17,6 +19,67 @@ def test_single_file_csv_sorted_without_header(spark, tmp_dir):
     assert len(glob.glob(f"{tmp_dir}/df/part-*")) == 1
 
 
+def test_one_file_is_formatted_by_many_tasks(spark, tmp_dir, monkeypatch):
+    joined = []
+    join = files._join_files
+    monkeypatch.setattr(files, "_join_files", lambda spark, fs, parts, target: (joined.append(len(parts)), join(spark, fs, parts, target)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = spark.range(0, 20_000, 1, 6).select("id", F.concat(F.lit('a "quoted",\nname '), "id").alias("name"))
+        write_csv(table, f"{tmp_dir}/one", header=True, order_by=[F.desc("id")])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert joined[0] > 6 and len(glob.glob(f"{tmp_dir}/one/part-*")) == 1 and os.path.exists(f"{tmp_dir}/one/_SUCCESS")
+    assert not glob.glob(f"{tmp_dir}/one/_shares-*")
+    with open(glob.glob(f"{tmp_dir}/one/part-*")[0], newline="") as f:
+        assert f.readline() == "id,name\n" and f.readline().startswith("19999,")
+    read = read_csv(spark, f"{tmp_dir}/one", table.schema, header=True)
+    assert read.exceptAll(table).count() == 0 and read.count() == 20_000
+
+
+def test_one_file_in_every_save_mode(spark, tmp_dir):
+    one, none = spark.createDataFrame([(1,)], "id long"), spark.createDataFrame([], "id long")
+    for mode, n_files, content in (("append", 1, ["id", "1"]), ("append", 2, ["id", "1"]), ("ignore", 2, ["id", "1"]), ("overwrite", 1, ["id"])):
+        write_csv(none if mode == "overwrite" else one, f"{tmp_dir}/t", header=True, mode=mode)
+        parts = glob.glob(f"{tmp_dir}/t/part-*")
+        assert len(parts) == n_files and all(open(p).read().split() == content for p in parts)
+    write_csv(none, f"{tmp_dir}/t")
+    assert [os.path.getsize(p) for p in glob.glob(f"{tmp_dir}/t/part-*")] == [0]
+
+
+class ConcatenatingFiles:
+    """Stands in for a file system that joins files itself."""
+
+    def __init__(self, sizes):
+        self.sizes, self.calls = sizes, []
+
+    def getFileStatus(self, path):
+        size = self.sizes[path.getName()]
+        return type("Status", (), {"getLen": lambda _: size})()
+
+    def hasPathCapability(self, path, name):
+        return name == "fs.capability.paths.concat"
+
+    def concat(self, first, others):
+        self.calls.append(("concat", first.getName(), [p.getName() for p in others]))
+
+    def rename(self, source, target):
+        self.calls.append(("rename", source.getName(), target.getName()))
+
+    def exists(self, path):
+        return not self.sizes[path.getName()]
+
+    def delete(self, path, recursive):
+        self.calls.append(("delete", path.getName()))
+
+
+def test_file_system_joins_the_shares_where_it_can(spark):
+    fs = ConcatenatingFiles({"h": 3, "a": 9, "b": 0, "c": 5})
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(n) for n in ("h", "a", "b", "c", "one")]
+    files._join_files(spark, fs, paths[:4], paths[4])
+    assert fs.calls == [("concat", "h", ["a", "c"]), ("rename", "h", "one"), ("delete", "b")]
+
+
 def test_header_and_refusal(spark, tmp_dir):
     df = spark.createDataFrame([(1, None)], "id long, street string")
     write_csv(df, f"{tmp_dir}/h", header=True, mode="errorifexists")
