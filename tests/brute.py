@@ -5,6 +5,7 @@ query promises, and the tests compare the Spark result with it row for row
 (approximate queries against their error bounds).
 """
 
+import bisect
 import collections
 import csv
 import datetime as dt
@@ -231,6 +232,22 @@ def cases(sf):
             s = int(r.ts.timestamp()) // 60 * 60
             for k in range(5):
                 slide[(h, s - 60 * k)] += 1
+    peaks, hour = [], dt.timedelta(hours=1)
+    starts, ends = sorted(x[1] for x in sess), sorted(x[2] for x in sess)
+    def open_at(t): return bisect.bisect_right(starts, t) - bisect.bisect_left(ends, t)
+    hours = {x[1].floor('h') + k * hour for x in sess for k in range(int((x[2].floor('h') - x[1].floor('h')) / hour) + 1)}
+    for h in hours:
+        instants = [h, *starts[bisect.bisect_left(starts, h):bisect.bisect_left(starts, h + hour)]]
+        most = max(instants, key=lambda t: (open_at(t), -t.value))
+        peaks.append((h, open_at(most), most))
+    check('log_concurrent_sessions', peaks, ['hour', 'peak', 'peak_at'])
+    tr0 = load(sf, 'topic_records')
+    known = tr0[(tr0.topic == 'metrics') & tr0.value.notna() & tr0.key.map(lambda k: k is not None and bytes(k) == b'recordate')]
+    known = sorted((r.timestamp, r.partition, r.offset, u8(r.value)) for r in known.itertuples())
+    times = [k[0] for k in known]
+    current = [(r.log_id, r.ts, bisect.bisect_right(times, r.ts) - 1) for r in ing.itertuples()]
+    check('log_metric_as_of', [(i, t, known[k][0] if k >= 0 else None, known[k][3] if k >= 0 else None) for i, t, k in current],
+          ['log_id', 'ts', 'metric_time', 'metric'])
     check('log_sessions', sess, ['host', 'session_start', 'session_end', 'requests'])
     check('log_page_transitions', [(a, b, c) for (a, b), c in trans.items()], ['from_path', 'to_path', 'moves'])
     check('log_sliding_host_hits', [(h, dt.datetime.fromtimestamp(s, dt.timezone.utc), c) for (h, s), c in slide.items() if c >= 50], ['host', 'window_start', 'requests'])

@@ -44,6 +44,8 @@ QUERIES = {
     "log_purchase_funnel": logs.log_purchase_funnel,
     "log_schema": logs.log_schema,
     "log_arrival_lag": logs.log_arrival_lag,
+    "log_concurrent_sessions": logs.log_concurrent_sessions,
+    "log_metric_as_of": logs.log_metric_as_of,
     "referrer_page_rank": logs.referrer_page_rank,
     "price_paid_merge": prices.price_paid_merge,
     "price_paid_validation": prices.price_paid_validation,

@@ -319,6 +319,33 @@ def sessions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     ).drop("_sid")
 
 
+def concurrent_sessions(found: DataFrame) -> DataFrame:
+    """``hour, peak, peak_at``: the most sessions open at one instant of each UTC hour, and the first such instant.
+
+    ``found`` are :func:`sessions`, open from their first to their last request, both included.  Openings and
+    closings are summed per instant, then added up in order: within each hour, and over the
+    hours' totals, of which there is one row per hour.
+    """
+    def change(at: Column, by: int, marks: bool = False) -> Column:
+        return F.struct(at.alias("at"), F.lit(by).alias("by"), F.lit(marks).alias("open"))
+
+    hours = F.sequence(utc_hour("session_start"), utc_hour("session_end"), F.expr("interval 1 hour"))
+    changes = F.concat(
+        F.array(change(F.col("session_start"), 1), change(F.timestamp_micros(F.unix_micros("session_end") + 1), -1)),
+        F.transform(hours, lambda hour: change(hour, 0, marks=True)),
+    )
+    instants = materialize(
+        found.select(F.inline(changes)).groupBy(utc_hour("at").alias("hour"), "at").agg(F.sum("by").alias("by"), F.max("open").alias("open"))
+    )
+    totals = instants.groupBy("hour").agg(F.sum("by").alias("total"), F.max("open").alias("any_open"))
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("hour", "any_open", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carried"))
+    running = F.sum("by").over(Window.partitionBy("hour").orderBy("at")) + F.col("carried")
+    counted = instants.join(carried.where("any_open").drop("any_open"), "hour").select("hour", "at", running.alias("sessions"))
+    best = F.max(F.struct("sessions", (-F.unix_micros("at")).alias("first"))).alias("best")
+    return counted.groupBy("hour").agg(best).select("hour", F.col("best.sessions").alias("peak"), F.timestamp_micros(-F.col("best.first")).alias("peak_at"))
+
+
 FUNNEL = ("/product", "/cart", "/checkout")
 
 

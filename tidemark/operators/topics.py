@@ -139,6 +139,12 @@ def partition_disorder(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFra
     )
 
 
+def metric_values(records: DataFrame, metric: str = "recordate", topic: str = "metrics") -> DataFrame:
+    """``metric_time, metric, partition, offset`` of the records of one metric, archive copies included."""
+    of_metric = (F.col("topic") == topic) & (F.col("key") == F.lit(metric).cast("binary")) & F.col("value").isNotNull()
+    return records.where(of_metric).select(F.col("timestamp").alias("metric_time"), utf8_text("value").alias("metric"), "partition", "offset")
+
+
 def metric_documents(records: DataFrame, topic: str = "metrics", slice_seconds: int = 10) -> DataFrame:
     """One JSON document per time slice folding the slice's metric key/value pairs.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import graph as G
 from tidemark.operators import logs as L
+from tidemark.operators import topics as TP
+from tidemark.operators.asof import join_as_of
 from tidemark.session import read_table, scratch_path
 from tidemark.plans.jobs import log_export
 from tidemark.sinks.files import read_csv, write_csv, write_schema_file
@@ -138,6 +140,18 @@ def log_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.field_types(_lines(spark, tables_dir))
 
 
+def log_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most sessions open at once in every hour, to size the servers."""
+    return L.concurrent_sessions(L.sessions(_ingested(spark, tables_dir)))
+
+
+def log_metric_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream rate that was current when each request came in."""
+    metrics = TP.metric_values(read_table(spark, tables_dir, "topic_records"))
+    requests = _ingested(spark, tables_dir).select("log_id", "ts")
+    return join_as_of(requests, metrics, "ts", "metric_time", order=("partition", "offset")).select("log_id", "ts", "metric_time", "metric")
+
+
 def log_page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.page_transitions(_ingested(spark, tables_dir))
 

@@ -28,6 +28,10 @@ from tidemark.streaming.runner import (
 )
 
 
+# Records come up to two hours behind the newest one of their partition; a run raises if it has to drop any.
+LATENESS = "1 day"
+
+
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The table is one file or a folder of part files; a stream needs a pattern to accept the former.
     return stream_archive(spark, f"{table_path(tables_dir, 'topic_records')}*")
@@ -48,14 +52,14 @@ def stream_cumulative_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_interval_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream_interval_rate")
-    rates = R.window_rate(_stream(spark, tables_dir).where(F.col("topic") == "stream1"))
+    rates = R.window_rate(_stream(spark, tables_dir).where(F.col("topic") == "stream1"), watermark=LATENESS)
     _run_log(rates, out, "update")
     return latest_per_key(spark, f"{out}/result", ["window_start"], "window_start timestamp, records bigint, rate bigint")
 
 
 def stream_rate_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream_rate_per_topic")
-    rates = R.window_rate(_stream(spark, tables_dir), by=("topic",))
+    rates = R.window_rate(_stream(spark, tables_dir), by=("topic",), watermark=LATENESS)
     _run_log(rates, out, "update")
     return latest_per_key(
         spark, f"{out}/result", ["topic", "window_start"], "topic string, window_start timestamp, records bigint, rate bigint"
@@ -66,7 +70,7 @@ def stream_sliding_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream_sliding_rate")
     rates = R.window_rate(
         _stream(spark, tables_dir).where(F.col("topic") == "stream1"),
-        length="60 seconds", slide="10 seconds", seconds=60, fractional=True,
+        length="60 seconds", slide="10 seconds", seconds=60, fractional=True, watermark=LATENESS,
     )
     _run_log(rates, out, "update")
     return latest_per_key(spark, f"{out}/result", ["window_start"], "window_start timestamp, records bigint, rate double")
@@ -74,7 +78,7 @@ def stream_sliding_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_key_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream_key_state")
-    _run_log(ST.key_state(_stream(spark, tables_dir)), out, "update")
+    _run_log(ST.key_state(_stream(spark, tables_dir), watermark=LATENESS), out, "update")
     return latest_per_key(
         spark, f"{out}/result", ["key"], "key string, records bigint, first_seen timestamp, last_seen timestamp"
     )
