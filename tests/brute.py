@@ -107,6 +107,24 @@ def u8(b):
     return None if b is None else bytes(b).decode('utf-8', 'replace')
 
 
+def common_length(a, b):
+    """Length of the longest common subsequence."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row[:]
+        for j, y in enumerate(b): row[j + 1] = last[j] + 1 if x == y else max(last[j + 1], row[j])
+    return row[-1]
+
+
+def edits(a, b):
+    """Fewest letters inserted, deleted or replaced to get from a to b."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        last, row = row, [i + 1]
+        for j, y in enumerate(b): row.append(min(last[j] + (x != y), last[j + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 class Case:
     def __init__(self, name, expected, cols, approx=None):
         self.name, self.expected, self.cols, self.approx = name, expected, cols, approx
@@ -563,6 +581,67 @@ def cases(sf):
     for key, sale_price, _, postcode in live:
         by_district[named.get(postcode)].append(sale_price)
     check('stream_district_prices', [(d, len(v), sum(v) / len(v)) for d, v in by_district.items()], ['district', 'sales', 'avg_price'])
+    # --- revised files, listings, price levels, stored summaries
+    files = collections.defaultdict(list)
+    for name in ('text_lines', 'text_revisions'):
+        for r in load(sf, name).sort_values(['line_no', 'line_id']).itertuples(): files[name, r.path].append(r.value.removesuffix('\r'))
+    sets = {k: {x for x in v if x.strip()} for k, v in files.items()}
+    diffs = []
+    for (name, path), own in sets.items():
+        if name != 'text_revisions': continue
+        shares = {p: (-len(own & x) / len(own | x), p) for (n, p), x in sets.items() if n == 'text_lines' and own & x}
+        if shares:
+            source = min(shares, key=shares.get)
+            old, new = files['text_lines', source], files[name, path]
+            diffs.append((path, source, len(old) + len(new) - 2 * common_length(old, new)))
+    check('revision_line_diff', diffs, ['path', 'source', 'changes'])
+
+    def part(x): return None if x is None or x != x else re.sub(r'\s+', ' ', x).strip().upper() or None
+    cur0 = merge_current(sf)
+    props = collections.defaultdict(list)
+    for r in cur0.itertuples():
+        if norm_pc(r.postcode) and part(r.street):
+            props[part(r.paon), part(r.saon)].append((norm_pc(r.postcode).replace(' ', ''), part(r.street), r.date_of_transfer, r.last_id, r.price))
+    matches = []
+    for r in load(sf, 'sale_listings').itertuples():
+        pc, street, best = (part(r.postcode) or '').replace(' ', ''), part(r.street), None
+        if pc and street:
+            near = {(edits(pc, p[0]) + edits(street, p[1]), p[0], p[1]) for p in props[part(r.paon), part(r.saon)]}
+            best = min((n for n in near if n[0] <= 3), default=None)
+        sold = sorted((p[2], p[3], p[4]) for p in props[part(r.paon), part(r.saon)] if best and p[:2] == best[1:] and p[2].date() >= r.listed_on)
+        matches.append((r.listing_id, r.asking_price, best and best[1], best and best[2], best and best[0], sold[0][2] if sold else None))
+    check('property_matches', matches, ['listing_id', 'asking_price', 'postcode', 'street', 'edits', 'sold_price'])
+
+    periods = []
+    priced = cur0[cur0.price > 0].assign(month=lambda x: x.date_of_transfer.dt.strftime('%Y-%m-01'))
+    for district, g in priced.groupby('district'):
+        months = [(m, len(x), math.log(np.median(x.price))) for m, x in g.groupby('month')]
+        def period(a, b):
+            w, v = np.array([m[1] for m in months[a:b]]), np.array([m[2] for m in months[a:b]])
+            c = (w * v).sum() / w.sum()
+            return (w * (v - c) ** 2).sum() + 5, c, int(w.sum())
+        least = [(0, [])]
+        for b in range(1, len(months) + 1):
+            least.append(min(((least[a][0] + period(a, b)[0], [*least[a][1], (a, b)]) for a in range(b)), key=lambda x: x[0]))
+        periods += [(district, months[a][0], months[b - 1][0], period(a, b)[2], math.exp(period(a, b)[1])) for a, b in least[-1][1]]
+    check('price_change_points', periods, ['district', 'first_month', 'last_month', 'sales', 'level'])
+
+    def ranges_hold(got):
+        by_day = {d: g for d, g in ing.groupby('day')}
+        if sorted(r[0] for r in got) != sorted(d.isoformat() for d in by_day): return False, 'days'
+        for day, hosts, *quantiles in got:
+            end = dt.date.fromisoformat(day)
+            g = pd.concat([x for d, x in by_day.items() if 0 <= (end - d).days < 7])
+            if abs(hosts - g.host.nunique()) > 0.05 * g.host.nunique(): return False, (day, hosts)
+            sizes = np.sort(g.bytes.dropna().to_numpy(dtype=float))
+            for q, v in zip((0.5, 0.95), quantiles):
+                if not len(sizes):
+                    if v is not None: return False, (day, v)
+                    continue
+                low, high, rank = np.searchsorted(sizes, v, 'left') + 1, np.searchsorted(sizes, v, 'right'), math.ceil(q * len(sizes))
+                if low > high or low - 0.01 * len(sizes) > rank or high + 0.01 * len(sizes) < rank: return False, (day, q, v)
+        return True, ''
+    check('log_sketch_range', None, ['day', 'hosts', 'p50', 'p95'], approx=ranges_hold)
     return found
 
 

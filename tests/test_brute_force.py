@@ -46,6 +46,10 @@ QUERIES = {
     "log_arrival_lag": logs.log_arrival_lag,
     "log_concurrent_sessions": logs.log_concurrent_sessions,
     "log_metric_as_of": logs.log_metric_as_of,
+    "log_sketch_range": logs.log_sketch_range,
+    "revision_line_diff": text.revision_line_diff,
+    "property_matches": prices.property_matches,
+    "price_change_points": prices.price_change_points,
     "referrer_page_rank": logs.referrer_page_rank,
     "price_paid_merge": prices.price_paid_merge,
     "price_paid_validation": prices.price_paid_validation,

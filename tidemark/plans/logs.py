@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import graph as G
 from tidemark.operators import logs as L
+from tidemark.operators import summaries as SM
 from tidemark.operators import topics as TP
 from tidemark.operators.asof import join_as_of
 from tidemark.session import read_table, scratch_path
@@ -152,6 +153,13 @@ def log_metric_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_as_of(requests, metrics, "ts", "metric_time", order=("partition", "offset")).select("log_id", "ts", "metric_time", "metric")
 
 
+def log_sketch_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct hosts and response sizes of every seven days, from stored summaries of one load."""
+    table = scratch_path(spark, "log_summaries")
+    SM.store_summaries(_ingested(spark, tables_dir), table, "first")
+    return SM.trailing_report(SM.stored_summaries(spark, table), days=7)
+
+
 def log_page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.page_transitions(_ingested(spark, tables_dir))
 

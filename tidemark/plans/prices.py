@@ -9,6 +9,8 @@ from tidemark.operators import model as M
 from tidemark.operators import prices as P
 from tidemark.plans.jobs import street_average_price_job
 from tidemark.session import read_table, scratch_path
+from tidemark.operators.listings import match_properties
+from tidemark.operators.pricelevels import level_periods
 from tidemark.sinks.files import read_csv, write_csv
 from tidemark.sinks.loads import read_loads, write_load
 from tidemark.sources.cells import POSTCODES_CATALOG, project
@@ -119,6 +121,16 @@ def street_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return street_average_price_job(sales, f"{scratch_path(spark, 'street_average_price')}/csv")
 
 
+def property_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sold property behind each estate agent's listing, and the price it then fetched."""
+    return match_properties(read_table(spark, tables_dir, "sale_listings"), _current(spark, tables_dir))
+
+
+def price_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which a district's price level shifted, and the level in between."""
+    return level_periods(_current(spark, tables_dir))
+
+
 def csv_with_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one CSV with header; a second write to the same folder must fail and change nothing."""
     out = f"{scratch_path(spark, 'csv_with_header')}/csv"

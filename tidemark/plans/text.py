@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import similarity as S
 from tidemark.operators import words as W
+from tidemark.operators.revisions import line_changes
 from tidemark.session import read_table, scratch_path
 from tidemark.sinks.files import KEEP_SPACES, write_csv
 
@@ -69,6 +70,11 @@ def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.near_duplicate_pairs(both[0].unionByName(both[1]))
 
 
+def revision_line_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source of every revised text file and the fewest line changes that lead from it to the revision."""
+    return line_changes(read_table(spark, tables_dir, "text_revisions"), _lines(spark, tables_dir))
+
+
 # SQL stating what the queries above return (DuckDB, with each table as a view of its name).
 _KEPT = "list_filter(regexp_split_to_array(value, '[ \\r\\n]'), lambda x: length(x) > 1 OR strlen(x) = 4)"
 
