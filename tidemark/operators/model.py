@@ -48,11 +48,14 @@ def score_held_out(current: DataFrame, model: PipelineModel | None = None) -> Da
     """``transaction_id, price, predicted_price, abs_pct_error`` for every held-out sale.
 
     Without a ``model``, one is fitted on the other sales.  The features are stored once, as
-    indexing, fitting and scoring each read them.
+    indexing, fitting and scoring each read them.  Without sales to learn from there are no predictions and no rows.
     """
     rows = materialize(features(current))
-    model = model or pipeline().fit(rows.where(~F.col("held_out")))
-    scored = model.transform(rows.where(F.col("held_out")))
+    if model is None and rows.where(~F.col("held_out")).isEmpty():
+        scored = rows.where("false").withColumn("prediction", F.lit(0.0))
+    else:
+        model = model or pipeline().fit(rows.where(~F.col("held_out")))
+        scored = model.transform(rows.where(F.col("held_out")))
     pred = F.exp("prediction")
     return scored.select(
         "transaction_id",

@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.topics import RECORD_SCHEMA
+
 
 def to_topic_rows(df: DataFrame, topic: str, key: str = "key", value: str = "value") -> DataFrame:
     return df.select(
@@ -79,5 +81,6 @@ def replay_to_archive(ordered: DataFrame, archive: str) -> None:
 
 
 def read_archive(spark, archive: str, topic: str | None = None) -> DataFrame:
-    df = spark.read.parquet(archive)
+    # With the schema given, an archive without records can be read too.
+    df = spark.read.schema(RECORD_SCHEMA).parquet(archive)
     return df.where(F.col("topic") == topic) if topic else df
