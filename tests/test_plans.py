@@ -71,7 +71,7 @@ def test_log_parse_runs_once_per_line(spark, small):
     from tidemark.session import read_table
 
     p = plan(L.log_ingest(read_table(spark, small, "log_lines")))
-    assert p.count("parseJson") == 1
+    assert p.count("from_json(") == 1
 
 
 def test_a_plain_scan_has_no_shuffle(spark, small):
