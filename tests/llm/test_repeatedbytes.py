@@ -62,3 +62,12 @@ def test_long_texts_are_parsed_in_chunks(monkeypatch):
     marks = [repeatedbytes.mark(start, length) for start, length, *_ in repeatedbytes.phrases(data, ends, 100)]
     assert repeatedbytes.positions(np.concatenate(marks)).tolist() == list(range(len(data) - 99))
     assert (repeatedbytes.strings_at(data, at, 100) == whole).all()
+
+
+def test_equal_keys_share_a_range_however_many_there_are():
+    keys = np.array([0, 1, 2**63 - 1, 2**63, 2**63 + 1, 2**64 - 1], dtype=np.uint64)
+    places = np.arange(len(keys))
+    for parts in (1, 2, 3, 5, 64):
+        rows = repeatedbytes.pack(keys, keys, places, places, parts).to_pylist()
+        found = {int(k): r["part"] for r in rows for k in repeatedbytes.from_planes(r["keys"], np.uint64)}
+        assert found == {int(k): min(int(k) // (2**64 // parts), parts - 1) for k in keys}

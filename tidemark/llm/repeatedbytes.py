@@ -116,7 +116,7 @@ def pack(keys: np.ndarray, contexts: np.ndarray, docs: np.ndarray, marks: np.nda
     known = ~new | crowded
     rows = [(int(keys[0] % np.uint64(parts)), None, None, to_planes(docs[known]), to_planes(marks[known] | crowded[known]))] if known.any() else []
     keys, contexts, docs, marks = keys[~known], contexts[~known], docs[~known], marks[~known]
-    limits = (np.arange(1, parts) * (2**64 // parts)).astype(np.uint64) if parts > 1 else np.zeros(0, dtype=np.uint64)
+    limits = np.arange(1, parts, dtype=np.uint64) * np.uint64(min(2**64 // parts, 2**64 - 1))
     cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
     for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
