@@ -54,8 +54,8 @@ def text_of(x):
     if isinstance(x, (dict, list)): return json.dumps(x, separators=(',', ':'))
     return str(x)
 
-def records(sf):
-    ll = load(sf, 'log_lines')
+def records(sf, table='log_lines'):
+    ll = load(sf, table)
     out = []
     for r in ll.itertuples():
         if r.line.strip() == '': continue
@@ -63,9 +63,9 @@ def records(sf):
         out.append((r.log_id, r.source, r.line_no, r.line, o))
     return out
 
-def ingest(sf):
+def ingest(sf, table='log_lines'):
     rows = []
-    for log_id, source, line_no, line, o in records(sf):
+    for log_id, source, line_no, line, o in records(sf, table):
         if o is None: continue
         ts = parse_time(o.get('time'))
         if ts is None: continue
@@ -125,6 +125,62 @@ def edits(a, b):
     return row[-1]
 
 
+def refusals(gateway, full=120, each=6):
+    """Requests and refused ones per host and day, one request after the other."""
+    found = collections.defaultdict(lambda: [0, 0])
+    for h, g in gateway[gateway.host.notna()].groupby('host'):
+        credit, last = full, None
+        for r in g.sort_values(['ts', 'log_id']).itertuples():
+            if last is not None: credit = min(full, credit + int((r.ts - last).total_seconds()))
+            last = r.ts
+            found[h, r.day][0] += 1
+            if credit >= each: credit -= each
+            else: found[h, r.day][1] += 1
+    return [(h, d, n, x) for (h, d), (n, x) in found.items()]
+
+
+def retention(shop):
+    weeks = collections.defaultdict(set)
+    for r in shop[shop.host.notna()].itertuples(): weeks[r.host].add(r.day - dt.timedelta(days=r.day.weekday()))
+    newest = max((w for s in weeks.values() for w in s), default=None)
+    out = []
+    for first in {min(s) for s in weeks.values()}:
+        cohort = [s for s in weeks.values() if min(s) == first]
+        out += [(first, k, sum(first + dt.timedelta(weeks=k) in s for s in cohort)) for k in range((newest - first).days // 7 + 1)]
+    return out
+
+
+def attribution(shop):
+    """Purchases per day and referring site, walking through each host's records."""
+    found = collections.Counter()
+    for h, g in shop[shop.host.notna()].groupby('host'):
+        last, step, referral = None, 0, None
+        for r in g.sort_values(['ts', 'log_id']).itertuples():
+            if last is None or (r.ts - last).total_seconds() > 1800: step = 0
+            last = r.ts
+            m = re.match(r'https?://([^/?#]*)', r.referer, re.I) if isinstance(r.referer, str) else None
+            site = re.sub(r':[0-9]*\Z', '', m[1].split('@')[-1]).lower() if m else ''
+            if site and site != 'shop.example.test': referral = (r.ts, site)
+            page = (r.path if isinstance(r.path, str) else '').split('?')[0]
+            if step < 3 and (page + '/').startswith(('/product/', '/cart/', '/checkout/')[step]):
+                step += 1
+                if step == 3: found[r.day, referral[1] if referral and r.ts - referral[0] <= dt.timedelta(days=30) else None] += 1
+    return [(d, s, n) for (d, s), n in found.items()]
+
+
+def nearest(rows, k):
+    """The k nearest others of every (id, latitude, longitude)."""
+    ids = [r[0] for r in rows]
+    lat, lon = np.radians(np.array([r[1:] for r in rows], dtype=float).reshape(-1, 2)).T
+    out = []
+    for i, a in enumerate(ids):
+        h = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat) * np.sin((lon - lon[i]) / 2) ** 2
+        metres = np.floor(2 * 6371000 * np.arcsin(np.sqrt(np.minimum(h, 1))) + 0.5).astype(int)
+        near = sorted((int(m), b) for m, b in zip(metres, ids) if b != a)[:k]
+        out += [(a, n + 1, b, m) for n, (m, b) in enumerate(near)]
+    return out
+
+
 class Case:
     def __init__(self, name, expected, cols, approx=None):
         self.name, self.expected, self.cols, self.approx = name, expected, cols, approx
@@ -269,6 +325,10 @@ def cases(sf):
     check('log_sessions', sess, ['host', 'session_start', 'session_end', 'requests'])
     check('log_page_transitions', [(a, b, c) for (a, b), c in trans.items()], ['from_path', 'to_path', 'moves'])
     check('log_sliding_host_hits', [(h, dt.datetime.fromtimestamp(s, dt.timezone.utc), c) for (h, s), c in slide.items() if c >= 50], ['host', 'window_start', 'requests'])
+    shop = ingest(sf, 'shop_lines')
+    check('visitor_retention', retention(shop), ['first_week', 'weeks_later', 'visitors'])
+    check('purchase_attribution', attribution(shop), ['day', 'site', 'purchases'])
+    check('log_rate_limit', refusals(ingest(sf, 'gateway_lines')), ['host', 'day', 'requests', 'refused'])
     # pagerank
     pre = 'https://shop.example.test'
     edges = set()
@@ -371,6 +431,11 @@ def cases(sf):
     ec = load(sf, 'entry_cells'); pc = load(sf, 'postcode_cells')
     ent = project(ec, ENT); pcp = project(pc, PCS)
     check('wide_column_scan', ent, ['pk', 'postcode', 'price'])
+    def degrees(x, most):
+        try: return Decimal(x) if abs(Decimal(x)) <= most else None
+        except (InvalidOperation, TypeError): return None
+    spots = [(r.pk, degrees(r.latitude, 90), degrees(r.longitude, 180)) for r in pcp.itertuples()]
+    check('nearest_postcodes', nearest([s for s in spots if None not in s], 10), ['pk', 'rank', 'near_pk', 'metres'])
     check('postcode_catalog_scan', pcp, ['pk', 'postcode', 'latitude', 'longitude'])
     j = ent.dropna(subset=['postcode']).merge(pcp.dropna(subset=['postcode']), on='postcode', suffixes=('_e', '_p'))
     jr = [(r.pk_e, r.postcode, r.price, r.pk_p, r.postcode, r.latitude, r.longitude) for r in j.itertuples()]

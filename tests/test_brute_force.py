@@ -50,6 +50,10 @@ QUERIES = {
     "revision_line_diff": text.revision_line_diff,
     "property_matches": prices.property_matches,
     "price_change_points": prices.price_change_points,
+    "visitor_retention": logs.visitor_retention,
+    "purchase_attribution": logs.purchase_attribution,
+    "log_rate_limit": logs.log_rate_limit,
+    "nearest_postcodes": cells.nearest_postcodes,
     "referrer_page_rank": logs.referrer_page_rank,
     "price_paid_merge": prices.price_paid_merge,
     "price_paid_validation": prices.price_paid_validation,

@@ -291,11 +291,16 @@ def sliding_host_hits(ingested: DataFrame, threshold: int = 50, minutes: int = 5
 # records lie in one session and only its first and last times matter.
 
 
-def _chunked(ingested: DataFrame, seconds: int = _CHUNK_SECONDS) -> DataFrame:
-    return ingested.where(F.col("host").isNotNull()).withColumn("_chunk", F.floor(F.unix_seconds("ts") / F.lit(seconds)))
+def chunk_of(ts: Column, seconds: int = _CHUNK_SECONDS) -> Column:
+    return F.floor(F.unix_seconds(ts) / F.lit(seconds))
 
 
-def _session_chunks(chunked: DataFrame, gap_seconds: int) -> DataFrame:
+def by_chunk(ingested: DataFrame, seconds: int = _CHUNK_SECONDS) -> DataFrame:
+    """Records that have a host, with their ``_chunk`` of time."""
+    return ingested.where(F.col("host").isNotNull()).withColumn("_chunk", chunk_of(F.col("ts"), seconds))
+
+
+def session_chunks(chunked: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per host and chunk with its first and last time, its records and the session ``_sid`` that it lies in."""
     pieces = chunked.groupBy("host", "_chunk").agg(
         F.min(F.unix_micros("ts")).alias("_s"), F.max(F.unix_micros("ts")).alias("_e"), F.count(F.lit(1)).alias("_n")
@@ -311,7 +316,7 @@ def sessions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     """``host, session_start, session_end, requests``; ``gap_seconds`` is at least 1."""
     if gap_seconds < 1:
         raise ValueError("gap_seconds must be at least 1")
-    linked = _session_chunks(_chunked(ingested, min(_CHUNK_SECONDS, gap_seconds)), gap_seconds)
+    linked = session_chunks(by_chunk(ingested, min(_CHUNK_SECONDS, gap_seconds)), gap_seconds)
     return linked.groupBy("host", "_sid").agg(
         F.timestamp_micros(F.min("_s")).alias("session_start"),
         F.timestamp_micros(F.max("_e")).alias("session_end"),
@@ -349,6 +354,12 @@ def concurrent_sessions(found: DataFrame) -> DataFrame:
 FUNNEL = ("/product", "/cart", "/checkout")
 
 
+def funnel_step(path: Column, steps: tuple[str, str, str] = FUNNEL) -> Column:
+    """The step, from 1, that a path belongs to: it is the step's own or lies below it."""
+    page = page_of(path)
+    return F.coalesce(*[F.when((page == p) | page.startswith(p + "/"), i + 1) for i, p in enumerate(steps)])
+
+
 def purchase_funnel(ingested: DataFrame, steps: tuple[str, str, str] = FUNNEL) -> DataFrame:
     """``day, step, sessions``: sessions that start on a UTC day and reach each of three steps in order.
 
@@ -356,9 +367,7 @@ def purchase_funnel(ingested: DataFrame, steps: tuple[str, str, str] = FUNNEL) -
     records is reduced to the step that a session has reached after it, for each step it may have reached before.
     Sessions then combine their chunks in order, so even an endless session is never in one task.
     """
-    page = page_of(F.col("path"))
-    step = F.coalesce(*[F.when((page == p) | page.startswith(p + "/"), i + 1) for i, p in enumerate(steps)])
-    rows = materialize(_chunked(ingested).select("host", "_chunk", "ts", step.alias("_step"), F.struct("ts", "log_id").alias("_at")))
+    rows = materialize(by_chunk(ingested).select("host", "_chunk", "ts", funnel_step(F.col("path"), steps).alias("_step"), F.struct("ts", "log_id").alias("_at")))
 
     chunk = Window.partitionBy("host", "_chunk")
     placed = rows.where("_step is not null").withColumns({
@@ -373,7 +382,7 @@ def purchase_funnel(ingested: DataFrame, steps: tuple[str, str, str] = FUNNEL) -
         F.lit(3),
     ).alias("_after"))
 
-    chunks = _session_chunks(rows, SESSION_GAP_SECONDS).join(reached, ["host", "_chunk"], "left")
+    chunks = session_chunks(rows, SESSION_GAP_SECONDS).join(reached, ["host", "_chunk"], "left")
     in_order = F.sort_array(F.collect_list(F.when(F.col("_after").isNotNull(), F.struct("_chunk", "_after"))))
     furthest = F.aggregate(in_order, F.lit(0), lambda at, c: F.element_at(c["_after"], at + 1))
     visits = chunks.groupBy("host", "_sid").agg(F.timestamp_micros(F.min("_s")).alias("_start"), furthest.alias("_furthest"))
@@ -395,7 +404,7 @@ def page_transitions(ingested: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     order = [F.col("ts"), F.col("log_id")]
     w = Window.partitionBy("host", "_chunk").orderBy(*order)
     rows = materialize(
-        _chunked(ingested).select("host", "_chunk", "ts", "log_id", "path", F.unix_micros("ts").alias("_us"))
+        by_chunk(ingested).select("host", "_chunk", "ts", "log_id", "path", F.unix_micros("ts").alias("_us"))
     )
     inner = (
         rows.withColumn("_nus", F.lead("_us").over(w))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import cells as C
+from tidemark.operators.nearest import nearest_rows
 from tidemark.session import read_table, scratch_path
 from tidemark.sinks.loads import read_loads, write_load
 from tidemark.sources.cells import ENTRIES_CATALOG, POSTCODES_CATALOG, project
@@ -53,6 +55,13 @@ def postcode_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.postcode_price_summary(wide_column_join(spark, tables_dir))
 
 
+def nearest_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other postcodes of every postcode, however far away."""
+    degrees = [F.col(name).try_cast("decimal(38,18)").alias(short) for name, short in (("latitude", "lat"), ("longitude", "lon"))]
+    found = nearest_rows(_postcodes(spark, tables_dir).select(F.col("pk").alias("id"), *degrees), k=10)
+    return found.select(F.col("id").alias("pk"), "rank", F.col("near_id").alias("near_pk"), "metres")
+
+
 def apply_sales(spark: SparkSession, sales: DataFrame, table: str, load: str) -> DataFrame:
     """Apply one load of sale records to the cell table in folder ``table``; returns its current cells.
 

@@ -9,6 +9,7 @@ from tidemark.operators import graph as G
 from tidemark.operators import logs as L
 from tidemark.operators import summaries as SM
 from tidemark.operators import topics as TP
+from tidemark.operators import visitors as V
 from tidemark.operators.asof import join_as_of
 from tidemark.session import read_table, scratch_path
 from tidemark.plans.jobs import log_export
@@ -17,7 +18,8 @@ from tidemark.sinks.loads import read_loads, write_load
 
 # The caller's statement answered over the view ``logs``: requests per method.
 REQUESTS_PER_METHOD_SQL = "select method, count(*) as requests from logs group by method"
-SITE_ORIGIN = "https://shop.example.test"
+SITE = "shop.example.test"
+SITE_ORIGIN = f"https://{SITE}"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +176,25 @@ def log_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.traffic_anomalies(L.log_ingest(lines))
 
 
+def _shop_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.log_ingest(read_table(spark, tables_dir, "shop_lines"))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the shop's visitors first seen in a week come back in each later week."""
+    return V.weekly_retention(_shop_records(spark, tables_dir))
+
+
+def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop's purchases per day and outside site that last sent the buyer."""
+    return V.purchases_by_site(_shop_records(spark, tables_dir), SITE)
+
+
+def log_rate_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per gateway client and day that a limit of ten a minute, 20 at once, would have refused."""
+    return V.refused_requests(L.log_ingest(read_table(spark, tables_dir, "gateway_lines")))
+
+
 def referrer_edges(ingested: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     """Distinct page-to-page edges from internal referrers (self-edges dropped)."""
     ref = F.col("referer")
