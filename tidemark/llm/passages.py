@@ -36,6 +36,7 @@ WINDOW_WORDS = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 FLUSH_SPANS = 1_500_000
+RANGE_BYTES = 128 << 20
 
 PACKED = "part int, keys binary, docs binary, starts binary"
 FOUND = "part int, docs binary, starts binary"
@@ -72,7 +73,7 @@ def pack_spans(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: in
     sent = docs == low
     rows = [(int(docs[0] % parts), None, to_planes(docs[known]), to_planes(starts[known]))] if known.any() else []
     keys, docs, starts = keys[sent], docs[sent], starts[sent]
-    limits = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+    limits = np.arange(1, parts, dtype=np.uint64) * np.uint64(min(2**64 // parts, 2**64 - 1))
     cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
     for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
@@ -143,8 +144,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, id_col:
     anchor_words = size - PERIOD + 1
     if anchor_words < 4:
         raise ValueError(f"windows need at least {PERIOD + 3} words")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    # A task holds one range of hashes in memory, so their number follows the size of the texts.
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // RANGE_BYTES)
 
     def packed(spans: Iterator[tuple], earlier: bool) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
