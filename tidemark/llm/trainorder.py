@@ -48,6 +48,14 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def narrow(ids: bytes) -> bytes:
+    """Little-endian ids with 16 bits each instead of 32."""
+    wide = np.frombuffer(ids, dtype="<u4")
+    if len(wide) and wide.max() > 0xFFFF:
+        raise ValueError(f"token id {wide.max()} does not fit into 16 bits")
+    return wide.astype("<u2").tobytes()
+
+
 def cut_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_IDS, end_id: int = END_ID,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Sequences of each input partition, numbered there from 0, with zstd-compressed ids.
@@ -77,7 +85,7 @@ def cut_sequences(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_IDS
 
         for batch in slices(batches, "text"):
             texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
-            ids = [rest, *[np.frombuffer(x, dtype="<u4").astype("<u2").tobytes() + end for x in tokenizer.encode(texts)]]
+            ids = [rest, *[narrow(x) + end for x in tokenizer.encode(texts)]]
             doc_ids = [rest_doc, *batch.column("doc_id").to_pylist()]
             starts = np.cumsum([0, *map(len, ids[:-1])]) // 2
             data = b"".join(ids)
@@ -121,7 +129,9 @@ def write_in_training_order(docs: DataFrame, tokenizer_file: str, path: str, key
             ids = pa.array([pa.decompress(x.as_buffer(), 2 * size, "zstd", asbytes=True) for x in batch.column("ids")], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("slot"), ids], names=["shard", "slot", "ids"])
 
-    records = placed.select("shard", "slot", "ids").repartition("shard").mapInArrow(decompressed, "shard long, slot long, ids binary")
+    # Every task gets one range of slots, which is one shard.
+    shards = placed.select("shard", "slot", "ids").repartitionById(max(1, -(-n // shard_sequences)), F.col("shard").cast("int"))
+    records = shards.mapInArrow(decompressed, "shard long, slot long, ids binary")
     # A cast from binary to string keeps the bytes, and the text writer writes them as they are.
     records.sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").text(path)
     offset = (F.col("slot") % shard_sequences) * (2 * size + 1)
