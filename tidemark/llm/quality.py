@@ -23,6 +23,7 @@ from tidemark.llm.wordarrays import Words, slices
 
 FEATURES = 1 << 15
 MAX_LABELLED = 12_000
+SLICE_TEXTS = 1000  # a text takes a byte per feature while its n-grams are marked
 THRESHOLD = 0.7
 
 
@@ -114,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", rows=SLICE_TEXTS):
             text, feature = features(batch.column("text"))
             ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32) * 2
             rows = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(feature.astype(np.uint16))])
@@ -139,7 +140,7 @@ def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD, text_col:
     def scored(texts):
         out = []
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        for part in slices(iter([batch]), "text"):
+        for part in slices(iter([batch]), "text", rows=SLICE_TEXTS):
             out.append(shared.value.score(part.column("text")))
         return type(texts)(np.concatenate(out) if out else [], dtype="float64")
 

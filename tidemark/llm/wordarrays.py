@@ -110,8 +110,8 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, text[at]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of ``column``; a longer text stays whole."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``column`` and at most ``rows`` rows; a longer text stays whole."""
     for batch in batches:
         lengths = batch.column(column).cast(pa.large_string()).fill_null("")
         if not len(lengths):
@@ -120,5 +120,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
         low = 0
         while low < len(batch):
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
+            high = min(high, low + rows) if rows else high
             yield batch.slice(low, high - low)
             low = high
