@@ -8,7 +8,8 @@ joins the findings back to all rows that hold the blob.  All steps are DataFrame
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import astuple, dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,6 @@ RULES = (
     Rule("pem", rf"-----BEGIN [A-Z ]*{KEY_LINE}(?:{KEY_TO_END_LINE}|{KEY_HEADERS}(?:{KEY_PIECE})*+)"),
     Rule("hosting", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
-RULE_VERSION = "2025-2"
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 MASK = "[SECRET]"
 
@@ -75,6 +75,11 @@ def find_secrets(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     return placed.groupBy("blob").agg(F.sort_array(F.collect_list(span)).cast(SPANS).alias("spans"))
 
 
+def version_of(rules: tuple[Rule, ...]) -> str:
+    """A name for exactly these rules, so that a ledger never answers for others."""
+    return hashlib.sha256(repr([astuple(r) for r in rules]).encode()).hexdigest()
+
+
 def read_ledger(spark: SparkSession, ledger: str, rule_version: str) -> DataFrame:
     """``blob`` and ``spans`` of everything scanned under ``rule_version``; no rows for a new ledger."""
     schema = f"blob string, spans {SPANS}, rule_version string"
@@ -88,14 +93,14 @@ def read_ledger(spark: SparkSession, ledger: str, rule_version: str) -> DataFram
     return rows.where(F.col("rule_version") == rule_version).select("blob", "spans").dropDuplicates(["blob"])
 
 
-def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, rule_version: str = RULE_VERSION, text_col: str = "text") -> DataFrame:
+def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
     """``versions`` with ``spans``, the secrets in each row's text, and its ``blob`` address.
 
-    Only texts that ``ledger`` lacks for ``rule_version`` are searched; they are then in it.  A null
+    Only texts that ``ledger`` lacks for these ``rules`` are searched; they are then in it.  A null
     text counts as empty.  Copies of a text share one search and one entry.  Columns of ``versions`` named
     ``blob`` or ``spans`` are replaced.
     """
-    spark = versions.sparkSession
+    spark, rule_version = versions.sparkSession, version_of(rules)
     texts = versions.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn("blob", blob_of(F.col("text")))
     distinct = texts.groupBy("blob").agg(F.first("text").alias("text"))
     unseen = distinct.join(read_ledger(spark, ledger, rule_version).select("blob"), "blob", "left_anti")
