@@ -365,7 +365,7 @@ def purchase_funnel(ingested: DataFrame, steps: tuple[str, str, str] = FUNNEL) -
 
     A record is of a step when its path is the step's or lies below it.  Each chunk of a host's
     records is reduced to the step that a session has reached after it, for each step it may have reached before.
-    Sessions then combine their chunks in order, so even an endless session is never in one task.
+    Sessions then combine their chunks in order: one task gets a few numbers per five minutes of a session, never its records.
     """
     rows = materialize(by_chunk(ingested).select("host", "_chunk", "ts", funnel_step(F.col("path"), steps).alias("_step"), F.struct("ts", "log_id").alias("_at")))
 
