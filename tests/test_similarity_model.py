@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import model as M
 from tidemark.operators import prices as P
-from tidemark.operators.similarity import near_duplicate_pairs
+from tidemark.operators.similarity import near_duplicate_pairs, pairs_to_compare
 
 
 def jaccard(a, b):
@@ -52,6 +52,28 @@ def test_pairs_just_above_the_threshold_are_found_and_those_below_are_not(spark)
     assert {(r.path_a, r.path_b) for r in got.collect()} == want
 
 
+def test_files_that_only_share_single_rare_words_are_not_compared(spark):
+    # Every two of the files have a word that no third one has, and nothing else in common but frequent words.
+    n, rows = 24, []
+    for i in range(n):
+        own = [f"own{i}w{k}" for k in range(100)] + [f"both{min(i, j)}and{max(i, j)}" for j in range(n) if j != i] + [f"all{k}" for k in range(77)]
+        rows += [(f"{i:02d}", 200, w) for w in own]
+    rows += [("similar", 200, w) for p, _, w in rows if p == "00" and w != "own0w0"] + [("similar", 200, "other")]
+    got = pairs_to_compare(spark.createDataFrame(rows, "path string, size long, word string"), 0.8)
+    assert [(r.path_a, r.path_b) for r in got.collect()] == [("00", "similar")]
+
+
+def test_no_pair_of_small_files_is_missed(spark):
+    rnd = random.Random(5)
+    files = {f"{i:03d}": frozenset(rnd.sample([f"w{k}" for k in range(11)], rnd.randint(3, 11))) for i in range(150)}
+    lines = spark.createDataFrame([(p, " ".join(ws)) for p, ws in files.items()], "path string, value string")
+    for threshold in (0.6, 0.8):
+        first = {ws: min(p for p in files if files[p] == ws) for ws in files.values()}
+        want = {tuple(sorted((first[a], first[b]))) for a in first for b in first if a != b and jaccard(a, b) >= threshold}
+        want |= {(first[ws], p) for p, ws in files.items() if p != first[ws]}
+        assert {(r.path_a, r.path_b) for r in near_duplicate_pairs(lines, threshold).collect()} == want
+
+
 def test_price_model_scores_held_out_sales(spark):
     rnd = random.Random(3)
     base = {"D1": 200_000, "D2": 400_000, "D3": 800_000}
