@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from frames import rows
 from tidemark.operators import logs as L
@@ -55,6 +56,17 @@ def test_records_match_across_topics_and_restarts(spark, tmp_dir):
     assert rows(got, "host", "weblogs_offset", "stream1_offset") == [("h", 1, 1), ("h", 1, 4)]
 
 
+def test_records_of_a_busy_host_meet_only_those_close_in_time(spark, tmp_dir, capsys):
+    # Every 50 seconds, over many spans of time and across their edges.
+    records = [(topic, b"busy", i, 50 * i + shift) for i in range(60) for topic, shift in (("weblogs", 0), ("stream1", 10))]
+    got = run(spark, tmp_dir, [records], H.weblogs_and_stream1)
+    want = sorted(("busy", i, j) for i in range(60) for j in range(60) if abs(50 * i - 50 * j - 10) <= 60)
+    assert sorted(tuple(r) for r in got.select("host", "weblogs_offset", "stream1_offset").collect()) == want
+    H.weblogs_and_stream1(spark.read.parquet(f"{tmp_dir}/in/0")).explain()
+    keys = re.search(r"Join \[(.*?)\], \[", capsys.readouterr().out).group(1)
+    assert "key_0" in keys and "span_0" in keys
+
+
 def test_alerts_only_for_gaps_that_stay(spark, tmp_dir):
     first = [("weblogs", b"h", 0, 0), ("weblogs", b"h", 1, 1800), ("weblogs", b"h", 2, 7200), ("weblogs", b"g", 3, 0), ("weblogs", b"g", 4, 1801)]
     late = [("weblogs", b"h", 5, 3600), ("weblogs", b"h", 6, 5400), ("weblogs", b"h", 0, 0)]

@@ -16,14 +16,21 @@ def matching_records(records: DataFrame, others: DataFrame, within: str = "60 se
     The columns ``key, timestamp, partition, offset`` end in ``_0`` for ``records`` and in ``_1`` for ``others``.
     Null keys match nothing; archive copies of a record add no pairs.  Both streams may run up to ``lateness`` behind
     their newest record.  A record leaves the state as soon as no partner can come any more.
+
+    Records meet by key and span of time, so that one of a busy key is compared with those close to it, not with all in the state.
     """
     sides = []
     for side, stream in enumerate((records, others)):
         # Copies share their time, so that their state can go with the watermark too.
         distinct = stream.where("key is not null").withWatermark("timestamp", lateness).dropDuplicates(["topic", "partition", "offset", "timestamp"])
         sides.append(distinct.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "timestamp", "partition", "offset")]))
-    near = f"timestamp_1 >= timestamp_0 - interval {within} and timestamp_1 <= timestamp_0 + interval {within}"
-    return sides[0].join(sides[1], F.expr(f"key_0 = key_1 and {near}"))
+    earliest, latest = f"timestamp_0 - interval {within}", f"timestamp_0 + interval {within}"
+    # A span is four times ``within``, so that most records of the first side have partners in one span only.
+    width = f"greatest(1, 4 * unix_micros(timestamp'1970-01-01 00:00:00Z' + interval {within}))"
+    first = sides[0].withColumn("span_0", F.expr(f"explode(sequence(unix_micros({earliest}) div {width}, unix_micros({latest}) div {width}))"))
+    second = sides[1].withColumn("span_1", F.expr(f"unix_micros(timestamp_1) div {width}"))
+    near = f"timestamp_1 >= {earliest} and timestamp_1 <= {latest}"
+    return first.join(second, F.expr(f"key_0 = key_1 and span_0 = span_1 and {near}")).drop("span_0", "span_1")
 
 
 def weblogs_and_stream1(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
