@@ -84,13 +84,19 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None, id_col: str
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Exactly one row of ``docs`` for each distinct text, whatever the ids are.
+def one_of_each(docs: DataFrame, index_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Exactly one row of ``docs`` for each distinct text, whatever the ids are: the one that the index keeps.
 
-    The row with the largest id stays, one without an id only if no equal text has one.  Ties are settled by the other
-    columns.  Each task drops its own copies before the shuffle, so a text in very many rows is no burden.
+    That is the row with the largest id, one without an id only if no equal text has one.  Where rows repeat both id and text, the
+    other columns settle which one stays.
     """
+    index = build_index(docs, index_path or scratch_path(docs.sparkSession, "exact-index"), id_col=id_col, text_col=text_col)
+
+    def entry(text_sha256: Column, keep_id: Column) -> Column:
+        return F.concat_ws(":", text_sha256, keep_id.cast("string"))  # a null id is left out
+
+    # Copies with different ids have different entries, so that a text in very many rows does not gather in one task.
     others = [F.col(c) for c in docs.columns if c != id_col]
-    same = Window.partitionBy("same_text").orderBy(F.desc_nulls_last(id_col), *others)
-    ranked = docs.withColumn("same_text", F.sha2(normalized(F.col(text_col)), 256)).withColumn("place", F.row_number().over(same))
-    return ranked.where("place = 1").select(docs.columns)
+    rows = docs.withColumn("entry", entry(F.sha2(normalized(F.col(text_col)), 256), F.col(id_col).cast("long")))
+    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("entry").orderBy(*others))).where("place = 1")
+    return rows.join(index.select(entry(F.col("text_sha256"), F.col("keep_id")).alias("entry")), "entry", "left_semi").select(docs.columns)
