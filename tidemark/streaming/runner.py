@@ -22,10 +22,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.session import session_with
+
 EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 UNTIL_DONE = {"availableNow": True}
 
 
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session for reading file streams whose state is kept in ``state_partitions`` parts.
+
+    Spark takes that number from ``spark.sql.shuffle.partitions`` when a stream first starts, and keeps it.
+    Every micro-batch commits each part, and each part reports figures on all parts to the driver, so a number
+    meant for large shuffles makes small state slow.  New files are listed by one task per core instead of one per file.
+    """
+    return session_with(spark, {
+        "spark.sql.shuffle.partitions": state_partitions,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    })
+
+
 def _writer(df: DataFrame, checkpoint: str, output_mode: str, trigger: dict, name: str | None):
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(**trigger)
     return w.queryName(name) if name else w
