@@ -34,21 +34,33 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) if b in shown else chr(next(hidden)) for b in range(256)}
 
 
-class WordTokenizer:
-    """``encode`` gives ids as little-endian unsigned 32-bit integers in one byte string per text.
+class WordIds(dict):
+    """Ids of words in lower case as far as A-Z go; a word is encoded when it is first looked up.
 
-    Case doesn't matter to the tokenizer, so A-Z are looked up in lower case.
+    At most ``MEMO_WORDS`` words are kept.  Most words take a single lookup, which costs far less than encoding.
     """
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.merge = self.tokenizer.model.tokenize
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
         self.characters = byte_characters()
-        self.memo: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encoded(word)
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encoded(self, word: bytes) -> bytes:
+        """Ids of one word; words of letters need merging alone."""
+        core = word if word.isalpha() else without_marks(word)
+        if len(core) < len(word):
+            return self[core] + self[word[len(core):]]
+        text = word.decode("utf-8", "replace")
+        letters = self.letters(text)
+        ids = [token.id for token in self.merge(letters)] if letters else self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def letters(self, word: str) -> str | None:
         """What merging works on if ``word`` is letters only: nothing but case and byte characters precede it."""
@@ -59,31 +71,25 @@ class WordTokenizer:
             return lower.encode().decode("latin-1").translate(self.characters)
         return None
 
-    def remember(self, words: set[bytes]) -> None:
-        """Encode words that are in lower case as far as A-Z go; those of letters by merging alone."""
-        other = []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            letters = self.letters(text)
-            if letters:
-                self.memo[word] = array("I", [token.id for token in self.merge(letters)]).tobytes()
-            else:
-                other.append((word, text))
-        encoded = self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)
-        self.memo.update((word, array("I", e.ids).tobytes()) for (word, _), e in zip(other, encoded))
+
+class WordTokenizer:
+    """``encode`` gives ids as little-endian unsigned 32-bit integers in one byte string per text.
+
+    Case doesn't matter to the tokenizer, so A-Z are looked up in lower case.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.memo = WordIds(self.tokenizer)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of UTF-8 texts; bytes.split parts words at ASCII white space only."""
-        memo = self.memo
-        split = [text.lower().split() for text in texts]
-        words = set().union(*split)
-        if len(memo) + len(words) > MEMO_WORDS:
-            memo.clear()
-        parted = [(word, without_marks(word)) for word in words.difference(memo)]
-        parts = {core for _, core in parted} | {word[len(core):] for word, core in parted if len(core) < len(word)}
-        self.remember(parts.difference(memo))
-        memo.update([(word, memo[core] + memo[word[len(core):]]) for word, core in parted if len(core) < len(word)])
-        return [b"".join(map(memo.__getitem__, words)) for words in split]
+        ids = self.memo.__getitem__
+        return [b"".join(map(ids, text.lower().split())) for text in texts]
 
     def ids_starting_with(self, marks: str) -> list[int]:
         """Ids of word-final tokens whose text starts with one of ``marks``."""
