@@ -28,17 +28,24 @@ EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 UNTIL_DONE = {"availableNow": True}
 
 
-def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+def stream_session(spark: SparkSession, state_partitions: int, list_in_tasks: bool = True) -> SparkSession:
     """A session for reading file streams whose state is kept in ``state_partitions`` parts.
 
     Spark takes that number from ``spark.sql.shuffle.partitions`` when a stream first starts, and keeps it.
     Every micro-batch commits each part, and each part reports figures on all parts to the driver, so a number
-    meant for large shuffles makes small state slow.  New files are listed by one task per core instead of one per file.
+    meant for large shuffles makes small state slow.
+
+    New files are listed by one task per core instead of one per file.  Those tasks send about 600 bytes for each
+    file to the driver, in every stream that reads it.  With ``list_in_tasks=False`` the driver asks the file system
+    itself: as fast on a mounted folder, slow where each request takes long, as on object storage.
     """
-    return session_with(spark, {
+    settings = {
         "spark.sql.shuffle.partitions": state_partitions,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    })
+    }
+    if not list_in_tasks:
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 2**31 - 1
+    return session_with(spark, settings)
 
 
 def _writer(df: DataFrame, checkpoint: str, output_mode: str, trigger: dict, name: str | None):
